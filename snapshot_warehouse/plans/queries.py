@@ -17,6 +17,7 @@ from ..functions.months import month_start
 from ..operators import audit, graph, metrics, scd2, staging
 from ..operators.facts import fact_rows
 from ..sources import files
+from ..session import materialise
 from ..sources.tables import Warehouse
 
 DEFAULT_MONTH = "2023-01"
@@ -32,6 +33,11 @@ def _staged(w: Warehouse) -> DataFrame:
     return staging.stage_feed_files(w.feed_files, w.return_rows)
 
 
+def _staged_once(w: Warehouse) -> DataFrame:
+    """Staged lines computed once, for jobs that read them several times."""
+    return materialise(_staged(w))
+
+
 def _checks(w: Warehouse) -> DataFrame:
     return staging.file_checks(w.feed_files, w.return_rows)
 
@@ -130,7 +136,7 @@ def extend_month_dim(spark, tables_dir):
 
 def month_load(w: Warehouse, month: str = DEFAULT_MONTH, exact: bool = False) -> scd2.MonthLoad:
     """The labelled join of month ``month`` ('YYYY-MM') against the stored dimension."""
-    staged = _staged(w).filter(F.col("report_month") == month)
+    staged = materialise(_staged(w).filter(F.col("report_month") == month))
     batch = scd2.batch_lines(staged, exact)
     m = _dt.date(int(month[:4]), int(month[5:7]), 1)
     return scd2.label_month(w.provider_dim, batch, m, exact)
@@ -181,15 +187,16 @@ def transform_month(spark, tables_dir, month: str = DEFAULT_MONTH):
 # ------------------------------------------------------------ many months
 
 def scd2_history(spark, tables_dir):
-    return scd2.history(_staged(_wh(spark, tables_dir)), exact=False)
+    return scd2.history(_staged_once(_wh(spark, tables_dir)), exact=False)
 
 
 def scd2_history_exact(spark, tables_dir):
-    return scd2.history(_staged(_wh(spark, tables_dir)), exact=True)
+    return scd2.history(_staged_once(_wh(spark, tables_dir)), exact=True)
 
 
-def _catch_up(w: Warehouse):
-    return scd2.catch_up(w.provider_dim, w.month_dim, _staged(w), LOAD_TIME)
+def _catch_up(w: Warehouse, staged: DataFrame | None = None):
+    staged = _staged_once(w) if staged is None else staged
+    return scd2.catch_up(w.provider_dim, w.month_dim, staged, LOAD_TIME)
 
 
 def catch_up_loads(spark, tables_dir):
@@ -215,12 +222,12 @@ def version_reason_counts(spark, tables_dir):
 
 def load_fact_monthly(spark, tables_dir):
     w = _wh(spark, tables_dir)
-    dim, months, batch, fold = _catch_up(w)
+    staged = _staged_once(w)
+    dim, months, batch, fold = _catch_up(w, staged)
     if not months:
         return spark.createDataFrame([], ", ".join(
             ["provider_key bigint", "org_code string", "month_start date"] + [f"{m} bigint" for m in spec.MEASURES]))
     latest = w.month_dim.agg(F.max("month_start")).first()[0]
-    staged = _staged(w)
     pending = staged.filter(month_start(F.col("report_month")) > F.lit(latest)) if latest else staged
     rejected = scd2.batch_rejections(pending).select("report_month", "file_id").distinct()
     lines = (pending.join(rejected, ["report_month", "file_id"], "left_anti")

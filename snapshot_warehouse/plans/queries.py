@@ -17,7 +17,7 @@ from ..functions.months import month_start
 from ..operators import audit, graph, metrics, scd2, staging
 from ..operators.facts import fact_rows
 from ..sources import files
-from ..session import materialise
+from ..session import materialise, scratch_path
 from ..sources.tables import Warehouse
 
 DEFAULT_MONTH = "2023-01"
@@ -110,6 +110,17 @@ def stage_feed_files(spark, tables_dir):
     return _staged(_wh(spark, tables_dir))
 
 
+def stage_one_file(spark, tables_dir, feed: str | None = None, file_name: str | None = None,
+                   warehouse_dir: str | None = None):
+    """Stage one file (by default the least feed's second CSV file) into
+    ``warehouse_dir`` (a fresh folder under the checkpoint folder if not given)."""
+    from . import pipelines
+
+    w = _wh(spark, tables_dir)
+    target = warehouse_dir or scratch_path(spark, "warehouse")
+    return pipelines.stage_one_file(spark, w.feed_files, w.return_rows, target, feed, file_name)
+
+
 def staged_batch_months(spark, tables_dir):
     w = _wh(spark, tables_dir)
     return staging.staged_batch_months(_staged(w), w.month_dim)

@@ -16,26 +16,15 @@ recode matching, and the reappearance look-ahead is a ``lead`` per code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import spec
-from ..functions.text import identity_key, ustrip
+from ..functions.headers import role_position
+from ..functions.text import identity_key
 from ..sources.files import csv_files
 
 
-def _role_position(header: Column, role: str) -> Column:
-    aliases = spec.ROLE_ALIASES[role]
-    exact = F.array(*[F.lit(a) for a in aliases])
-    squeezed_set = sorted({"".join(ch for ch in a if ch.isascii() and ch.isalnum()) for a in aliases})
-    squeezed = F.array(*[F.lit(a) for a in squeezed_set])
-    pass1 = F.array_position(F.transform(header, lambda h: F.array_contains(exact, F.lower(ustrip(h)))), True)
-    pass2 = F.array_position(F.transform(
-        header, lambda h: F.array_contains(squeezed, F.regexp_replace(F.lower(h), "[^a-z0-9]+", ""))), True)
-    pos = F.when(pass1 > 0, pass1).when(pass2 > 0, pass2)
-    return pos.cast("int")
-
-
 def resolve_headers(feed_files: DataFrame) -> DataFrame:
     """Per CSV file, the 1-based header positions of the code, name and parent columns.
 
@@ -46,9 +35,9 @@ def resolve_headers(feed_files: DataFrame) -> DataFrame:
     h = F.col("header")
     return (csv_files(feed_files)
             .select("file_id", "feed", "file_name",
-                    _role_position(h, "code").alias("code_pos"),
-                    _role_position(h, "name").alias("name_pos"),
-                    _role_position(h, "parent").alias("parent_pos"))
+                    role_position(h, "code").alias("code_pos"),
+                    role_position(h, "name").alias("name_pos"),
+                    role_position(h, "parent").alias("parent_pos"))
             .withColumn("skipped", F.col("code_pos").isNull()))
 
 

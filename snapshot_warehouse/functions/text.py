@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space, tabs and no-break spaces included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+from ..spec import TOTAL_LABEL, WHITESPACE_CHARS
 
 
 def ustrip(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (tabs and no-break
+    spaces included); null stays null.  A character-set trim, no regex."""
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITESPACE_CHARS))
 
 
 def rtrim_spaces(c: Column | str) -> Column:
     """Remove trailing ASCII spaces only, as a padded text comparison does."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, " +$", "")
+    return F.rtrim(F.col(c) if isinstance(c, str) else c)
 
 
 def code_key(c: Column | str) -> Column:
@@ -43,7 +43,7 @@ def identity_key(c: Column | str) -> Column:
 def is_total(period: Column | str) -> Column:
     """True on a totals line: the stripped, upper-cased period reads TOTAL. Never null."""
     p = F.col(period) if isinstance(period, str) else period
-    return F.coalesce(F.upper(ustrip(p)) == F.lit("TOTAL"), F.lit(False))
+    return F.coalesce(F.upper(ustrip(p)) == F.lit(TOTAL_LABEL), F.lit(False))
 
 
 def differs(a: Column, b: Column) -> Column:

@@ -60,10 +60,13 @@ def audit_snapshots(feed_files: DataFrame) -> DataFrame:
 def first_row_per_code(snapshots: DataFrame, return_rows: DataFrame) -> DataFrame:
     """Per snapshot and exact code, the first line in file order with its resolved name and parent.
 
-    ``min(struct(line_no, ...))`` picks the first line as a partial aggregate,
-    so exact copies and repeated codes collapse map-side.
+    Lines are hash-partitioned on (file_id, code) first, spreading every file
+    over all tasks; ``min(struct(line_no, ...))`` then picks the first line
+    with no further shuffle.
     """
     firsts = (return_rows.filter(F.col("org_code").isNotNull())
+              .select("file_id", "org_code", "line_no", "org_name", "parent_org")
+              .repartition("file_id", "org_code")
               .groupBy("file_id", "org_code")
               .agg(F.min(F.struct("line_no", "org_name", "parent_org")).alias("r")))
     s = snapshots.select("file_id", "feed", "file_name", "snap_idx", "prev_file", "next_file",

@@ -26,13 +26,19 @@ from ..sources.files import csv_files
 
 
 def distinct_lines(return_rows: DataFrame) -> DataFrame:
-    """Landed lines with exact copies merged: one row per (file_id, line_no)."""
-    return return_rows.dropDuplicates(["file_id", "line_no"])
+    """Landed lines with exact copies merged: one row per (file_id, line_no).
+
+    Copies are identical in every column.  The lines are hash-partitioned on
+    (file_id, line_no) first, which spreads every file over all tasks and
+    already co-locates copies, so the ``distinct`` after it needs no second
+    shuffle.  Copies are rare, so skipping the map-side combine costs nothing.
+    """
+    return return_rows.repartition("file_id", "line_no").distinct()
 
 
 def landing_duplicates(return_rows: DataFrame) -> DataFrame:
     """(file_id, line_no) pairs that landed on more than one row, with their copy count."""
-    return (return_rows.groupBy("file_id", "line_no").agg(F.count("*").alias("copies"))
+    return (return_rows.select("file_id", "line_no").groupBy("file_id", "line_no").agg(F.count("*").alias("copies"))
             .filter(F.col("copies") > 1))
 
 
@@ -59,22 +65,28 @@ def file_checks(feed_files: DataFrame, return_rows: DataFrame) -> DataFrame:
     (array<string>), too_long (array<struct<col, lines>>), totals_lines,
     periods, period, report_month, failed (array<string> of check names in
     check order) and accepted.
+
+    The checks run on the de-duplicated lines (the same shuffle staging
+    uses), then one hash aggregate per (file, totals flag, period) and a last
+    one per file, both combined map-side.
     """
-    lines = distinct_lines(return_rows.select("file_id", "line_no", *spec.COLUMNS))
     tot = is_total("period")
-    long_counts = [F.count_if(F.length(c) > F.lit(spec.LENGTH_LIMITS[c])).alias(f"_long_{c}")
-                   for c in spec.COLUMNS]
-    per_file = lines.groupBy("file_id").agg(
-        F.count_if(tot).alias("totals_lines"),
-        F.count_distinct(F.when(~tot, F.struct("period"))).alias("periods"),
-        F.min(F.when(~tot, F.col("period"))).alias("_period"),
-        *long_counts,
-    )
+    flags = [(F.length(c) > F.lit(spec.LENGTH_LIMITS[c])).cast("int").alias(f"_long_{c}") for c in spec.COLUMNS]
+    narrow = distinct_lines(return_rows.select("file_id", "line_no", *spec.COLUMNS)).select(
+        "file_id", "line_no", "period", tot.alias("_tot"), *flags)
+    long_cols = [f"_long_{c}" for c in spec.COLUMNS]
+    per_period = narrow.groupBy("file_id", "_tot", "period").agg(
+        F.count("*").alias("_n"), *[F.sum(c).alias(c) for c in long_cols])
+    per_file = per_period.groupBy("file_id").agg(
+        F.coalesce(F.sum(F.when(F.col("_tot"), F.col("_n"))), F.lit(0)).alias("totals_lines"),
+        F.count_if(~F.col("_tot")).alias("periods"),
+        F.max(F.when(~F.col("_tot"), F.col("period"))).alias("_period"),
+        *[F.sum(c).alias(c) for c in long_cols])
     files = csv_files(feed_files).select("file_id", "feed", "file_name", "header")
     j = files.join(per_file, "file_id", "left")
     too_long = F.filter(
-        F.array(*[F.struct(F.lit(c).alias("col"), F.coalesce(F.col(f"_long_{c}"), F.lit(0)).alias("lines"))
-                  for c in spec.COLUMNS]),
+        F.array(*[F.struct(F.lit(c).alias("col"), F.coalesce(F.col(f"_long_{c}"), F.lit(0)).cast("bigint")
+                           .alias("lines")) for c in spec.COLUMNS]),
         lambda s: s["lines"] > 0)
     totals = F.coalesce(F.col("totals_lines"), F.lit(0)).cast("bigint")
     periods = F.coalesce(F.col("periods"), F.lit(0)).cast("bigint")
@@ -140,7 +152,7 @@ def rejected_files(checks: DataFrame) -> DataFrame:
 def stage_lines(checks: DataFrame, return_rows: DataFrame) -> DataFrame:
     """Non-totals lines of accepted files, raw text, with feed and report month."""
     accepted = checks.filter("accepted").select("file_id", "feed", "report_month")
-    lines = drop_total_rows(distinct_lines(return_rows))
+    lines = drop_total_rows(distinct_lines(return_rows.select("file_id", "line_no", *spec.COLUMNS)))
     return lines.join(accepted, "file_id", "inner").select(*spec.STAGED_COLUMNS)
 
 

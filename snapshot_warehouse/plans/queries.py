@@ -33,9 +33,18 @@ def _staged(w: Warehouse) -> DataFrame:
     return staging.stage_feed_files(w.feed_files, w.return_rows)
 
 
+_STAGING_TABLES: dict[tuple[str, str], DataFrame] = {}
+
+
 def _staged_once(w: Warehouse) -> DataFrame:
-    """Staged lines computed once, for jobs that read them several times."""
-    return materialise(_staged(w))
+    """The staging table downstream jobs read: computed once per session and
+    tables folder, and kept as a checkpoint in the shared checkpoint folder,
+    as the staging pipeline keeps it as a written table."""
+    spark = w.feed_files.sparkSession
+    key = (spark.sparkContext.applicationId, w.source)
+    if key not in _STAGING_TABLES or w.source is None:
+        _STAGING_TABLES[key] = materialise(_staged(w))
+    return _STAGING_TABLES[key]
 
 
 def _checks(w: Warehouse) -> DataFrame:
@@ -123,31 +132,31 @@ def stage_one_file(spark, tables_dir, feed: str | None = None, file_name: str |
 
 def staged_batch_months(spark, tables_dir):
     w = _wh(spark, tables_dir)
-    return staging.staged_batch_months(_staged(w), w.month_dim)
+    return staging.staged_batch_months(_staged_once(w), w.month_dim)
 
 
 def duplicate_codes(spark, tables_dir):
-    return staging.duplicate_codes(_staged(_wh(spark, tables_dir)))
+    return staging.duplicate_codes(_staged_once(_wh(spark, tables_dir)))
 
 
 def unparseable_measures(spark, tables_dir):
-    return staging.unparseable_measures(_staged(_wh(spark, tables_dir)))
+    return staging.unparseable_measures(_staged_once(_wh(spark, tables_dir)))
 
 
 def month_rows(spark, tables_dir):
-    return staging.month_rows(_staged(_wh(spark, tables_dir)))
+    return staging.month_rows(_staged_once(_wh(spark, tables_dir)))
 
 
 def extend_month_dim(spark, tables_dir):
     w = _wh(spark, tables_dir)
-    return staging.extend_month_dim(w.month_dim, _staged(w))
+    return staging.extend_month_dim(w.month_dim, _staged_once(w))
 
 
 # ---------------------------------------------------------------- one month
 
 def month_load(w: Warehouse, month: str = DEFAULT_MONTH, exact: bool = False) -> scd2.MonthLoad:
     """The labelled join of month ``month`` ('YYYY-MM') against the stored dimension."""
-    staged = materialise(_staged(w).filter(F.col("report_month") == month))
+    staged = _staged_once(w).filter(F.col("report_month") == month)
     batch = scd2.batch_lines(staged, exact)
     m = _dt.date(int(month[:4]), int(month[5:7]), 1)
     return scd2.label_month(w.provider_dim, batch, m, exact)
@@ -319,28 +328,28 @@ def identity_clusters(spark, tables_dir):
 # ---------------------------------------------------------------- reports
 
 def feed_month_counts(spark, tables_dir):
-    return metrics.feed_month_counts(_staged(_wh(spark, tables_dir)))
+    return metrics.feed_month_counts(_staged_once(_wh(spark, tables_dir)))
 
 
 def four_hour_performance(spark, tables_dir):
-    return metrics.four_hour_performance(_staged(_wh(spark, tables_dir)))
+    return metrics.four_hour_performance(_staged_once(_wh(spark, tables_dir)))
 
 
 def parent_month_totals(spark, tables_dir):
-    return metrics.parent_month_totals(_staged(_wh(spark, tables_dir)))
+    return metrics.parent_month_totals(_staged_once(_wh(spark, tables_dir)))
 
 
 def rolling_attendances(spark, tables_dir):
-    return metrics.rolling_attendances(_staged(_wh(spark, tables_dir)))
+    return metrics.rolling_attendances(_staged_once(_wh(spark, tables_dir)))
 
 
 def top_waits_per_month(spark, tables_dir):
-    return metrics.top_waits_per_month(_staged(_wh(spark, tables_dir)))
+    return metrics.top_waits_per_month(_staged_once(_wh(spark, tables_dir)))
 
 
 def approx_distinct_codes(spark, tables_dir):
-    return metrics.approx_distinct_codes(_staged(_wh(spark, tables_dir)))
+    return metrics.approx_distinct_codes(_staged_once(_wh(spark, tables_dir)))
 
 
 def approx_attendance_quantiles(spark, tables_dir):
-    return metrics.approx_attendance_quantiles(_staged(_wh(spark, tables_dir)))
+    return metrics.approx_attendance_quantiles(_staged_once(_wh(spark, tables_dir)))

@@ -59,6 +59,17 @@ MONTH_NAMES = [
     "July", "August", "September", "October", "November", "December",
 ]
 
+# Characters stripped from both ends of a value before comparing it: every
+# Unicode white-space character (tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic
+# space) and the four information separators U+001C to U+001F.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 TOTAL_LABEL = "TOTAL"
 CSV_SUFFIX = ".csv"
 OPEN_END = "9999-12-31"

@@ -289,10 +289,15 @@ class AuditReports:
         self.all_recodes = recodes(self.groups)
         self._return_rows = return_rows
 
-    def persist(self) -> "AuditReports":
-        """Keep the pair and identity-group tables, which feed several reports."""
-        self.pairs = self.pairs.persist()
-        self.groups = identity_groups(self.pairs).persist()
+    def materialise(self) -> "AuditReports":
+        """Compute the presence, pair and identity-group tables once each and
+        keep them as checkpoints; every report reads them instead of
+        recomputing its own, differently pruned copy."""
+        from ..session import materialise
+
+        self.presence = materialise(self.presence)
+        self.pairs = materialise(snapshot_pairs(self.presence))
+        self.groups = materialise(identity_groups(self.pairs))
         self.all_recodes = recodes(self.groups)
         return self
 

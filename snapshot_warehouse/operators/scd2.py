@@ -57,6 +57,18 @@ def _keyed(df: DataFrame, exact: bool) -> DataFrame:
 
 # ---------------------------------------------------------------- batches
 
+def batch_month(staged: DataFrame) -> _dt.date:
+    """The single month a staging table holds, as its first day.
+
+    Raises ``ValueError`` when staging is empty or holds several months; at most
+    two values reach the driver.
+    """
+    months = [r[0] for r in staged.select("report_month").distinct().limit(2).collect()]
+    if len(months) != 1 or months[0] is None:
+        raise ValueError(f"staging must hold exactly one report month, found {months}")
+    return _dt.date(int(months[0][:4]), int(months[0][5:7]), 1)
+
+
 def batch_rejections(staged: DataFrame, exact: bool = False) -> DataFrame:
     """Staged files a month's batch refuses: a line with a null code or name,
     or a code that occurs on two lines of the month.  (report_month, file_id, reason)."""

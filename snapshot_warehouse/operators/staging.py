@@ -161,6 +161,11 @@ def stage_feed_files(feed_files: DataFrame, return_rows: DataFrame) -> DataFrame
     return stage_lines(file_checks(feed_files, return_rows), return_rows)
 
 
+def provider_view(staged: DataFrame) -> DataFrame:
+    """The three provider columns of staging the dimension load reads."""
+    return staged.select("org_code", "parent_org", "org_name")
+
+
 def staged_batch_months(staged: DataFrame, month_dim: DataFrame) -> DataFrame:
     """Months in staging, their size, whether loaded, and whether too old to load."""
     latest = month_dim.agg(F.max("month_start")).first()[0]

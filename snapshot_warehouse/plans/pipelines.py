@@ -28,6 +28,14 @@ from ..sinks import read_current, write_tables
 from ..sources.files import csv_files
 
 
+DIM_SCHEMA = ("provider_key bigint, org_code string, parent_org string, org_name string, valid_from date, "
+              "valid_to date, is_current boolean, reason_status string, load_timestamp timestamp, "
+              "last_seen_month date")
+MONTH_DIM_SCHEMA = "month_start date, month_sequence int, calendar_year int, month_number int, month_name string"
+STAGED_SCHEMA = ", ".join(["file_id bigint", "line_no int", "feed string"] + [f"{c} string" for c in spec.COLUMNS]
+                          + ["report_month string"])
+
+
 class StagingRejected(ValueError):
     """A file failed a staging check; the message names the first failed check."""
 
@@ -90,6 +98,17 @@ def stage_one_file(spark: SparkSession, feed_files: DataFrame, return_rows: Data
 
 # ----------------------------------------------------------------- dimensions
 
+def create_tables(spark: SparkSession, warehouse_dir: str) -> None:
+    """Publish empty provider and month dimensions when none exist yet; an
+    existing warehouse is left as it is."""
+    if read_current(spark, f"{warehouse_dir}/dims", "provider_dim") is not None:
+        return
+    write_tables(spark, f"{warehouse_dir}/dims", {
+        "provider_dim": spark.createDataFrame([], DIM_SCHEMA),
+        "month_dim": spark.createDataFrame([], MONTH_DIM_SCHEMA),
+    })
+
+
 def _current_dims(spark, warehouse_dir, provider_dim, month_dim):
     pd_ = read_current(spark, f"{warehouse_dir}/dims", "provider_dim")
     md_ = read_current(spark, f"{warehouse_dir}/dims", "month_dim")
@@ -104,6 +123,19 @@ def _add_months(month_dim: DataFrame, months: list[_dt.date]) -> DataFrame:
     return month_dim.select(*spec.MONTH_DIM_COLUMNS).unionByName(new.select(*spec.MONTH_DIM_COLUMNS))
 
 
+def extend_month_dim(spark: SparkSession, staged: DataFrame, month_dim: DataFrame, target_root: str) -> DataFrame:
+    """Add staged months the month dimension lacks, write it to a new version
+    under ``target_root`` and publish it.  The latest published version there
+    is the starting point when one exists, so a rerun adds and publishes nothing."""
+    current = read_current(spark, target_root, "month_dim")
+    mdim = current if current is not None else month_dim
+    extended = materialise(staging.extend_month_dim(mdim, staged))
+    if current is not None and extended.count() == mdim.count():
+        return mdim
+    v = write_tables(spark, target_root, {"month_dim": extended})
+    return spark.read.parquet(f"{v}/month_dim")
+
+
 def transform_month(spark: SparkSession, staged: DataFrame, provider_dim: DataFrame, month_dim: DataFrame,
                     warehouse_dir: str, month: str, exact: bool = False) -> DataFrame:
     """Apply staged month ``month`` ('YYYY-MM') to the published dimensions.
@@ -180,10 +212,7 @@ def audit_keys(spark: SparkSession, feed_files: DataFrame, return_rows: DataFram
     Lines with a null code are left out of the audit and their number is
     written with the summary.  Returns the summary.
     """
-    a = audit.AuditReports(feed_files, return_rows)
-    a.pairs = materialise(a.pairs)
-    a.groups = materialise(audit.identity_groups(a.pairs))
-    a.all_recodes = audit.recodes(a.groups)
+    a = audit.AuditReports(feed_files, return_rows).materialise()
     reports = {k: materialise(v) for k, v in a.reports().items()}
     counts = {k: v.count() for k, v in reports.items()}
     by_category = {"Recoded": counts["recoded"], "Renamed or reparented": counts["renamed_or_reparented"],

@@ -270,9 +270,12 @@ def dimension_violations(spark, tables_dir):
 
 # -------------------------------------------------------------------- audit
 
-def _audit(spark, tables_dir) -> audit.AuditReports:
+def _audit(spark, tables_dir, shared: bool = False) -> audit.AuditReports:
+    """The audit of a tables folder; ``shared`` keeps its intermediate tables for
+    queries that read several reports."""
     w = _wh(spark, tables_dir)
-    return audit.AuditReports(w.feed_files, w.return_rows)
+    a = audit.AuditReports(w.feed_files, w.return_rows)
+    return a.materialise() if shared else a
 
 
 def first_row_per_code(spark, tables_dir):
@@ -309,12 +312,12 @@ def added_codes(spark, tables_dir):
 
 
 def reappeared_codes(spark, tables_dir):
-    a = _audit(spark, tables_dir)
+    a = _audit(spark, tables_dir, shared=True)
     return audit.reappeared_codes(audit.removed_codes(a.groups, keep_idx=True), a.presence)
 
 
 def audit_keys(spark, tables_dir):
-    return audit.change_summary(spark, reports=_audit(spark, tables_dir).reports())
+    return audit.change_summary(spark, reports=_audit(spark, tables_dir, shared=True).reports())
 
 
 def recode_lineage(spark, tables_dir):

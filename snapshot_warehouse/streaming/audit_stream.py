@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import spec
 from ..operators import audit
-from ..session import materialise, scratch_path
+from ..session import scratch_path
 
 CATEGORY_OF = {"recoded": "Recoded", "renamed_or_reparented": "Renamed or reparented",
                "added_codes": "Added", "removed_codes": "Removed", "reappeared_codes": "Removed then reappeared"}
@@ -32,10 +32,7 @@ class AuditStream:
         touched = files.select("feed").distinct()
         seen = (self.spark.read.parquet(f"{self.out}/seen").filter(F.col("batch_id") <= batch_id)
                 .drop("batch_id").join(touched, "feed", "left_semi"))
-        a = audit.AuditReports(seen, self.return_rows)
-        a.pairs = materialise(a.pairs)
-        a.groups = materialise(audit.identity_groups(a.pairs))
-        a.all_recodes = audit.recodes(a.groups)
+        a = audit.AuditReports(seen, self.return_rows).materialise()
         reports = a.reports()
         counted = None
         for name, df in reports.items():

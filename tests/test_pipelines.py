@@ -109,3 +109,31 @@ def test_audit_job_writes_reports_or_nothing(spark, tmp_path):
     quiet = str(tmp_path / "quiet")
     assert sum(r["count"] for r in pipelines.audit_keys(spark, ff, rr, quiet).collect()) == 0
     assert not os.path.exists(quiet)
+
+
+def test_extend_month_dim_publishes_once(spark, tmp_path):
+    ff, rr = _feed().frames(spark)
+    staged = staging.stage_feed_files(ff, rr)
+    _, md0 = _empty_dims(spark)
+    root = str(tmp_path / "months")
+    first = pipelines.extend_month_dim(spark, staged, md0, root)
+    assert sorted(r["month_start"].month for r in first.collect()) == [1, 2, 3, 4]
+    v = current_version(spark, root)
+    again = pipelines.extend_month_dim(spark, staged, md0, root)
+    assert again.count() == 4 and current_version(spark, root) == v
+
+
+def test_create_tables_and_batch_month(spark, tmp_path):
+    from snapshot_warehouse.operators import scd2
+
+    pipelines.create_tables(spark, str(tmp_path))
+    v = current_version(spark, f"{tmp_path}/dims")
+    pipelines.create_tables(spark, str(tmp_path))
+    assert current_version(spark, f"{tmp_path}/dims") == v
+    assert read_current(spark, f"{tmp_path}/dims", "provider_dim").count() == 0
+    ff, rr = _feed().frames(spark)
+    staged = staging.stage_feed_files(ff, rr)
+    assert str(scd2.batch_month(staged.filter("report_month = '2025-02'"))) == "2025-02-01"
+    with pytest.raises(ValueError):
+        scd2.batch_month(staged)
+    assert staging.provider_view(staged).columns == ["org_code", "parent_org", "org_name"]

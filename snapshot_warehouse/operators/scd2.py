@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from .. import spec
 from ..functions.months import month_seq, month_start
 from ..functions.text import compare_key, differs
+from ..session import materialise
 from .keys import assign_dense_keys
 
 OPEN_END_DATE = _dt.date(9999, 12, 31)
@@ -314,8 +315,10 @@ def catch_up(dim: DataFrame, month_dim: DataFrame, staged: DataFrame, load_ts: _
     if not months:
         return dim.select(*spec.DIM_COLUMNS), [], None, None
     pending = staged.filter(month_start(F.col("report_month")) > F.lit(latest)) if latest else staged
-    batch = batch_lines(pending, exact)
-    v = fold_months(batch, months, dim, exact, absent_months)
+    # The batch and the fold each feed several outputs (dimension, counts,
+    # facts), so both are computed once and kept as checkpoints.
+    batch = materialise(batch_lines(pending, exact))
+    v = materialise(fold_months(batch, months, dim, exact, absent_months))
     base = dim.agg(F.max("provider_key")).first()[0] or 0
     opened = v.filter("opened").withColumn("_rank", _reason_rank(F.col("reason_status")))
     keyed = (assign_dense_keys(opened.drop("provider_key"), ["valid_from", "_rank"], "code_key", int(base))

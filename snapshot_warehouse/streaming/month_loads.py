@@ -75,6 +75,10 @@ class MonthLoadStream:
         if pending is None:
             return
         pending = pending.drop("batch_id")
+        loaded = read_current(self.spark, f"{self.wh}/dims", "month_dim")
+        latest = (loaded if loaded is not None else self.month_dim).agg(F.max("month_start")).first()[0]
+        if latest is not None:
+            pending = pending.filter(F.col("report_month") > latest.strftime("%Y-%m"))
         complete = pending if newest is None else pending.filter(F.col("report_month") < newest)
         pipelines.catch_up_loads(self.spark, complete, self.provider_dim, self.month_dim, self.wh, self.exact)
 

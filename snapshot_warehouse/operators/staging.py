@@ -66,16 +66,21 @@ def file_checks(feed_files: DataFrame, return_rows: DataFrame) -> DataFrame:
     periods, period, report_month, failed (array<string> of check names in
     check order) and accepted.
 
-    The checks run on the de-duplicated lines (the same shuffle staging
-    uses), then one hash aggregate per (file, totals flag, period) and a last
-    one per file, both combined map-side.
+    Each line is reduced map-side to (file_id, line_no, period, totals flag,
+    one bit per over-long column) before copies are merged, so the shuffle
+    carries a few narrow columns; then one hash aggregate per (file, totals
+    flag, period) and a last one per file, both combined map-side.
     """
     tot = is_total("period")
-    flags = [(F.length(c) > F.lit(spec.LENGTH_LIMITS[c])).cast("int").alias(f"_long_{c}") for c in spec.COLUMNS]
-    narrow = distinct_lines(return_rows.select("file_id", "line_no", *spec.COLUMNS)).select(
-        "file_id", "line_no", "period", tot.alias("_tot"), *flags)
+    mask = None
+    for i, c in enumerate(spec.COLUMNS):
+        bit = F.when(F.length(c) > F.lit(spec.LENGTH_LIMITS[c]), F.lit(1 << i)).otherwise(F.lit(0))
+        mask = bit if mask is None else mask.bitwiseOR(bit)
+    narrow = (return_rows.select("file_id", "line_no", "period", tot.alias("_tot"), mask.cast("bigint").alias("_mask"))
+              .repartition("file_id", "line_no").distinct())
     long_cols = [f"_long_{c}" for c in spec.COLUMNS]
-    per_period = narrow.groupBy("file_id", "_tot", "period").agg(
+    bits = [F.shiftright(F.col("_mask"), i).bitwiseAND(F.lit(1)).alias(f"_long_{c}") for i, c in enumerate(spec.COLUMNS)]
+    per_period = narrow.select("file_id", "_tot", "period", *bits).groupBy("file_id", "_tot", "period").agg(
         F.count("*").alias("_n"), *[F.sum(c).alias(c) for c in long_cols])
     per_file = per_period.groupBy("file_id").agg(
         F.coalesce(F.sum(F.when(F.col("_tot"), F.col("_n"))), F.lit(0)).alias("totals_lines"),

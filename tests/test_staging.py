@@ -170,3 +170,20 @@ def test_matches_model_on_shared_tables(spark, name):
     assert collect_sorted(staging.stage_lines(chk, rr), cols) == model_sorted(model.staged(files, rows), cols)
     fit = collect_sorted(staging.check_staging_fit(chk).filter("problem = 'too long'"), ["file_id", "col", "lines"])
     assert fit == sorted((k, c, n) for k, v in expect.items() for c, n in v["too_long"].items())
+
+
+def test_staged_batch_months(spark):
+    from conftest import MONTH_DIM_SCHEMA
+    import datetime as dt
+
+    f = Feed()
+    month_file(f, "f1", "2022-11", PROVIDERS)
+    month_file(f, "f1", "2022-12", PROVIDERS)
+    month_file(f, "f2", "2022-12", [("C3", "Gamma", "S")])
+    month_file(f, "f1", "2023-01", PROVIDERS)
+    ff, rr = f.frames(spark)
+    md = spark.createDataFrame([(dt.date(2022, 12, 1), 24276, 2022, 12, "December"),
+                                (dt.date(2022, 10, 1), 24274, 2022, 10, "October")], MONTH_DIM_SCHEMA)
+    got = {r["report_month"]: (r["files"], r["lines"], r["loaded"], r["too_old"])
+           for r in staging.staged_batch_months(staging.stage_feed_files(ff, rr), md).collect()}
+    assert got == {"2022-11": (1, 2, False, True), "2022-12": (2, 3, True, False), "2023-01": (1, 2, False, False)}

@@ -60,13 +60,11 @@ def audit_snapshots(feed_files: DataFrame) -> DataFrame:
 def first_row_per_code(snapshots: DataFrame, return_rows: DataFrame) -> DataFrame:
     """Per snapshot and exact code, the first line in file order with its resolved name and parent.
 
-    Lines are hash-partitioned on (file_id, code) first, spreading every file
-    over all tasks; ``min(struct(line_no, ...))`` then picks the first line
-    with no further shuffle.
+    ``min(struct(line_no, ...))`` picks the first line; the map-side partial
+    aggregate collapses copies and repeated codes before the shuffle.
     """
     firsts = (return_rows.filter(F.col("org_code").isNotNull())
               .select("file_id", "org_code", "line_no", "org_name", "parent_org")
-              .repartition("file_id", "org_code")
               .groupBy("file_id", "org_code")
               .agg(F.min(F.struct("line_no", "org_name", "parent_org")).alias("r")))
     s = snapshots.select("file_id", "feed", "file_name", "snap_idx", "prev_file", "next_file",
@@ -165,10 +163,16 @@ def identity_groups(pairs: DataFrame) -> DataFrame:
     g = Window.partitionBy("feed", "pair_idx", "name_key", "parent_key")
     side = Window.partitionBy("feed", "pair_idx", "name_key", "parent_key", "is_left").orderBy("line_no")
     blank = (F.col("name_key") == "") & (F.col("parent_key") == "")
-    out = changes.select("*", F.count_if("is_left").over(g).alias("n_left"),
-                         F.count_if(~F.col("is_left")).over(g).alias("n_entered"),
-                         F.row_number().over(side).alias("rn"))
-    return out.withColumn("matched", (F.col("n_left") > 0) & (F.col("n_entered") > 0) & ~blank)
+    # The all-blank identity never matches and can hold every code of a file
+    # without name and parent columns, so it bypasses the identity window.
+    ranked = changes.filter(~blank).select(
+        "*", F.count_if("is_left").over(g).alias("n_left"), F.count_if(~F.col("is_left")).over(g).alias("n_entered"),
+        F.row_number().over(side).alias("rn"))
+    unmatched = changes.filter(blank).select("*", F.lit(None).cast("bigint").alias("n_left"),
+                                             F.lit(None).cast("bigint").alias("n_entered"),
+                                             F.lit(None).cast("int").alias("rn"))
+    out = ranked.unionByName(unmatched)
+    return out.withColumn("matched", F.coalesce((F.col("n_left") > 0) & (F.col("n_entered") > 0), F.lit(False)))
 
 
 def recodes(groups: DataFrame) -> DataFrame:

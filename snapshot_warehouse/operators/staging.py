@@ -28,12 +28,11 @@ from ..sources.files import csv_files
 def distinct_lines(return_rows: DataFrame) -> DataFrame:
     """Landed lines with exact copies merged: one row per (file_id, line_no).
 
-    Copies are identical in every column.  The lines are hash-partitioned on
-    (file_id, line_no) first, which spreads every file over all tasks and
-    already co-locates copies, so the ``distinct`` after it needs no second
-    shuffle.  Copies are rare, so skipping the map-side combine costs nothing.
+    Copies are identical in every column, so a plain ``distinct`` (a hash
+    aggregate keyed on the whole row) merges them; its map-side combine
+    collapses even a line that landed millions of times before the shuffle.
     """
-    return return_rows.repartition("file_id", "line_no").distinct()
+    return return_rows.distinct()
 
 
 def landing_duplicates(return_rows: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def file_checks(feed_files: DataFrame, return_rows: DataFrame) -> DataFrame:
         bit = F.when(F.length(c) > F.lit(spec.LENGTH_LIMITS[c]), F.lit(1 << i)).otherwise(F.lit(0))
         mask = bit if mask is None else mask.bitwiseOR(bit)
     narrow = (return_rows.select("file_id", "line_no", "period", tot.alias("_tot"), mask.cast("bigint").alias("_mask"))
-              .repartition("file_id", "line_no").distinct())
+              .distinct())
     long_cols = [f"_long_{c}" for c in spec.COLUMNS]
     bits = [F.shiftright(F.col("_mask"), i).bitwiseAND(F.lit(1)).alias(f"_long_{c}") for i, c in enumerate(spec.COLUMNS)]
     per_period = narrow.select("file_id", "_tot", "period", *bits).groupBy("file_id", "_tot", "period").agg(

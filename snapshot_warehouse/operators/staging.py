@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from .. import spec
 from ..functions.months import month_attributes, month_start, period_report_month, strip_csv_suffix
 from ..functions.measures import is_readable
-from ..functions.text import code_key, is_total, ustrip
+from ..functions.text import code_key, is_total
 from ..sources.files import csv_files
 
 
@@ -216,5 +216,5 @@ __all__ = [
     "distinct_lines", "landing_duplicates", "drop_total_rows", "file_checks", "check_total_row",
     "check_single_period", "derive_report_month", "check_claimed_month", "check_staging_fit",
     "rejected_files", "stage_lines", "stage_feed_files", "staged_batch_months", "duplicate_codes",
-    "unparseable_measures", "month_rows", "extend_month_dim", "ustrip",
+    "unparseable_measures", "month_rows", "extend_month_dim", "provider_view",
 ]

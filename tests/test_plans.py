@@ -29,3 +29,14 @@ def test_plan_has_no_slow_operators(spark, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     bad = [op for op in FORBIDDEN if op in plan]
     assert not bad, bad
+
+
+def test_command_line_runs_a_query(spark, capsys, tmp_path):
+    from snapshot_warehouse.__main__ import available, main
+
+    assert "audit_keys" in available() and "month_load" not in available()
+    main(["list_snapshots", data_dir("sf0.001"), "--show", "3"])
+    assert "snap_idx" in capsys.readouterr().out
+    out = str(tmp_path / "out")
+    main(["claimed_months", data_dir("sf0.001"), "--output", out])
+    assert spark.read.parquet(out).count() > 0

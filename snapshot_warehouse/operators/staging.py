@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .. import spec
 from ..functions.months import month_attributes, month_start, period_report_month, strip_csv_suffix
-from ..functions.measures import is_readable
+from ..functions.measures import is_readable, whole_number
 from ..functions.text import code_key, is_total
 from ..sources.files import csv_files
 
@@ -165,6 +165,29 @@ def stage_feed_files(feed_files: DataFrame, return_rows: DataFrame) -> DataFrame
     return stage_lines(file_checks(feed_files, return_rows), return_rows)
 
 
+def totals_mismatches(checks: DataFrame, return_rows: DataFrame) -> DataFrame:
+    """Measures whose totals line disagrees with the sum of the file's other lines.
+
+    For CSV files with exactly one totals line: one row per measure whose
+    totals value is a readable whole number different from the sum of the
+    other lines (unreadable or missing cells count as 0).  Columns: file_id,
+    measure, totals_value, lines_sum.  Both sides are partial aggregates per
+    file, so a large file never gathers in one task.
+    """
+    one_total = checks.filter(F.col("totals_lines") == 1).select("file_id")
+    lines = distinct_lines(return_rows.select("file_id", "line_no", *spec.COLUMNS))
+    tot = is_total("period")
+    sums = lines.groupBy("file_id").agg(*[
+        F.sum(F.when(~tot, F.coalesce(whole_number(m), F.lit(0)))).alias(f"s_{m}") for m in spec.MEASURES] + [
+        F.max(F.when(tot, whole_number(m))).alias(f"t_{m}") for m in spec.MEASURES])
+    per_measure = sums.join(one_total, "file_id", "left_semi").select("file_id", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"t_{m}").alias("totals_value"),
+                 F.coalesce(F.col(f"s_{m}"), F.lit(0)).cast("bigint").alias("lines_sum"))
+        for m in spec.MEASURES])).alias("x"))
+    return (per_measure.select("file_id", "x.measure", "x.totals_value", "x.lines_sum")
+            .filter(F.col("totals_value").isNotNull() & (F.col("totals_value") != F.col("lines_sum"))))
+
+
 def provider_view(staged: DataFrame) -> DataFrame:
     """The three provider columns of staging the dimension load reads."""
     return staged.select("org_code", "parent_org", "org_name")
@@ -216,5 +239,5 @@ __all__ = [
     "distinct_lines", "landing_duplicates", "drop_total_rows", "file_checks", "check_total_row",
     "check_single_period", "derive_report_month", "check_claimed_month", "check_staging_fit",
     "rejected_files", "stage_lines", "stage_feed_files", "staged_batch_months", "duplicate_codes",
-    "unparseable_measures", "month_rows", "extend_month_dim", "provider_view",
+    "unparseable_measures", "month_rows", "extend_month_dim", "provider_view", "totals_mismatches",
 ]

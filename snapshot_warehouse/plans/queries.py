@@ -115,6 +115,12 @@ def rejected_files(spark, tables_dir):
     return staging.rejected_files(_checks(_wh(spark, tables_dir)))
 
 
+def totals_mismatches(spark, tables_dir):
+    """Measures whose totals line disagrees with the sum of the file's provider lines."""
+    w = _wh(spark, tables_dir)
+    return staging.totals_mismatches(_checks(w), w.return_rows)
+
+
 def stage_feed_files(spark, tables_dir):
     return _staged(_wh(spark, tables_dir))
 

@@ -17,7 +17,7 @@ BATCH_QUERIES = [
     "first_row_per_code", "snapshot_pairs", "key_diff", "renamed_or_reparented", "recoded", "added_codes",
     "removed_codes", "reappeared_codes", "audit_keys", "feed_month_counts", "four_hour_performance",
     "parent_month_totals", "rolling_attendances", "top_waits_per_month", "approx_distinct_codes",
-    "approx_attendance_quantiles",
+    "approx_attendance_quantiles", "totals_mismatches",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]

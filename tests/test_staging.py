@@ -187,3 +187,31 @@ def test_staged_batch_months(spark):
     got = {r["report_month"]: (r["files"], r["lines"], r["loaded"], r["too_old"])
            for r in staging.staged_batch_months(staging.stage_feed_files(ff, rr), md).collect()}
     assert got == {"2022-11": (1, 2, False, True), "2022-12": (2, 3, True, False), "2023-01": (1, 2, False, False)}
+
+
+def test_totals_mismatches_match_brute_force(spark):
+    import re
+
+    d = data_dir("odd")
+    files = pq.read_table(f"{d}/feed_files.parquet").to_pylist()
+    rows = pq.read_table(f"{d}/return_rows.parquet").to_pylist()
+
+    def number(v):
+        if v is None:
+            return None
+        m = re.fullmatch(r"([0-9]+|[0-9]{1,3}(?:,[0-9]{3})+)(?:\.0)?", model.ustrip(v))
+        return int(m.group(1).replace(",", "")) if m else None
+
+    expect = set()
+    for fid, c in model.file_checks(files, rows).items():
+        if c["totals"] != 1:
+            continue
+        total = [r for r in c["lines"] if model.is_total(r["period"])][0]
+        for m in spec.MEASURES:
+            t = number(total[m])
+            s = sum(number(r[m]) or 0 for r in c["lines"] if not model.is_total(r["period"]))
+            if t is not None and t != s:
+                expect.add((fid, m, t, s))
+    ff, rr = spark.read.parquet(f"{d}/feed_files.parquet"), spark.read.parquet(f"{d}/return_rows.parquet")
+    got = {tuple(r) for r in staging.totals_mismatches(staging.file_checks(ff, rr), rr).collect()}
+    assert got == expect and expect

@@ -280,7 +280,8 @@ def fold_months(batch: DataFrame, calendar: list[_dt.date], dim: DataFrame | Non
     first = F.min(F.struct("seq", "is_existing", "provider_key", "org_code", "parent_org", "org_name",
                            "valid_from", "open_reason", "load_timestamp"))
     last = F.max(F.struct("seq", "lapsed", "close_seq", "next_seq"))
-    v = r.groupBy("code_key", "ver").agg(first.alias("f"), last.alias("l"))
+    # Months the version's key was present in (at most the number of months).
+    v = r.groupBy("code_key", "ver").agg(first.alias("f"), last.alias("l"), F.collect_list("seq").alias("seen"))
     valid_to = (F.when(F.col("l.lapsed"), _seq_to_date(F.col("l.close_seq")))
                 .when(F.col("l.next_seq").isNotNull(), _seq_to_date(F.col("l.next_seq")))
                 .otherwise(_open_end()))
@@ -291,7 +292,7 @@ def fold_months(batch: DataFrame, calendar: list[_dt.date], dim: DataFrame | Non
         valid_to.alias("valid_to"), (valid_to == _open_end()).alias("is_current"),
         F.col("f.open_reason").alias("reason_status"), F.col("f.load_timestamp").alias("load_timestamp"),
         _seq_to_date(F.col("l.seq")).alias("last_seen_month"),
-        "code_key", (~F.col("f.is_existing")).alias("opened"))
+        "code_key", (~F.col("f.is_existing")).alias("opened"), "seen")
 
 
 def history(staged: DataFrame, exact: bool = False, absent_months: int = spec.ABSENT_MONTHS) -> DataFrame:
@@ -303,17 +304,49 @@ def history(staged: DataFrame, exact: bool = False, absent_months: int = spec.AB
                     "reason_status", "last_seen_month")
 
 
+@dataclass
+class CatchUp:
+    """A catch-up load: the new dimension and what produced it."""
+
+    dimension: DataFrame
+    months: list
+    batch: DataFrame | None
+    fold: DataFrame | None
+    untouched: DataFrame | None = None
+    versions: DataFrame | None = None
+
+    def dimension_after(self, month: _dt.date) -> DataFrame:
+        """The dimension as it stood right after ``month`` was applied."""
+        seq = month.year * 12 + month.month
+        m = F.lit(month)
+        v = self.versions.filter(F.col("valid_from") <= m)
+        closed = F.col("valid_to") <= m
+        last = F.array_max(F.filter(F.col("seen"), lambda x: x <= seq))
+        return self.untouched.unionByName(v.select(
+            "provider_key", "org_code", "parent_org", "org_name", "valid_from",
+            F.when(closed, F.col("valid_to")).otherwise(_open_end()).alias("valid_to"),
+            (~closed).alias("is_current"), "reason_status", "load_timestamp",
+            _seq_to_date(last).alias("last_seen_month")).select(*spec.DIM_COLUMNS))
+
+
 def catch_up(dim: DataFrame, month_dim: DataFrame, staged: DataFrame, load_ts: _dt.datetime,
              exact: bool = False, absent_months: int = spec.ABSENT_MONTHS):
     """Apply every staged month later than the latest loaded one, oldest first.
 
     Returns (new dimension, applied months, batch lines of those months, fold rows).
     """
+    c = catch_up_load(dim, month_dim, staged, load_ts, exact, absent_months)
+    return c.dimension, c.months, c.batch, c.fold
+
+
+def catch_up_load(dim: DataFrame, month_dim: DataFrame, staged: DataFrame, load_ts: _dt.datetime,
+                  exact: bool = False, absent_months: int = spec.ABSENT_MONTHS) -> CatchUp:
+    """``catch_up`` with the parts needed to rebuild the dimension after each month."""
     latest = month_dim.agg(F.max("month_start")).first()[0]
     staged_months = sorted(r[0] for r in staged.select(month_start(F.col("report_month"))).distinct().collect())
     months = [m for m in staged_months if latest is None or m > latest]
     if not months:
-        return dim.select(*spec.DIM_COLUMNS), [], None, None
+        return CatchUp(dim.select(*spec.DIM_COLUMNS), [], None, None)
     pending = staged.filter(month_start(F.col("report_month")) > F.lit(latest)) if latest else staged
     # The batch and the fold each feed several outputs (dimension, counts,
     # facts), so both are computed once and kept as checkpoints.
@@ -324,11 +357,10 @@ def catch_up(dim: DataFrame, month_dim: DataFrame, staged: DataFrame, load_ts: _
     keyed = (assign_dense_keys(opened.drop("provider_key"), ["valid_from", "_rank"], "code_key", int(base))
              .withColumn("load_timestamp", F.lit(load_ts).cast("timestamp")).drop("_rank"))
     carried = v.filter(~F.col("opened"))
-    untouched = dim.filter(~F.col("is_current"))
-    out = (untouched.select(*spec.DIM_COLUMNS)
-           .unionByName(carried.select(*spec.DIM_COLUMNS))
-           .unionByName(keyed.select(*spec.DIM_COLUMNS)))
-    return out, months, batch, v
+    untouched = dim.filter(~F.col("is_current")).select(*spec.DIM_COLUMNS)
+    versions = carried.select(*spec.DIM_COLUMNS, "seen").unionByName(keyed.select(*spec.DIM_COLUMNS, "seen"))
+    out = untouched.unionByName(versions.select(*spec.DIM_COLUMNS))
+    return CatchUp(out, months, batch, v, untouched, versions)
 
 
 def _zero(c: str) -> Column:

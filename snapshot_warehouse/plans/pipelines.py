@@ -163,28 +163,38 @@ def transform_month(spark: SparkSession, staged: DataFrame, provider_dim: DataFr
 
 
 def catch_up_loads(spark: SparkSession, staged: DataFrame, provider_dim: DataFrame, month_dim: DataFrame,
-                   warehouse_dir: str, exact: bool = False) -> DataFrame:
+                   warehouse_dir: str, exact: bool = False, publish_each_month: bool = False) -> DataFrame:
     """Load every staged month after the latest loaded one, oldest first.
 
     Loaded months are read from the published month dimension, so a rerun
     resumes after the last published load and a run after completion adds
-    nothing.  Returns the per-month counts (empty when nothing was due).
+    nothing.  All months are applied in one pass; ``publish_each_month``
+    publishes the dimensions as they stood after each month, oldest first,
+    instead of once at the end.  Returns the per-month counts (empty when
+    nothing was due).
     """
     dim, mdim = _current_dims(spark, warehouse_dir, provider_dim, month_dim)
     staged = materialise(staged)
-    out, months, batch, fold = scd2.catch_up(dim, mdim, staged, _now(), exact)
-    if not months:
+    c = scd2.catch_up_load(dim, mdim, staged, _now(), exact)
+    if not c.months:
         return spark.createDataFrame([], "month_start date, staged bigint, changed bigint, new bigint, "
                                          "reappeared bigint, closed_absent bigint, touched bigint")
     latest = mdim.agg(F.max("month_start")).first()[0]
     pending = staged.filter(month_start(F.col("report_month")) > F.lit(latest)) if latest else staged
-    v = write_tables(spark, f"{warehouse_dir}/dims", {
-        "provider_dim": out,
-        "month_dim": _add_months(mdim, months),
-        "load_counts": scd2.fold_counts(fold, batch, months),
-        "quarantine": scd2.batch_rejections(pending, exact),
-    })
-    return spark.read.parquet(f"{v}/load_counts")
+    counts = materialise(scd2.fold_counts(c.fold, c.batch, c.months))
+    rejected = scd2.batch_rejections(pending, exact)
+    if not publish_each_month:
+        v = write_tables(spark, f"{warehouse_dir}/dims", {
+            "provider_dim": c.dimension, "month_dim": _add_months(mdim, c.months),
+            "load_counts": counts, "quarantine": rejected})
+        return spark.read.parquet(f"{v}/load_counts")
+    for i, m in enumerate(c.months):
+        write_tables(spark, f"{warehouse_dir}/dims", {
+            "provider_dim": c.dimension_after(m),
+            "month_dim": _add_months(mdim, c.months[:i + 1]),
+            "load_counts": counts.filter(F.col("month_start") == F.lit(m)),
+            "quarantine": rejected.filter(month_start(F.col("report_month")) == F.lit(m))})
+    return counts
 
 
 def load_fact_monthly(spark: SparkSession, staged: DataFrame, warehouse_dir: str,

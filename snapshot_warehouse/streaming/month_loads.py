@@ -5,8 +5,8 @@ accepted file is late when an accepted file of a later report month was
 delivered strictly before it: late files are reported and never applied.
 Accepted, timely lines wait in a pending area; a month is complete once an
 accepted file of a later month arrives, and complete months are applied in
-order with the monthly load; the dimensions are published after each
-micro-batch that completes one or more months.
+order with the monthly load in one pass, and the dimensions are published
+as they stood after each month.
 ``finish`` applies what is left at the end of input.
 
 Every write of a micro-batch goes under its batch id and the loads skip
@@ -80,7 +80,8 @@ class MonthLoadStream:
         if latest is not None:
             pending = pending.filter(F.col("report_month") > latest.strftime("%Y-%m"))
         complete = pending if newest is None else pending.filter(F.col("report_month") < newest)
-        pipelines.catch_up_loads(self.spark, complete, self.provider_dim, self.month_dim, self.wh, self.exact)
+        pipelines.catch_up_loads(self.spark, complete, self.provider_dim, self.month_dim, self.wh, self.exact,
+                                 publish_each_month=True)
 
     # -------------------------------------------------------------- public
     def run(self, arrivals_stream: DataFrame, checkpoint: str | None = None, available_now: bool = True):

@@ -137,3 +137,24 @@ def test_create_tables_and_batch_month(spark, tmp_path):
     with pytest.raises(ValueError):
         scd2.batch_month(staged)
     assert staging.provider_view(staged).columns == ["org_code", "parent_org", "org_name"]
+
+
+def test_catch_up_publishes_each_month_as_monthly_loads_would(spark, tmp_path):
+    import model
+    from snapshot_warehouse.sinks import _versions
+
+    f = _feed()
+    ff, rr = f.frames(spark)
+    staged = staging.stage_feed_files(ff, rr)
+    dim0, md0 = _empty_dims(spark)
+    root = str(tmp_path)
+    counts = pipelines.catch_up_loads(spark, staged, dim0, md0, root, publish_each_month=True)
+    assert counts.count() == 4
+    versions = _versions(spark, f"{root}/dims")
+    assert len(versions) == 4
+    st_rows = model.staged(f.files, f.rows)
+    for i, v in enumerate(versions):
+        expect, _ = model.history(st_rows, months=["2025-01", "2025-02", "2025-03", "2025-04"][:i + 1])
+        got = spark.read.parquet(f"{root}/dims/v={v}/provider_dim")
+        assert _rows(got) == sorted(tuple(r[c] for c in VERSION_COLS) for r in expect)
+        assert spark.read.parquet(f"{root}/dims/v={v}/month_dim").count() == i + 1

@@ -1,10 +1,10 @@
 """Recode graphs: where each recoded code started, and which codes are one provider.
 
 Both are iterative graph computations written as joins.  Each round is
-materialised with ``checkpoint()`` in the session's checkpoint folder, so the
-plan stays one round deep and a lost executor recomputes one round only.
-The loop ends when a round changes nothing; recode chains are short, and
-pointer jumping needs a number of rounds logarithmic in their length.
+stored in the session's checkpoint folder, so the plan stays one round deep and
+a lost executor recomputes one round only.  Loops end when a round changes
+nothing; pointer jumping and star contraction need a number of rounds about
+logarithmic in the length of the longest chain.
 """
 
 from __future__ import annotations
@@ -12,14 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 64
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from ..session import store
 
 
 def recode_lineage(recoded: DataFrame) -> DataFrame:
@@ -42,51 +35,62 @@ def recode_lineage(recoded: DataFrame) -> DataFrame:
     # state: link id, next uncovered link (t_month, t_code), links covered so far, root so far
     state = best.select("feed", "current_month", "c", F.col("up.m").alias("t_month"),
                         F.col("up.c").alias("t_code"), F.lit(1).alias("hops"), F.col("p").alias("root"))
-    state = _materialise(state)
-    for _ in range(MAX_ROUNDS):
-        if state.filter(F.col("t_month").isNotNull()).limit(1).count() == 0:
-            break
+    state = store(state, "lineage")
+    while not state.filter(F.col("t_month").isNotNull()).isEmpty():
         nxt = state.select("feed", F.col("current_month").alias("t_month"), F.col("c").alias("t_code"),
                            F.col("t_month").alias("n_month"), F.col("t_code").alias("n_code"),
                            F.col("hops").alias("n_hops"), F.col("root").alias("n_root"))
         j = state.join(nxt, ["feed", "t_month", "t_code"], "left")
         jumped = F.col("n_hops").isNotNull()
-        state = _materialise(j.select(
+        state = store(j.select(
             "feed", "current_month", "c",
             F.when(jumped, F.col("n_month")).alias("t_month"),
             F.when(jumped, F.col("n_code")).alias("t_code"),
             (F.col("hops") + F.coalesce(F.col("n_hops"), F.lit(0))).alias("hops"),
-            F.when(jumped, F.col("n_root")).otherwise(F.col("root")).alias("root")))
+            F.when(jumped, F.col("n_root")).otherwise(F.col("root")).alias("root")), "lineage")
     return state.select("feed", "current_month", F.col("c").alias("org_code"), F.col("root").alias("root_code"),
                         F.col("hops").cast("int").alias("hops"))
 
 
-def identity_clusters(all_recodes: DataFrame) -> DataFrame:
-    """Connected components of each feed's recode graph (plain and ambiguous recodes).
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of the undirected edges (a, b): the least node it can reach.
 
-    Min-label propagation with pointer jumping: every code repeatedly takes
-    the least label among itself, its neighbours and its label's label.
+    Alternating large-star and small-star steps: each node hangs its larger
+    (then its smaller) neighbours under the least node it knows, which shortens
+    every path by about half per round, so long chains need few rounds.  The
+    loop ends when a round leaves the edges as they were; there is no cap on
+    rounds.  Least neighbours are found with map-side combines and joined back,
+    so a hub with a large share of all edges is never gathered in one task.
+    Rows with a null end are ignored; an edge from a node to itself keeps the
+    node as a component of its own.
     """
-    e = (all_recodes.filter((F.col("previous_org_code") != "") & (F.col("current_org_code") != ""))
-         .select("feed", F.col("previous_org_code").alias("a"), F.col("current_org_code").alias("b")))
-    edges = e.unionByName(e.select("feed", F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = _materialise(edges)
-    labels = edges.groupBy("feed", F.col("a").alias("code")).agg(F.min("b").alias("nb")).select(
-        "feed", "code", F.least("code", "nb").alias("label"))
-    labels = _materialise(labels)
-    for _ in range(MAX_ROUNDS):
-        via_nb = (edges.join(labels.select("feed", F.col("code").alias("b"), F.col("label").alias("nl")),
-                             ["feed", "b"], "inner")
-                  .groupBy("feed", F.col("a").alias("code")).agg(F.min("nl").alias("nl")))
-        via_label = labels.select("feed", F.col("code").alias("label"), F.col("label").alias("ll"))
-        nxt = (labels.join(via_nb, ["feed", "code"], "left").join(via_label, ["feed", "label"], "left")
-               .select("feed", "code", "label",
-                       F.least("label", F.coalesce("nl", "label"), F.coalesce("ll", "label")).alias("new")))
-        nxt = _materialise(nxt)
-        if nxt.filter(F.col("new") != F.col("label")).limit(1).count() == 0:
+    given = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    given = store(given.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    links, before = given.where("a != b"), None
+    while True:
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(low, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = store(small.union(low).distinct(), "edges")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-        labels = _materialise(nxt.select("feed", "code", F.col("new").alias("label")))
-    sizes = labels.groupBy("feed", "label").agg(F.count("*").alias("cluster_size"))
-    return (labels.join(sizes, ["feed", "label"], "inner")
-            .select("feed", F.col("code").alias("org_code"), F.col("label").alias("cluster_code"),
-                    F.col("cluster_size").cast("bigint").alias("cluster_size")))
+        before = now
+    nodes = given.select(F.col("a").alias("node")).union(given.select("b")).distinct()
+    return (nodes.join(links.withColumnRenamed("a", "node"), "node", "left")
+            .select("node", F.coalesce("b", "node").alias("component")))
+
+
+def identity_clusters(all_recodes: DataFrame) -> DataFrame:
+    """Connected components of each feed's recode graph (plain and ambiguous recodes)."""
+    node = lambda c: F.struct("feed", F.col(c).alias("code"))
+    found = connected_components(
+        all_recodes.filter((F.col("previous_org_code") != "") & (F.col("current_org_code") != ""))
+        .select(node("previous_org_code").alias("a"), node("current_org_code").alias("b")))
+    labels = found.select("node.feed", F.col("node.code").alias("org_code"),
+                          F.col("component.code").alias("cluster_code"))
+    sizes = labels.groupBy("feed", "cluster_code").agg(F.count("*").alias("cluster_size"))
+    return (labels.join(sizes, ["feed", "cluster_code"])
+            .select("feed", "org_code", "cluster_code", "cluster_size"))

@@ -1,17 +1,19 @@
 """Session settings and the shared scratch location.
 
 Jobs cut lineage and stage intermediate tables under the folder the cluster
-names in ``spark.checkpoint.dir``; a session without one (a laptop or a test)
-gets a fresh local folder.
+names in ``spark.checkpoint.dir``; a session on one machine without one (a
+laptop or a test) gets a fresh local folder, and a cluster session without one
+is refused, because executors could not share a local folder.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -41,10 +43,13 @@ def build_session(master: str = "local[*]", app_name: str = "snapshot-warehouse"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a local one only when none is configured."""
+    """Return the session's checkpoint folder, setting a local one only when none is configured
+    and the session runs on one machine."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="snapwh-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():
@@ -82,3 +87,14 @@ def materialise(df):
     shared checkpoint folder; later actions read the stored result."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder under the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, later plans see the stored size and read only the
+    columns they use, so iterative jobs keep small plans and honest estimates.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from snapshot_warehouse.operators import graph
 
 RECODE_SCHEMA = ("status string, feed string, previous_month string, current_month string, org_name string, "
@@ -48,3 +50,20 @@ def test_clusters_match_union_find(spark):
     got = {(r["feed"], r["org_code"]): (r["cluster_code"], r["cluster_size"])
            for r in graph.identity_clusters(df).collect()}
     assert got == expect
+
+
+@pytest.mark.parametrize("length", [22, 80, 500])
+def test_a_long_chain_is_one_cluster(spark, length):
+    """Codes that fall from one recode to the next are the hardest order for spreading the least code."""
+    codes = [f"{length - i:04d}" for i in range(length)]
+    df = spark.createDataFrame([("Recoded", "f", "", "m", "n", "p", a, b) for a, b in zip(codes, codes[1:])],
+                               RECODE_SCHEMA)
+    got = graph.identity_clusters(df).collect()
+    assert len(got) == length
+    assert {(r["cluster_code"], r["cluster_size"]) for r in got} == {("0001", length)}
+
+
+def test_components_of_loops_nulls_and_hubs(spark):
+    edges = [(5, 5), (7, None), (None, 1)] + [(100 + i, 3) for i in range(50)] + [(120, 90), (90, 91)]
+    got = dict(graph.connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
+    assert got == {5: 5} | {n: 3 for n in [3, 90, 91, *range(100, 150)]}

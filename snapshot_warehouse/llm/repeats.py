@@ -97,6 +97,15 @@ def _windows(key: np.ndarray, doc: np.ndarray, low: np.ndarray, parts: list[byte
     return np.frombuffer(b"".join(parts), dtype=np.uint8), np.repeat(np.cumsum(size) - size, n) + inner, np.repeat(doc, n), np.repeat(low, n) + inner
 
 
+def _ranks(doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Rank of each place in the order of documents and positions; the same place has one rank."""
+    order, new = np.lexsort((at, doc)), np.ones(len(at), dtype=bool)
+    new[1:] = (np.diff(doc[order]) != 0) | (np.diff(at[order]) != 0)
+    out = np.empty(len(at), dtype=np.int64)
+    out[order] = np.cumsum(new)
+    return out
+
+
 def _spans(doc: np.ndarray, start: np.ndarray, min_length: int) -> pd.DataFrame:
     """Neighbouring starts of one document as one span."""
     order = np.lexsort((start, doc))
@@ -129,14 +138,20 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
                     around = mix(slice_hashes(data, low, np.minimum(at + GRAM + reach, len(data))) + (at - low).astype(np.uint64))
                     out.append((key.view(np.int64), around.view(np.int64), np.full(len(at), doc_id), at))
             if out:
-                yield pd.DataFrame(dict(zip(("key", "around", "doc_id", "at"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
+                key, around, doc, at = map(np.concatenate, zip(*out, strict=True))
+                # Of equal contexts in this batch only the first needs company elsewhere: the others are dealt out evenly.
+                order = np.lexsort((at, doc, around, key))
+                later = np.zeros(len(at), dtype=bool)
+                later[order[1:]] = (np.diff(key[order]) == 0) & (np.diff(around[order]) == 0) & ((np.diff(doc[order]) != 0) | (np.diff(at[order]) != 0))
+                key[later] = mix(doc[later].astype(np.uint64) * np.uint64(31) + mix(at[later].astype(np.uint64))).view(np.int64)
+                yield pd.DataFrame({"key": key, "around": around, "doc_id": doc, "at": at, "sure": later})
 
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     same_key, same_context = Window.partitionBy("key"), Window.partitionBy("key", "around")
     place = F.struct("doc_id", "at")
-    met = (known.mapInPandas(find, "key bigint, around bigint, doc_id bigint, at int")
+    met = (known.mapInPandas(find, "key bigint, around bigint, doc_id bigint, at int, sure boolean")
            .withColumn("mixed", F.min("around").over(same_key) != F.max("around").over(same_key))
-           .withColumn("later", place > F.min(place).over(same_context))
+           .withColumn("later", F.col("sure") | (place > F.min(place).over(same_context)))
            .where("later OR mixed").groupBy("doc_id")
            .agg(F.collect_list(F.when(F.col("later"), F.struct((F.col("at") - reach).alias("from"), (F.col("at") + GRAM + reach).alias("to")))).alias("spans"),
                 F.collect_list(F.when(~F.col("later"), F.struct("at", "key"))).alias("open")))
@@ -172,12 +187,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
                 if held > 2 * GROUP or i == len(b) - 1:
                     key, doc, low, parts = zip(*waiting, strict=True)
                     data, starts, doc, at = _windows(np.array(key), np.array(doc), np.array(low), parts, min_length)
-                    order = np.empty(len(at), dtype=np.int64)
-                    by_place = np.lexsort((at, doc))
-                    new = np.ones(len(at), dtype=bool)
-                    new[1:] = (np.diff(doc[by_place]) != 0) | (np.diff(at[by_place]) != 0)
-                    order[by_place] = np.cumsum(new)
-                    copy = later_copies(data, starts, order, min_length)
+                    copy = later_copies(data, starts, _ranks(doc, at), min_length)
                     yield _spans(doc[copy], at[copy], min_length)
                     waiting, held = [], 0
 
@@ -186,14 +196,20 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
             for k in range(0, len(b), GROUP):
                 p = b.iloc[k : k + GROUP]
                 data, starts, doc, at = _windows(*(p[c].to_numpy() for c in ("key", "doc_id", "low")), p["bytes"].tolist(), min_length)
-                yield pd.DataFrame({"string": slice_hashes(data, starts, starts + min_length).view(np.int64), "doc_id": doc, "at": at})
+                # Copies of what stands earlier in this part are settled; the first of each string is compared with other parts.
+                copy = later_copies(data, starts, _ranks(doc, at), min_length)
+                string, first = np.unique(slice_hashes(data, starts[~copy], starts[~copy] + min_length), return_index=True)
+                yield _spans(doc[copy], at[copy], min_length).assign(string=None)
+                yield pd.DataFrame({"doc_id": doc[~copy][first], "from": at[~copy][first], "to": at[~copy][first] + min_length, "string": string.view(np.int64)})
 
     found_span = "doc_id bigint, from bigint, to bigint"
     small = (contexts.join(sizes, "key", "left_anti").groupBy("key").agg(F.collect_list(F.struct("key", "doc_id", "low", "bytes")).alias("rows"))
              .where(F.size("rows") > 1).select("rows").mapInPandas(compare, found_span))
-    strings = contexts.join(sizes, "key", "left_semi").mapInPandas(deal, "string bigint, doc_id bigint, at bigint")
-    firsts = strings.groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    large = strings.join(firsts, "string").where(place > F.col("first")).select("doc_id", F.col("at").alias("from"), (F.col("at") + min_length).alias("to"))
+    dealt = store(contexts.join(sizes, "key", "left_semi").mapInPandas(deal, f"{found_span}, string bigint"), "strings")
+    strings, start = dealt.where("string IS NOT NULL"), F.struct("doc_id", "from")
+    firsts = strings.groupBy("string").agg(F.min(start).alias("first"), F.max(start).alias("last")).where("first != last")
+    large = dealt.where("string IS NULL").drop("string").union(
+        strings.join(firsts, "string").where(start > F.col("first")).select("doc_id", "from", "to"))
     more = small.union(large).groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("more"))
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -73,7 +73,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 4
     """Weights and intercept of a ridge logistic regression, by accelerated gradient steps."""
     x1 = np.column_stack([x, np.ones(len(x))])
     ridge = np.append(np.full(x.shape[1], penalty), 1e-3) / len(x)
-    rate = 1 / (0.25 * np.linalg.norm(x1, 2) ** 2 / len(x) + ridge.max())
+    rate = 1 / (0.25 * np.linalg.eigvalsh(x1.T @ x1)[-1] / len(x) + ridge.max())
     w = ahead = np.zeros(x1.shape[1])
     for k in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x1 @ ahead, -30, 30)))

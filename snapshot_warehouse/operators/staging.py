@@ -6,10 +6,11 @@ a month, the month equals the one the file name claims, and no value is
 longer than its column allows.  Accepted files' non-totals lines are staged
 with their feed and report month.
 
-Plan shape: the landed lines are de-duplicated once on (file_id, line_no)
-with a map-side partial aggregate; one aggregate per file (partial, so a
+Plan shape: each landed line is reduced to a few narrow columns, and exact copies
+are merged with a map-side partial aggregate; one aggregate per file (partial, so a
 huge file never gathers in one task) yields every check; the per-file
-verdicts are semi-joined back to the lines.  Header checks are array
+verdicts are semi-joined to the lines before exact copies are merged, so lines
+of rejected files are never shuffled whole.  Header checks are array
 expressions on the delivery log and need no shuffle.
 """
 
@@ -49,7 +50,7 @@ def drop_total_rows(lines: DataFrame) -> DataFrame:
 def csv_lines(feed_files: DataFrame, return_rows: DataFrame) -> DataFrame:
     """Lines of CSV files, exact copies once."""
     ids = csv_files(feed_files).select("file_id")
-    return distinct_lines(return_rows).join(ids, "file_id", "left_semi")
+    return distinct_lines(return_rows.join(ids, "file_id", "left_semi"))
 
 
 def _unknown_header_cells(header: F.Column) -> F.Column:
@@ -156,7 +157,8 @@ def rejected_files(checks: DataFrame) -> DataFrame:
 def stage_lines(checks: DataFrame, return_rows: DataFrame) -> DataFrame:
     """Non-totals lines of accepted files, raw text, with feed and report month."""
     accepted = checks.filter("accepted").select("file_id", "feed", "report_month")
-    lines = drop_total_rows(distinct_lines(return_rows.select("file_id", "line_no", *spec.COLUMNS)))
+    wanted = return_rows.select("file_id", "line_no", *spec.COLUMNS).join(accepted.select("file_id"), "file_id", "left_semi")
+    lines = distinct_lines(drop_total_rows(wanted))
     return lines.join(accepted, "file_id", "inner").select(*spec.STAGED_COLUMNS)
 
 

@@ -9,12 +9,13 @@ Warehouse layout under ``warehouse_dir``::
 
     staging/v=N/{staged, quarantine, file_counts}
     dims/v=N/{provider_dim, month_dim, load_counts, quarantine}
-    fact_monthly/month_start=YYYY-MM-DD/...
+    fact_monthly/v=N/{facts/month_start=YYYY-MM-DD, months}
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from ..functions.months import month_attributes, month_start
 from ..operators import audit, scd2, staging
 from ..operators.facts import fact_rows
 from ..session import materialise
-from ..sinks import read_current, write_tables
+from ..sinks import published_versions, read_current, write_tables
 from ..sources.files import csv_files
 
 
@@ -34,6 +35,7 @@ DIM_SCHEMA = ("provider_key bigint, org_code string, parent_org string, org_name
 MONTH_DIM_SCHEMA = "month_start date, month_sequence int, calendar_year int, month_number int, month_name string"
 STAGED_SCHEMA = ", ".join(["file_id bigint", "line_no int", "feed string"] + [f"{c} string" for c in spec.COLUMNS]
                           + ["report_month string"])
+FACT_SCHEMA = ", ".join(["provider_key bigint", "org_code string", "month_start date"] + [f"{m} bigint" for m in spec.MEASURES])
 
 
 class StagingRejected(ValueError):
@@ -197,21 +199,41 @@ def catch_up_loads(spark: SparkSession, staged: DataFrame, provider_dim: DataFra
     return counts
 
 
-def load_fact_monthly(spark: SparkSession, staged: DataFrame, warehouse_dir: str,
-                      months: list[str] | None = None, exact: bool = False) -> DataFrame:
-    """Write typed measures of accepted batch lines, keyed by the published
-    dimension, partitioned by month; reloading a month replaces only it."""
-    dim = read_current(spark, f"{warehouse_dir}/dims", "provider_dim")
+def load_fact_monthly(spark: SparkSession, staged: DataFrame, warehouse_dir: str, months: list[str] | None = None,
+                      exact: bool = False, dim: DataFrame | None = None) -> DataFrame:
+    """Write typed measures of accepted batch lines, keyed by the published dimension (or ``dim`` where
+    none is published), partitioned by month.
+
+    A load holds the facts of the months it covers, all staged ones by default,
+    and replaces what earlier loads held of them, even if a month now has no
+    accepted line.  Other months' files are not touched.  Returns the fact table.
+    """
+    published = read_current(spark, f"{warehouse_dir}/dims", "provider_dim")
+    dim = dim if published is None else published
     if dim is None:
         raise ValueError("no published provider dimension")
-    s = staged if months is None else staged.filter(F.col("report_month").isin(months))
+    if months is None:
+        months = [r[0] for r in staged.select("report_month").distinct().collect()]
+    s = staged.filter(F.col("report_month").isin(months))
     rejected = scd2.batch_rejections(s, exact).select("report_month", "file_id").distinct()
     lines = (s.join(rejected, ["report_month", "file_id"], "left_anti")
              .withColumn("month_start", month_start(F.col("report_month"))))
-    facts = fact_rows(lines, dim, exact)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    facts.write.mode("overwrite").partitionBy("month_start").parquet(f"{warehouse_dir}/fact_monthly")
-    return spark.read.parquet(f"{warehouse_dir}/fact_monthly")
+    covered = spark.createDataFrame([(_dt.date(int(m[:4]), int(m[5:7]), 1),) for m in months], "month_start date")
+    write_tables(spark, f"{warehouse_dir}/fact_monthly", {"facts": fact_rows(lines, dim, exact), "months": covered.coalesce(1)},
+                 {"facts": ["month_start"]})
+    return read_facts(spark, warehouse_dir)
+
+
+def read_facts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The fact table: each month from the latest load that covers it.  Other loads' files of the month are pruned."""
+    seen: set[_dt.date] = set()
+    parts = []
+    for v in reversed(published_versions(spark, f"{warehouse_dir}/fact_monthly")):
+        new = {r[0] for r in spark.read.parquet(f"{v}/months").collect()} - seen
+        seen |= new
+        facts = spark.read.schema(FACT_SCHEMA).parquet(f"{v}/facts")
+        parts.append(facts.filter(F.col("month_start").isin(sorted(new)) if new else F.lit(False)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # -------------------------------------------------------------------- audit

@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder holding ``feed_files``,
 ``return_rows``, ``provider_dim`` and ``month_dim`` as Parquet, and returns a
-DataFrame.  Nothing here writes; the pipelines in ``plans.pipelines`` do.
+DataFrame.  Jobs that load or publish run their pipeline (``plans.pipelines``)
+into a new warehouse folder and return the table it published.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import spec
-from ..functions.months import month_start
 from ..operators import audit, graph, metrics, scd2, staging
-from ..operators.facts import fact_rows
 from ..sources import files
 from ..session import materialise, scratch_path
+from ..sinks import read_current
 from ..sources.tables import Warehouse
+from . import pipelines
 
 DEFAULT_MONTH = "2023-01"
 # One fixed load time per process keeps repeated builds identical.
@@ -85,8 +86,7 @@ def landing_duplicates(spark, tables_dir):
 
 def drop_total_rows(spark, tables_dir):
     w = _wh(spark, tables_dir)
-    lines = staging.csv_lines(w.feed_files, w.return_rows)
-    return staging.drop_total_rows(lines).select("file_id", "line_no", "period", "org_code")
+    return staging.drop_total_rows(staging.csv_lines(w.feed_files, w.return_rows.select("file_id", "line_no", "period", "org_code")))
 
 
 # ------------------------------------------------------------------ staging
@@ -122,15 +122,16 @@ def totals_mismatches(spark, tables_dir):
 
 
 def stage_feed_files(spark, tables_dir):
-    return _staged(_wh(spark, tables_dir))
+    """Validate every file, quarantine the rejected ones, publish staging and return its lines."""
+    w, target = _wh(spark, tables_dir), scratch_path(spark, "warehouse")
+    pipelines.stage_files(spark, w.feed_files, w.return_rows, target)
+    return read_current(spark, f"{target}/staging", "staged")
 
 
 def stage_one_file(spark, tables_dir, feed: str | None = None, file_name: str | None = None,
                    warehouse_dir: str | None = None):
     """Stage one file (by default the least feed's second CSV file) into
     ``warehouse_dir`` (a fresh folder under the checkpoint folder if not given)."""
-    from . import pipelines
-
     w = _wh(spark, tables_dir)
     target = warehouse_dir or scratch_path(spark, "warehouse")
     return pipelines.stage_one_file(spark, w.feed_files, w.return_rows, target, feed, file_name)
@@ -154,16 +155,23 @@ def month_rows(spark, tables_dir):
 
 
 def extend_month_dim(spark, tables_dir):
+    """Publish the month dimension with the staged months it lacks, and return it."""
     w = _wh(spark, tables_dir)
-    return staging.extend_month_dim(w.month_dim, _staged_once(w))
+    return pipelines.extend_month_dim(spark, _staged_once(w), w.month_dim, scratch_path(spark, "months"))
 
 
 # ---------------------------------------------------------------- one month
 
+def _staged_month(w: Warehouse, month: str) -> DataFrame:
+    """Staged lines of one month: an accepted file is named after its month, so no other file is read into the checks."""
+    files_of_month = w.feed_files.filter(F.col("file_name") == month + spec.CSV_SUFFIX)
+    rows = w.return_rows.join(files_of_month.select("file_id"), "file_id", "left_semi")
+    return materialise(staging.stage_feed_files(files_of_month, rows))
+
+
 def month_load(w: Warehouse, month: str = DEFAULT_MONTH, exact: bool = False) -> scd2.MonthLoad:
     """The labelled join of month ``month`` ('YYYY-MM') against the stored dimension."""
-    staged = _staged_once(w).filter(F.col("report_month") == month)
-    batch = scd2.batch_lines(staged, exact)
+    batch = scd2.batch_lines(_staged_month(w, month), exact)
     m = _dt.date(int(month[:4]), int(month[5:7]), 1)
     return scd2.label_month(w.provider_dim, batch, m, exact)
 
@@ -201,13 +209,13 @@ def assign_surrogate_keys(spark, tables_dir, month: str = DEFAULT_MONTH):
 
 
 def transform_month(spark, tables_dir, month: str = DEFAULT_MONTH):
-    """The provider dimension after applying ``month``; unchanged when the month is refused."""
-    w = _wh(spark, tables_dir)
-    latest = w.month_dim.agg(F.max("month_start")).first()[0]
-    m = _dt.date(int(month[:4]), int(month[5:7]), 1)
-    if latest is not None and m < latest:
+    """Apply ``month``, publish both dimensions and return the provider dimension; unchanged when the month is refused."""
+    w, target = _wh(spark, tables_dir), scratch_path(spark, "warehouse")
+    try:
+        pipelines.transform_month(spark, _staged_month(w, month), w.provider_dim, w.month_dim, target, month)
+    except pipelines.MonthRefused:
         return w.provider_dim.select(*spec.DIM_COLUMNS)
-    return month_load(w, month).new_dimension(w.provider_dim, LOAD_TIME)
+    return read_current(spark, f"{target}/dims", "provider_dim")
 
 
 # ------------------------------------------------------------ many months
@@ -226,7 +234,11 @@ def _catch_up(w: Warehouse, staged: DataFrame | None = None):
 
 
 def catch_up_loads(spark, tables_dir):
-    return _catch_up(_wh(spark, tables_dir))[0]
+    """Load every pending month, publish the dimensions and return the provider dimension."""
+    w, target = _wh(spark, tables_dir), scratch_path(spark, "warehouse")
+    pipelines.catch_up_loads(spark, _staged_once(w), w.provider_dim, w.month_dim, target)
+    published = read_current(spark, f"{target}/dims", "provider_dim")
+    return w.provider_dim.select(*spec.DIM_COLUMNS) if published is None else published
 
 
 def load_counts(spark, tables_dir):
@@ -239,26 +251,20 @@ def load_counts(spark, tables_dir):
 
 
 def last_seen_counts(spark, tables_dir):
-    return metrics.last_seen_counts(catch_up_loads(spark, tables_dir))
+    return metrics.last_seen_counts(_catch_up(_wh(spark, tables_dir))[0])
 
 
 def version_reason_counts(spark, tables_dir):
-    return metrics.version_reason_counts(catch_up_loads(spark, tables_dir))
+    return metrics.version_reason_counts(_catch_up(_wh(spark, tables_dir))[0])
 
 
 def load_fact_monthly(spark, tables_dir):
-    w = _wh(spark, tables_dir)
+    """Load every pending month, then its facts, and return the fact table."""
+    w, target = _wh(spark, tables_dir), scratch_path(spark, "warehouse")
     staged = _staged_once(w)
-    dim, months, batch, fold = _catch_up(w, staged)
-    if not months:
-        return spark.createDataFrame([], ", ".join(
-            ["provider_key bigint", "org_code string", "month_start date"] + [f"{m} bigint" for m in spec.MEASURES]))
-    latest = w.month_dim.agg(F.max("month_start")).first()[0]
-    pending = staged.filter(month_start(F.col("report_month")) > F.lit(latest)) if latest else staged
-    rejected = scd2.batch_rejections(pending).select("report_month", "file_id").distinct()
-    lines = (pending.join(rejected, ["report_month", "file_id"], "left_anti")
-             .withColumn("month_start", month_start(F.col("report_month"))))
-    return fact_rows(lines, dim)
+    counts = pipelines.catch_up_loads(spark, staged, w.provider_dim, w.month_dim, target)
+    months = [f"{r['month_start']:%Y-%m}" for r in counts.select("month_start").collect()]
+    return pipelines.load_fact_monthly(spark, staged, target, months, dim=w.provider_dim)
 
 
 def provider_as_of(spark, tables_dir):
@@ -323,7 +329,9 @@ def reappeared_codes(spark, tables_dir):
 
 
 def audit_keys(spark, tables_dir):
-    return audit.change_summary(spark, reports=_audit(spark, tables_dir, shared=True).reports())
+    """Write the change reports and their summary, and return the summary."""
+    w = _wh(spark, tables_dir)
+    return pipelines.audit_keys(spark, w.feed_files, w.return_rows, scratch_path(spark, "audit"))
 
 
 def recode_lineage(spark, tables_dir):

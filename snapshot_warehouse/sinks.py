@@ -22,6 +22,22 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the store that its address, or the cluster's default, names."""
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and change times of all files at or below ``path``."""
+    fs, p, _ = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return "|".join(sorted(found))
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
@@ -40,6 +56,11 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return f"{root}/v={v[-1]}" if v else None
 
 
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    """Paths of all published versions under ``root``, oldest first."""
+    return [f"{root}/v={v}" for v in _versions(spark, root)]
+
+
 def new_version(spark: SparkSession, root: str) -> str:
     """A fresh, unpublished version folder under ``root``."""
     last = max(_versions(spark, root) + [0])

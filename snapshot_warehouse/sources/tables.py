@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..sinks import exists, fingerprint
+
 TABLES = ("feed_files", "return_rows", "provider_dim", "month_dim")
 
 
@@ -23,19 +25,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _fingerprint(tables_dir: str) -> str | None:
-    """Folder plus the size and change time of its line and file tables, so a
-    changed input is never mistaken for the one seen before."""
-    parts = [tables_dir]
-    for name in ("feed_files", "return_rows"):
-        p = table_path(tables_dir, name)
-        if not os.path.exists(p):
-            return None
-        st = os.stat(p)
-        parts.append(f"{st.st_size}:{st.st_mtime_ns}")
-    return "|".join(parts)
-
-
 @dataclass
 class Warehouse:
     """The four input tables of a feed: delivery log, landed lines and the two dimensions."""
@@ -44,18 +33,19 @@ class Warehouse:
     return_rows: DataFrame
     provider_dim: DataFrame | None = None
     month_dim: DataFrame | None = None
+    #: Tells these lines and files from any other state of the same folder.
     source: str | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "Warehouse":
         def opt(name: str) -> DataFrame | None:
             path = table_path(tables_dir, name)
-            return spark.read.parquet(path) if os.path.exists(path) or "://" in path else None
+            return spark.read.parquet(path) if exists(spark, path) else None
 
         return cls(
             feed_files=read_table(spark, tables_dir, "feed_files"),
             return_rows=read_table(spark, tables_dir, "return_rows"),
             provider_dim=opt("provider_dim"),
             month_dim=opt("month_dim"),
-            source=_fingerprint(tables_dir),
+            source="|".join(fingerprint(spark, table_path(tables_dir, t)) for t in ("feed_files", "return_rows")),
         )

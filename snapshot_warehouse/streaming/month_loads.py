@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..operators import staging
 from ..plans import pipelines
 from ..session import materialise, scratch_path
-from ..sinks import read_current
+from ..sinks import exists, read_current
 
 
 class MonthLoadStream:
@@ -40,10 +40,9 @@ class MonthLoadStream:
         return f"{self.wh}/stream/{name}"
 
     def _read_log(self, name: str, before: int | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self._log(name))
-        except Exception:
+        if not exists(self.spark, self._log(name)):
             return None
+        df = self.spark.read.parquet(self._log(name))
         return df if before is None else df.filter(F.col("batch_id") < before)
 
     # ----------------------------------------------------------- per batch
@@ -54,12 +53,13 @@ class MonthLoadStream:
                     .join(files.select("file_id", "delivered_at"), "file_id"))
         earlier = self._read_log("accepted", before=batch_id)
         prev_max = earlier.agg(F.max("report_month")).first()[0] if earlier is not None else None
-        # A micro-batch's accepted files are bounded by the trigger size.
-        w = (Window.orderBy(F.unix_micros(F.col("delivered_at").cast("timestamp")))
-             .rangeBetween(Window.unboundedPreceding, -1))
-        seen_max = F.greatest(F.max("report_month").over(w), F.lit(prev_max))
-        flagged = accepted.withColumn("late", F.coalesce(seen_max > F.col("report_month"), F.lit(False)))
-        flagged = materialise(flagged)
+        # When a file of a later month first arrived: one row per report month, however many files a batch has.
+        later = Window.orderBy(F.desc("report_month")).rowsBetween(Window.unboundedPreceding, -1)
+        overtaken = (accepted.groupBy("report_month").agg(F.min("delivered_at").alias("first"))
+                     .select("report_month", F.min("first").over(later).alias("overtaken_at")))
+        late = (F.col("delivered_at") > F.col("overtaken_at")) | (F.lit(prev_max) > F.col("report_month"))
+        flagged = materialise(accepted.join(overtaken, "report_month").select(
+            *accepted.columns, F.coalesce(late, F.col("delivered_at") > F.col("overtaken_at"), F.lit(False)).alias("late")))
         flagged.write.mode("overwrite").parquet(f"{self._log('accepted')}/batch_id={batch_id}")
         staging.rejected_files(checks).write.mode("overwrite").parquet(
             f"{self._log('quarantine')}/batch_id={batch_id}")

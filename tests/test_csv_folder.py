@@ -39,3 +39,12 @@ def test_columns_bind_by_each_files_header(spark, tmp_path):
     b = got[("f2", "2025-05.csv", 1)]
     assert (b["org_code"], b["org_name"], b["parent_org"], b["period"]) == ("b2", 'Beta "B"', " ", "P-MAY-2025")
     assert b["other_emerg_adm"] == "0" and b["att_type1"] == "17"
+
+
+def test_wide_files_and_quoted_line_breaks_are_read_whole(spark, tmp_path):
+    """An invented file of 70 columns whose code column is the 67th, and a name with a line break."""
+    root = str(tmp_path / "feeds")
+    header = [f"Extra {i}" for i in range(66)] + ["Org Code", "Org name", "Period", "Parent Org"]
+    _write(f"{root}/f1/2025-05.csv", header, [["x"] * 66 + ["A1", "Two\nlines, one name", "P-MAY-2025", "North"], [""] * 66 + ["B2", "Beta", "P-MAY-2025", ""]])
+    got = [(r.line_no, r.org_code, r.org_name) for r in read_feed_folder(spark, root).orderBy("line_no").collect()]
+    assert got == [(1, "A1", "Two\nlines, one name"), (2, "B2", "Beta")]

@@ -86,11 +86,18 @@ def test_fact_load_replaces_reloaded_month(spark, tmp_path):
     dim0, md0 = _empty_dims(spark)
     pipelines.catch_up_loads(spark, staged, dim0, md0, str(tmp_path))
     facts = pipelines.load_fact_monthly(spark, staged, str(tmp_path))
-    assert facts.count() == 7
-    again = pipelines.load_fact_monthly(spark, staged, str(tmp_path), months=["2025-02"])
-    assert again.count() == 7
-    parts = sorted(p for p in os.listdir(tmp_path / "fact_monthly") if p.startswith("month_start="))
-    assert parts == ["month_start=2025-01-01", "month_start=2025-02-01", "month_start=2025-03-01"]
+    keys = {(r["org_code"], r["valid_from"].month): r["provider_key"]
+            for r in read_current(spark, f"{tmp_path}/dims", "provider_dim").collect()}
+    rows = lambda df: sorted((r["month_start"].month, r["org_code"], r["provider_key"], r["att_type1"], r["att_type2"]) for r in df.collect())
+    expect = [(1, "A1", keys["A1", 1], 10, None), (1, "B2", keys["B2", 1], 11, None), (2, "A1", keys["A1", 1], 10, None),
+              (2, "B2", keys["B2", 2], 11, None), (2, "C3", keys["C3", 2], 12, None), (3, "A1", keys["A1", 1], 10, None), (3, "C3", keys["C3", 2], 11, None)]
+    assert rows(facts) == expect
+    assert rows(pipelines.load_fact_monthly(spark, staged, str(tmp_path), months=["2025-02"])) == expect
+    # A corrected file that is now rejected takes its month's facts away, and no other's.
+    gone = staged.filter("report_month != '2025-02'")
+    assert rows(pipelines.load_fact_monthly(spark, gone, str(tmp_path), months=["2025-02"])) == [r for r in expect if r[0] != 2]
+    assert rows(pipelines.read_facts(spark, str(tmp_path))) == [r for r in expect if r[0] != 2]
+    assert rows(pipelines.load_fact_monthly(spark, staged, str(tmp_path), months=["2025-02"])) == expect
 
 
 def test_audit_job_writes_reports_or_nothing(spark, tmp_path):

@@ -233,7 +233,7 @@ def read_facts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         seen |= new
         facts = spark.read.schema(FACT_SCHEMA).parquet(f"{v}/facts")
         parts.append(facts.filter(F.col("month_start").isin(sorted(new)) if new else F.lit(False)))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).select("provider_key", "org_code", "month_start", *spec.MEASURES)
 
 
 # -------------------------------------------------------------------- audit

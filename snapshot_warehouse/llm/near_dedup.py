@@ -64,13 +64,13 @@ def bit_sketch(found: np.ndarray) -> bytes:
     return np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
 
 
-def too_different(one: list[bytes], size: np.ndarray, percent: int) -> np.ndarray:
-    """[i, j]: the sketches of i and j differ in more bits than a link between sets of their sizes allows."""
+def differing_bits(one: list[bytes]) -> np.ndarray:
+    """[i, j]: in how many bits the sketches of i and j differ; their sets differ in as many shingles at least."""
     width = min(map(len, one))
     folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, dtype=np.uint64).reshape(-1, width // 8)) for x in one])
-    out = np.empty((len(one), len(one)), dtype=bool)
+    out = np.empty((len(one), len(one)), dtype=np.int64)
     for i, row in enumerate(folded):  # a wide sketch folds into a narrow one: bits that meet are XORed
-        out[i] = np.bitwise_count(folded ^ row).sum(axis=1) * (100 + percent) > (100 - percent) * (size + size[i])
+        out[i] = np.bitwise_count(folded ^ row).sum(axis=1)
     return out
 
 
@@ -92,17 +92,26 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
                  .mapInPandas(verify, "a bigint, b bigint"), "links")
 
 
-def _still_apart(groups: DataFrame, percent: int) -> DataFrame:
+def _still_apart(groups: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs (a, b) of different components c within a group of rows (key, a, c, size, bits) that may be linked.
 
-    Groups are cut in blocks, and each pair of blocks is compared by itself, so a task holds two blocks at most.
+    With closest, only the pair that differs least is given for any two
+    components of a group.  Groups are cut in blocks, and each pair of blocks is compared by itself, so a task holds two blocks at most.
     """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             pairs = [np.empty((0, 2), dtype=np.int64)]
             for rows in b["rows"]:
                 a, c, size = (np.array([r[k] for r in rows], dtype=np.int64) for k in ("a", "c", "size"))
-                i, j = np.nonzero(~too_different([r["bits"] for r in rows], size, percent) & (c[:, None] != c) & (a[:, None] > a))
+                bits = differing_bits([r["bits"] for r in rows])
+                maybe = bits * (100 + percent) <= (100 - percent) * (size[:, None] + size)
+                i, j = np.nonzero(maybe & (c[:, None] != c) & (a[:, None] > a))
+                if closest:
+                    one, other = np.minimum(c[i], c[j]), np.maximum(c[i], c[j])
+                    order = np.lexsort((bits[i, j], other, one))
+                    new = np.ones(len(order), dtype=bool)
+                    new[1:] = (np.diff(one[order]) != 0) | (np.diff(other[order]) != 0)
+                    i, j = i[order[new]], j[order[new]]
                 pairs.append(np.column_stack([a[i], a[j]]))
             yield pd.DataFrame(np.unique(np.concatenate(pairs), axis=0), columns=["a", "b"])
 
@@ -154,13 +163,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     leads = member.join(member.groupBy("key").agg(F.min("a").alias("b")), "key").where("a != b")
     first = leads.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
     links = _verified(known, store(first, "pairs"), words, percent)
-    # Then only documents that share a word and are still apart.
-    found = connected_components(links)
-    apart = member.join(found.withColumnRenamed("node", "a"), "a", "left").select("key", "a", F.coalesce("component", "a").alias("c"))
-    mixed = apart.groupBy("key").agg(F.min("c").alias("x"), F.max("c").alias("y")).where("x != y").select("key")
+    # Then only documents that share a word and are still apart: first the closest of any two components, which
+    # joins those that belong together, then every pair that is left.
     bits = met.where("bits IS NOT NULL").groupBy(F.col("least").alias("a")).agg(F.first("size").alias("size"), F.first("bits").alias("bits"))
-    rest = store(_still_apart(store(apart.join(mixed, "key").join(bits, "a"), "apart"), percent), "pairs")
-    links = links.union(_verified(known, rest, words, percent))
+    for closest in (True, False):
+        found = connected_components(links).withColumnRenamed("node", "a")
+        apart = member.join(found, "a", "left").select("key", "a", F.coalesce("component", "a").alias("c"))
+        mixed = apart.groupBy("key").agg(F.min("c").alias("x"), F.max("c").alias("y")).where("x != y").select("key")
+        apart = store(apart.join(mixed, "key").join(bits, "a"), "apart")
+        links = links.union(_verified(known, store(_still_apart(apart, percent, closest), "pairs"), words, percent))
     component = connected_components(links).withColumnRenamed("node", "same")
     return (docs.where("doc_id IS NULL").select("doc_id", F.lit(None).cast("bigint").alias("n_shingles"), F.lit(None).cast("bigint").alias("component_id"))
             .union(sets.join(component, "same", "left").select("doc_id", "n_shingles", F.coalesce("component", "same"))))

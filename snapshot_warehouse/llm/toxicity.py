@@ -84,11 +84,14 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 4
 
 def _telling(texts: Sequence[str | None], y: np.ndarray, most: int) -> np.ndarray:
     """The word beginnings whose presence raises the odds of the label most, of those in several positive texts."""
-    sets = [np.unique(beginnings(t)) for t in texts]
-    join = lambda keep: np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *(s for s, k in zip(sets, keep, strict=True) if k)]), return_counts=True)
-    (yes, n1), (no, n0) = join(y == 1), join(y != 1)
-    at = np.minimum(np.searchsorted(no, yes), max(len(no) - 1, 0))
-    other = np.where(no[at] == yes, n0[at], 0) if len(no) else np.zeros(len(yes))
+    found = [np.unique(beginnings(t)) for t, label in zip(texts, y, strict=True) if label == 1]
+    yes, n1 = np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *found]), return_counts=True)
+    other = np.zeros(len(yes))
+    for text, label in zip(texts, y, strict=True):  # one text at a time, which keeps the driver's memory small
+        if label != 1 and len(yes):
+            seen = np.unique(beginnings(text))
+            at = np.minimum(np.searchsorted(yes, seen), len(yes) - 1)
+            other[at[yes[at] == seen]] += 1
     odds = np.log((n1 + 0.5) / (y.sum() - n1 + 0.5)) - np.log((other + 0.5) / (len(y) - y.sum() - other + 0.5))
     sure = odds / np.sqrt(1 / (n1 + 0.5) + 1 / (other + 0.5))
     good = (n1 >= max(3, 0.002 * y.sum())) & (odds > 2)

@@ -139,11 +139,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
                     out.append((key.view(np.int64), around.view(np.int64), np.full(len(at), doc_id), at))
             if out:
                 key, around, doc, at = map(np.concatenate, zip(*out, strict=True))
-                # Of equal contexts in this batch only the first needs company elsewhere: the others are dealt out evenly.
+                # Of equal contexts in this batch only the first needs company elsewhere: the others travel by stretches of
+                # their document, without a context, which packs well.
                 order = np.lexsort((at, doc, around, key))
                 later = np.zeros(len(at), dtype=bool)
                 later[order[1:]] = (np.diff(key[order]) == 0) & (np.diff(around[order]) == 0) & ((np.diff(doc[order]) != 0) | (np.diff(at[order]) != 0))
-                key[later] = mix(doc[later].astype(np.uint64) * np.uint64(31) + mix(at[later].astype(np.uint64))).view(np.int64)
+                key[later] = mix(doc[later].astype(np.uint64) * np.uint64(31) + mix(at[later].astype(np.uint64) >> np.uint64(16))).view(np.int64)
+                around[later] = 0
                 yield pd.DataFrame({"key": key, "around": around, "doc_id": doc, "at": at, "sure": later})
 
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")

@@ -139,23 +139,26 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
                     out.append((key.view(np.int64), around.view(np.int64), np.full(len(at), doc_id), at))
             if out:
                 key, around, doc, at = map(np.concatenate, zip(*out, strict=True))
-                # Of equal contexts in this batch only the first needs company elsewhere: the others travel by stretches of
-                # their document, without a context, which packs well.
+                # Of equal contexts in this batch only the first needs company elsewhere: the others are settled, and
+                # neighbours among them travel as one stretch, longer by ``more`` bytes; -1 marks what is still open.
                 order = np.lexsort((at, doc, around, key))
                 later = np.zeros(len(at), dtype=bool)
                 later[order[1:]] = (np.diff(key[order]) == 0) & (np.diff(around[order]) == 0) & ((np.diff(doc[order]) != 0) | (np.diff(at[order]) != 0))
                 key[later] = mix(doc[later].astype(np.uint64) * np.uint64(31) + mix(at[later].astype(np.uint64) >> np.uint64(16))).view(np.int64)
                 around[later] = 0
-                yield pd.DataFrame({"key": key, "around": around, "doc_id": doc, "at": at, "sure": later})
+                joined = later[1:] & later[:-1] & (np.diff(doc) == 0) & (np.diff(at) >= 0) & (np.diff(at) <= min_length)
+                first, last = np.append(True, ~joined), np.append(~joined, True)
+                yield pd.DataFrame({"key": key[first], "around": around[first], "doc_id": doc[first], "at": at[first],
+                                    "more": np.where(later[first], at[last] - at[first], -1)})
 
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     same_key, same_context = Window.partitionBy("key"), Window.partitionBy("key", "around")
     place = F.struct("doc_id", "at")
-    met = (known.mapInPandas(find, "key bigint, around bigint, doc_id bigint, at int, sure boolean")
+    met = (known.mapInPandas(find, "key bigint, around bigint, doc_id bigint, at int, more int")
            .withColumn("mixed", F.min("around").over(same_key) != F.max("around").over(same_key))
-           .withColumn("later", F.col("sure") | (place > F.min(place).over(same_context)))
+           .withColumn("later", (F.col("more") >= 0) | (place > F.min(place).over(same_context)))
            .where("later OR mixed").groupBy("doc_id")
-           .agg(F.collect_list(F.when(F.col("later"), F.struct((F.col("at") - reach).alias("from"), (F.col("at") + GRAM + reach).alias("to")))).alias("spans"),
+           .agg(F.collect_list(F.when(F.col("later"), F.struct((F.col("at") - reach).alias("from"), (F.col("at") + F.greatest("more", F.lit(0)) + GRAM + reach).alias("to")))).alias("spans"),
                 F.collect_list(F.when(~F.col("later"), F.struct("at", "key"))).alias("open")))
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

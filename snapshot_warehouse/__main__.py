@@ -1,9 +1,12 @@
-"""Command line: run one named query over a tables folder.
+"""Command line: run a job or a named query.
 
-    python -m snapshot_warehouse QUERY TABLES_DIR [--output PATH] [--show N] [--master URL]
+    python -m snapshot_warehouse land FOLDER TABLES_DIR      delivered CSV files into tables
+    python -m snapshot_warehouse load TABLES_DIR WAREHOUSE   stage all files, load months due and facts
+    python -m snapshot_warehouse audit TABLES_DIR REPORTS    write the audit reports
+    python -m snapshot_warehouse QUERY TABLES_DIR            [--output PATH] [--show N] [--master URL]
 
-With ``--output`` the result is written as Parquet to a path that must not
-exist yet; otherwise the first rows are printed.
+Prints the first rows of the result.  With ``--output`` it is written as Parquet
+to a path that must not exist yet.
 """
 
 from __future__ import annotations
@@ -11,8 +14,20 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import queries
+from pyspark.sql import DataFrame, SparkSession
+
+from .plans import pipelines, queries
 from .session import build_session
+from .sources.tables import Warehouse
+
+
+def _audit(spark: SparkSession, tables_dir: str, reports: str) -> DataFrame:
+    w = Warehouse.load(spark, tables_dir)
+    return pipelines.audit_keys(spark, w.feed_files, w.return_rows, reports)
+
+
+#: Jobs that take (spark, source, target).
+JOBS = {"land": pipelines.land_files, "load": pipelines.load_warehouse, "audit": _audit}
 
 
 def available() -> list[str]:
@@ -23,15 +38,18 @@ def available() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
-    p = argparse.ArgumentParser(prog="snapshot_warehouse", description=__doc__.split("\n\n")[0])
-    p.add_argument("query", choices=available())
-    p.add_argument("tables_dir")
+    p = argparse.ArgumentParser(prog="snapshot_warehouse", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+    p.add_argument("name", choices=[*JOBS, *available()], metavar="NAME")
+    p.add_argument("source")
+    p.add_argument("target", nargs="?")
     p.add_argument("--output")
     p.add_argument("--show", type=int, default=20)
     p.add_argument("--master", default="local[*]")
     args = p.parse_args(argv)
+    if (args.name in JOBS) != (args.target is not None):
+        p.error("a job takes a source and a target, a query takes the tables only")
     spark = build_session(args.master)
-    df = getattr(queries, args.query)(spark, args.tables_dir)
+    df = JOBS[args.name](spark, args.source, args.target) if args.target else getattr(queries, args.name)(spark, args.source)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
     else:

@@ -26,7 +26,9 @@ from ..operators import audit, scd2, staging
 from ..operators.facts import fact_rows
 from ..session import materialise
 from ..sinks import published_versions, read_current, write_tables
+from ..sources.csv_folder import land_feed_folder
 from ..sources.files import csv_files
+from ..sources.tables import Warehouse, read_table, table_path
 
 
 DIM_SCHEMA = ("provider_key bigint, org_code string, parent_org string, org_name string, valid_from date, "
@@ -50,6 +52,20 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+# ------------------------------------------------------------------ landing
+
+def land_files(spark: SparkSession, folder: str, tables_dir: str) -> DataFrame:
+    """Turn a folder of delivered files, ``<folder>/<feed>/<file>``, into the tables that every job reads.
+
+    Writes feed_files and return_rows under ``tables_dir``, which must not hold
+    them yet.  Returns the delivery log.
+    """
+    log, lines = land_feed_folder(spark, folder)
+    lines.write.parquet(table_path(tables_dir, "return_rows"))
+    log.write.parquet(table_path(tables_dir, "feed_files"))
+    return read_table(spark, tables_dir, "feed_files")
+
+
 # ------------------------------------------------------------------ staging
 
 def stage_files(spark: SparkSession, feed_files: DataFrame, return_rows: DataFrame, warehouse_dir: str) -> DataFrame:
@@ -236,6 +252,22 @@ def read_facts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select("provider_key", "org_code", "month_start", *spec.MEASURES)
 
 
+def load_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> DataFrame:
+    """Stage every file of ``tables_dir``, load the months that are due and the facts of all staged months.
+
+    Starts from the dimensions published in ``warehouse_dir``, else from those
+    in ``tables_dir``, else from empty ones.  Returns the counts of the loaded months.
+    """
+    w = Warehouse.load(spark, tables_dir)
+    stage_files(spark, w.feed_files, w.return_rows, warehouse_dir)
+    staged = read_current(spark, f"{warehouse_dir}/staging", "staged")
+    if w.provider_dim is None or w.month_dim is None:
+        create_tables(spark, warehouse_dir)
+    counts = catch_up_loads(spark, staged, w.provider_dim, w.month_dim, warehouse_dir)
+    load_fact_monthly(spark, staged, warehouse_dir, dim=w.provider_dim)
+    return counts
+
+
 # -------------------------------------------------------------------- audit
 
 def audit_keys(spark: SparkSession, feed_files: DataFrame, return_rows: DataFrame, out_dir: str) -> DataFrame:

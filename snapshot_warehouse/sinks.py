@@ -28,14 +28,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Names, sizes and change times of all files at or below ``path``."""
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and change time in milliseconds of all files at or below ``path``."""
     fs, p, _ = _fs(spark, path)
     found, files = [], fs.listFiles(p, True)
     while files.hasNext():
         f = files.next()
-        found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
-    return "|".join(sorted(found))
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and change times of all files at or below ``path``."""
+    return "|".join(":".join(map(str, f)) for f in list_files(spark, path))
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:

@@ -6,6 +6,8 @@ import csv
 import os
 
 from snapshot_warehouse import spec
+from snapshot_warehouse.__main__ import main
+from snapshot_warehouse.sinks import read_current
 from snapshot_warehouse.sources.csv_folder import read_feed_folder
 
 
@@ -48,3 +50,33 @@ def test_wide_files_and_quoted_line_breaks_are_read_whole(spark, tmp_path):
     _write(f"{root}/f1/2025-05.csv", header, [["x"] * 66 + ["A1", "Two\nlines, one name", "P-MAY-2025", "North"], [""] * 66 + ["B2", "Beta", "P-MAY-2025", ""]])
     got = [(r.line_no, r.org_code, r.org_name) for r in read_feed_folder(spark, root).orderBy("line_no").collect()]
     assert got == [(1, "A1", "Two\nlines, one name"), (2, "B2", "Beta")]
+
+
+def test_files_on_disk_become_a_published_warehouse(spark, tmp_path):
+    """Invented monthly files go through the command line's jobs: land, load and audit."""
+    root, tables, warehouse = (str(tmp_path / n) for n in ("feeds", "tables", "warehouse"))
+    month = lambda name, rows: [[f"MSitAE-{name}-2025", code, "North", org, str(n), *["0"] * 17] for code, org, n in rows] + [
+        ["TOTAL", "", "", "", str(sum(r[2] for r in rows)), *["0"] * 17]]
+    _write(f"{root}/feed + one/2025-01.csv", spec.SOURCE_HEADERS, month("JANUARY", [("A1", "Alpha", 5), ("B2", "Beta", 6)]))
+    _write(f"{root}/feed + one/2025-02.csv", spec.SOURCE_HEADERS, month("FEBRUARY", [("A1", "Alpha\nand Co", 7), ("C3", "Beta", 8)]))
+    _write(f"{root}/feed + one/2025-03.csv", [*spec.SOURCE_HEADERS, "", ""], [])
+    for name in ("2025-04.csv", "notes.txt"):
+        open(f"{root}/feed + one/{name}", "w").close()
+    main(["land", root, tables])
+    log = {r.file_name: r for r in spark.read.parquet(f"{tables}/feed_files.parquet").collect()}
+    assert {r.feed for r in log.values()} == {"feed + one"} and len({r.file_id for r in log.values()}) == 5
+    assert {n: (len(r.header), r.byte_size > 0) for n, r in log.items()} == {
+        "2025-01.csv": (22, True), "2025-02.csv": (22, True), "2025-03.csv": (22, True), "2025-04.csv": (0, False), "notes.txt": (0, False)}
+
+    main(["load", tables, warehouse])
+    refused = {r.file_name for r in read_current(spark, f"{warehouse}/staging", "quarantine").collect()}
+    assert refused == {"2025-03.csv", "2025-04.csv"}
+    dim = read_current(spark, f"{warehouse}/dims", "provider_dim").orderBy("org_code", "valid_from")
+    assert [(r.org_code, r.org_name, str(r.valid_from)) for r in dim.collect()] == [
+        ("A1", "Alpha", "2025-01-01"), ("A1", "Alpha\nand Co", "2025-02-01"), ("B2", "Beta", "2025-01-01"), ("C3", "Beta", "2025-02-01")]
+    facts = read_current(spark, f"{warehouse}/fact_monthly", "facts")
+    assert sorted((r.org_code, r.att_type1) for r in facts.collect()) == [("A1", 5), ("A1", 7), ("B2", 6), ("C3", 8)]
+
+    main(["audit", tables, str(tmp_path / "audit")])
+    found = read_current(spark, str(tmp_path / "audit"), "recoded").collect()
+    assert [(r.previous_org_code, r.current_org_code) for r in found] == [("B2", "C3")]

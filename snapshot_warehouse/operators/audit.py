@@ -7,11 +7,11 @@ recodes (ambiguous when several share it); the rest are removals and
 additions; removed codes that come back later are reappearances, flagged as
 possible code reuse when their identity differs.
 
-Plan shape: all pairs of all feeds are computed at once.  Each snapshot row
-contributes to the pair it ends and the pair it starts, and one aggregate on
-(feed, pair, code) aligns them, so no join between snapshots is needed.
-Only entered and left codes (a small share) are shuffled by identity for
-recode matching, and the reappearance look-ahead is a ``lead`` per code.
+Plan shape: all pairs of all feeds are computed at once.  One window per feed
+and code, in snapshot order, shows each row the code's row before and after it;
+this gives the pairs and the returns in one shuffle, without a join between
+snapshots.  Only entered and left codes (a small share) are shuffled by
+identity for recode matching.
 """
 
 from __future__ import annotations
@@ -87,24 +87,25 @@ def snapshot_pairs(presence: DataFrame) -> DataFrame:
     """Every adjacent snapshot pair and code present in either, with both sides' rows.
 
     Input is ``first_row_per_code``.  Output columns: feed, pair_idx,
-    previous_month, current_month, org_code, prev and curr (struct of
-    line_no, org_name, parent_org, name_key, parent_key; null when absent).
+    previous_month, current_month, org_code, prev and curr (struct of snap_idx,
+    file_name, line_no, org_name, parent_org, name_key, parent_key; null when
+    absent), and for a code that left, back: its row where it next returns.
     """
-    row = F.struct("line_no", "org_name", "parent_org",
+    row = F.struct("snap_idx", "file_name", "line_no", "org_name", "parent_org",
                    identity_key("org_name").alias("name_key"),
                    identity_key("parent_org").alias("parent_key"))
-    as_curr = F.struct(F.lit(False).alias("is_prev"), F.col("snap_idx").alias("pair_idx"),
-                       F.col("prev_file").alias("previous_month"), F.col("file_name").alias("current_month"))
-    as_prev = F.struct(F.lit(True).alias("is_prev"), (F.col("snap_idx") + 1).alias("pair_idx"),
-                       F.col("file_name").alias("previous_month"), F.col("next_file").alias("current_month"))
-    roles = F.filter(F.array(F.when(F.col("snap_idx") > 0, as_curr), F.when(F.col("next_file").isNotNull(), as_prev)),
-                     lambda x: x.isNotNull())
-    contrib = presence.select("feed", "org_code", row.alias("row"), F.explode(roles).alias("role"))
-    return (contrib.groupBy("feed", F.col("role.pair_idx").alias("pair_idx"),
-                            F.col("role.previous_month").alias("previous_month"),
-                            F.col("role.current_month").alias("current_month"), "org_code")
-            .agg(F.max(F.when(F.col("role.is_prev"), F.col("row"))).alias("prev"),
-                 F.max(F.when(~F.col("role.is_prev"), F.col("row"))).alias("curr")))
+    w = Window.partitionBy("feed", "org_code").orderBy("snap_idx")
+    rows = (presence.select("feed", "org_code", "snap_idx", "prev_file", "next_file", row.alias("row"))
+            .withColumns({"before": F.lag("row").over(w), "after": F.lead("row").over(w)}))
+    none = F.lit(None).cast(rows.schema["row"].dataType)
+    idx = F.col("snap_idx")
+    ends = F.struct(idx.alias("pair_idx"), F.col("prev_file").alias("previous_month"), F.col("row.file_name").alias("current_month"),
+                    F.when(F.col("before.snap_idx") == idx - 1, F.col("before")).alias("prev"), F.col("row").alias("curr"), none.alias("back"))
+    leaves = F.struct((idx + 1).alias("pair_idx"), F.col("row.file_name").alias("previous_month"), F.col("next_file").alias("current_month"),
+                      F.col("row").alias("prev"), none.alias("curr"), F.col("after").alias("back"))
+    stays = F.coalesce(F.col("after.snap_idx") == idx + 1, F.lit(False))
+    pairs = F.array_compact(F.array(F.when(idx > 0, ends), F.when(F.col("next_file").isNotNull() & ~stays, leaves)))
+    return rows.select("feed", "org_code", F.explode(pairs).alias("pair")).select("feed", "org_code", "pair.*")
 
 
 def pair_flags(pairs: DataFrame) -> DataFrame:
@@ -147,82 +148,67 @@ def renamed_or_reparented(pairs: DataFrame) -> DataFrame:
                     F.col("curr.parent_org").alias("current_parent_name")))
 
 
+#: What the codes of one identity group share.
+GROUP = ["feed", "pair_idx", "name_key", "parent_key", "alone"]
+
+
 def identity_groups(pairs: DataFrame) -> DataFrame:
     """Entered and left codes with their identity group's side counts and file-order rank.
 
     The window is per (pair, identity): only codes that changed in one pair
-    and share a name and parent meet there.
+    and share a name and parent meet there.  The all-blank identity never
+    matches and can hold every code of a file without name and parent columns,
+    so there each code is a group of its own.
     """
     left = F.col("curr").isNull()
     r = F.when(left, F.col("prev")).otherwise(F.col("curr"))
+    blank = (F.col("name_key") == "") & (F.col("parent_key") == "")
     changes = (pairs.filter(F.col("prev").isNull() | F.col("curr").isNull())
                .select("feed", "pair_idx", "previous_month", "current_month", "org_code",
                        left.alias("is_left"), r.line_no.alias("line_no"), r.org_name.alias("org_name"),
                        r.parent_org.alias("parent_org"), r.name_key.alias("name_key"),
-                       r.parent_key.alias("parent_key")))
-    g = Window.partitionBy("feed", "pair_idx", "name_key", "parent_key")
-    side = Window.partitionBy("feed", "pair_idx", "name_key", "parent_key", "is_left").orderBy("line_no")
-    blank = (F.col("name_key") == "") & (F.col("parent_key") == "")
-    # The all-blank identity never matches and can hold every code of a file
-    # without name and parent columns, so it bypasses the identity window.
-    ranked = changes.filter(~blank).select(
-        "*", F.count_if("is_left").over(g).alias("n_left"), F.count_if(~F.col("is_left")).over(g).alias("n_entered"),
-        F.row_number().over(side).alias("rn"))
-    unmatched = changes.filter(blank).select("*", F.lit(None).cast("bigint").alias("n_left"),
-                                             F.lit(None).cast("bigint").alias("n_entered"),
-                                             F.lit(None).cast("int").alias("rn"))
-    out = ranked.unionByName(unmatched)
-    return out.withColumn("matched", F.coalesce((F.col("n_left") > 0) & (F.col("n_entered") > 0), F.lit(False)))
+                       r.parent_key.alias("parent_key"), "back")
+               .withColumn("alone", F.when(blank, F.col("org_code"))))
+    g = Window.partitionBy(*GROUP)
+    side = Window.partitionBy(*GROUP, "is_left").orderBy("line_no")
+    return (changes.withColumns({"n_left": F.count_if("is_left").over(g), "n_entered": F.count_if(~F.col("is_left")).over(g),
+                                 "rn": F.row_number().over(side)})
+            .withColumn("matched", (F.col("n_left") > 0) & (F.col("n_entered") > 0)))
 
 
 def recodes(groups: DataFrame) -> DataFrame:
     """Recoded identity groups paired by file position; both plain and ambiguous rows.
 
-    Sides are joined on (pair, identity, rank), so a large group is spread
-    over the rank values rather than multiplied.
+    The codes of one rank on either side make one row, so a large group gives
+    as many rows as its larger side has codes.
     """
-    keys = ["feed", "pair_idx", "name_key", "parent_key", "rn"]
-    m = groups.filter("matched")
-    lft = m.filter("is_left").select(*keys, "previous_month", "current_month", "n_left", "n_entered",
-                                     F.col("org_code").alias("l_code"), F.col("org_name").alias("l_name"),
-                                     F.col("parent_org").alias("l_parent"))
-    ent = m.filter(~F.col("is_left")).select(*keys, F.col("previous_month").alias("e_prev"),
-                                             F.col("current_month").alias("e_curr"),
-                                             F.col("n_left").alias("e_n_left"), F.col("n_entered").alias("e_n_entered"),
-                                             F.col("org_code").alias("e_code"), F.col("org_name").alias("e_name"),
-                                             F.col("parent_org").alias("e_parent"))
-    j = lft.join(ent, keys, "full_outer")
-    n_left = F.coalesce("n_left", "e_n_left")
-    n_entered = F.coalesce("n_entered", "e_n_entered")
-    plain = (n_left == 1) & (n_entered == 1)
-    has_left = F.col("l_code").isNotNull()
+    code = F.struct("org_code", "org_name", "parent_org")
+    j = (groups.filter("matched").groupBy(*GROUP, "rn", "previous_month", "current_month", "n_left", "n_entered")
+         .agg(F.max(F.when(F.col("is_left"), code)).alias("l"), F.max(F.when(~F.col("is_left"), code)).alias("e")))
+    shown = F.coalesce("l", "e")
     return j.select(
-        F.when(plain, F.lit(spec.STATUS_RECODED)).otherwise(F.lit(spec.STATUS_AMBIGUOUS)).alias("status"),
-        "feed", F.coalesce("previous_month", "e_prev").alias("previous_month"),
-        F.coalesce("current_month", "e_curr").alias("current_month"),
-        F.when(has_left, F.col("l_name")).otherwise(F.col("e_name")).alias("org_name"),
-        F.when(has_left, F.col("l_parent")).otherwise(F.col("e_parent")).alias("parent_name"),
-        F.coalesce("l_code", F.lit("")).alias("previous_org_code"),
-        F.coalesce("e_code", F.lit("")).alias("current_org_code"),
-        "pair_idx")
+        F.when((F.col("n_left") == 1) & (F.col("n_entered") == 1), F.lit(spec.STATUS_RECODED))
+        .otherwise(F.lit(spec.STATUS_AMBIGUOUS)).alias("status"),
+        "feed", "previous_month", "current_month", shown["org_name"].alias("org_name"), shown["parent_org"].alias("parent_name"),
+        F.coalesce("l.org_code", F.lit("")).alias("previous_org_code"),
+        F.coalesce("e.org_code", F.lit("")).alias("current_org_code"))
 
 
 def recoded(all_recodes: DataFrame) -> DataFrame:
     """One-to-one recodes."""
-    return all_recodes.filter(F.col("status") == spec.STATUS_RECODED).drop("pair_idx")
+    return all_recodes.filter(F.col("status") == spec.STATUS_RECODED)
 
 
 def ambiguous_recodes(all_recodes: DataFrame) -> DataFrame:
     """Every row of an identity group where several codes left or entered together."""
-    return all_recodes.filter(F.col("status") == spec.STATUS_AMBIGUOUS).drop("pair_idx")
+    return all_recodes.filter(F.col("status") == spec.STATUS_AMBIGUOUS)
 
 
-def removed_codes(groups: DataFrame, keep_idx: bool = False) -> DataFrame:
+def removed_codes(groups: DataFrame) -> DataFrame:
     """Left codes not explained by a recode, with their earlier row's values."""
-    cols = [F.lit(spec.STATUS_REMOVED).alias("status"), "feed", "previous_month", "current_month",
-            "org_code", "org_name", F.col("parent_org").alias("parent_name")]
-    out = groups.filter(F.col("is_left") & ~F.col("matched"))
-    return out.select(*cols, "pair_idx") if keep_idx else out.select(*cols)
+    return (groups.filter(F.col("is_left") & ~F.col("matched"))
+            .select(F.lit(spec.STATUS_REMOVED).alias("status"), "feed", "previous_month", "current_month",
+                    "org_code", "org_name", F.col("parent_org").alias("parent_name")))
 
 
 def added_codes(groups: DataFrame) -> DataFrame:
@@ -232,26 +218,12 @@ def added_codes(groups: DataFrame) -> DataFrame:
                     "org_code", "org_name", F.col("parent_org").alias("parent_name")))
 
 
-def reappeared_codes(removed: DataFrame, presence: DataFrame) -> DataFrame:
-    """Where each removed code came back, and whether its identity changed.
-
-    ``lead`` over the code's presences in snapshot order gives, on the
-    snapshot just before the gap, the first snapshot holding it again.
-    """
-    w = Window.partitionBy("feed", "org_code").orderBy("snap_idx")
-    nxt = presence.select(
-        "feed", "org_code", "snap_idx",
-        F.lead(F.struct("snap_idx", "file_name", "org_name", "parent_org")).over(w).alias("back"))
-    r = removed.select("feed", "org_code", "previous_month", "current_month", "pair_idx",
-                       F.col("org_name").alias("removed_org_name"),
-                       F.col("parent_name").alias("removed_parent_name"))
-    j = r.join(nxt, (r.feed == nxt.feed) & (r.org_code == nxt.org_code) & (nxt.snap_idx == r.pair_idx - 1),
-               "inner").filter(F.col("back").isNotNull())
-    same = ((identity_key("removed_org_name") == identity_key(F.col("back.org_name")))
-            & (identity_key("removed_parent_name") == identity_key(F.col("back.parent_org"))))
-    return j.select(
+def reappeared_codes(groups: DataFrame) -> DataFrame:
+    """Where each removed code came back, and whether its identity changed."""
+    same = (F.col("name_key") == F.col("back.name_key")) & (F.col("parent_key") == F.col("back.parent_key"))
+    return groups.filter(F.col("is_left") & ~F.col("matched") & F.col("back").isNotNull()).select(
         F.when(same, F.lit(spec.STATUS_RETURNED)).otherwise(F.lit(spec.STATUS_REUSED)).alias("status"),
-        r.feed, r.org_code, "removed_org_name", "removed_parent_name",
+        "feed", "org_code", F.col("org_name").alias("removed_org_name"), F.col("parent_org").alias("removed_parent_name"),
         F.col("back.org_name").alias("reappeared_org_name"),
         F.col("back.parent_org").alias("reappeared_parent_name"),
         F.col("previous_month").alias("last_seen_month"),
@@ -294,25 +266,23 @@ class AuditReports:
         self._return_rows = return_rows
 
     def materialise(self) -> "AuditReports":
-        """Compute the presence, pair and identity-group tables once each and
-        keep them as checkpoints; every report reads them instead of
-        recomputing its own, differently pruned copy."""
+        """Compute the pair and identity-group tables once each and keep them as
+        checkpoints; every report reads them instead of recomputing its own,
+        differently pruned copy."""
         from ..session import materialise
 
-        self.presence = materialise(self.presence)
-        self.pairs = materialise(snapshot_pairs(self.presence))
+        self.pairs = materialise(self.pairs)
         self.groups = materialise(identity_groups(self.pairs))
         self.all_recodes = recodes(self.groups)
         return self
 
     def reports(self) -> dict[str, DataFrame]:
-        removed = removed_codes(self.groups, keep_idx=True)
         return {
-            "recoded": self.all_recodes.drop("pair_idx"),
+            "recoded": self.all_recodes,
             "renamed_or_reparented": renamed_or_reparented(self.pairs),
             "added_codes": added_codes(self.groups),
-            "removed_codes": removed.drop("pair_idx"),
-            "reappeared_codes": reappeared_codes(removed, self.presence),
+            "removed_codes": removed_codes(self.groups),
+            "reappeared_codes": reappeared_codes(self.groups),
         }
 
     def null_code_lines(self) -> DataFrame:

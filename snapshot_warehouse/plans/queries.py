@@ -282,12 +282,9 @@ def dimension_violations(spark, tables_dir):
 
 # -------------------------------------------------------------------- audit
 
-def _audit(spark, tables_dir, shared: bool = False) -> audit.AuditReports:
-    """The audit of a tables folder; ``shared`` keeps its intermediate tables for
-    queries that read several reports."""
+def _audit(spark, tables_dir) -> audit.AuditReports:
     w = _wh(spark, tables_dir)
-    a = audit.AuditReports(w.feed_files, w.return_rows)
-    return a.materialise() if shared else a
+    return audit.AuditReports(w.feed_files, w.return_rows)
 
 
 def first_row_per_code(spark, tables_dir):
@@ -324,8 +321,7 @@ def added_codes(spark, tables_dir):
 
 
 def reappeared_codes(spark, tables_dir):
-    a = _audit(spark, tables_dir, shared=True)
-    return audit.reappeared_codes(audit.removed_codes(a.groups, keep_idx=True), a.presence)
+    return audit.reappeared_codes(_audit(spark, tables_dir).groups)
 
 
 def audit_keys(spark, tables_dir):

@@ -32,7 +32,8 @@ class AuditStream:
         touched = files.select("feed").distinct()
         seen = (self.spark.read.parquet(f"{self.out}/seen").filter(F.col("batch_id") <= batch_id)
                 .drop("batch_id").join(touched, "feed", "left_semi"))
-        a = audit.AuditReports(seen, self.return_rows).materialise()
+        lines = self.return_rows.join(seen.select("file_id"), "file_id", "left_semi")  # before any aggregate of lines
+        a = audit.AuditReports(seen, lines).materialise()
         reports = a.reports()
         counted = None
         for name, df in reports.items():
@@ -51,11 +52,19 @@ class AuditStream:
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
+    def _latest(self, table: str) -> DataFrame:
+        """The rows that each feed's latest audit wrote to a table; an audit counts once its counts are written."""
+        latest = self.spark.read.parquet(f"{self.out}/counts").groupBy("feed").agg(F.max("batch_id").alias("batch_id"))
+        rows = self.spark.read.parquet(f"{self.out}/{table}")
+        return rows.join(latest, ["feed", "batch_id"]).select([c for c in rows.columns if c != "batch_id"])
+
     def current_counts(self) -> DataFrame:
         """Per feed and category, the counts of the feed's latest audit."""
-        c = self.spark.read.parquet(f"{self.out}/counts")
-        latest = c.groupBy("feed").agg(F.max("batch_id").alias("batch_id"))
-        return c.join(latest, ["feed", "batch_id"], "inner").drop("batch_id")
+        return self._latest("counts")
+
+    def current_report(self, name: str) -> DataFrame:
+        """One of the five reports as it stands now, such as ``removed_codes``."""
+        return self._latest(f"reports/{name}")
 
     def summary(self) -> DataFrame:
         """The five audit categories with their current totals over all feeds."""

@@ -31,6 +31,13 @@ def test_plan_has_no_slow_operators(spark, name):
     assert not bad, bad
 
 
+@pytest.mark.parametrize("name", ["recoded", "removed_codes", "added_codes", "reappeared_codes"])
+def test_audit_reports_read_the_lines_once(spark, name):
+    df = getattr(q, name)(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("line_no#") > 0 and sum("Relation" in row and "line_no#" in row for row in plan.splitlines()) == 1
+
+
 def test_command_line_runs_a_query(spark, capsys, tmp_path):
     from snapshot_warehouse.__main__ import available, main
 

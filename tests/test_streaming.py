@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import DIM_SCHEMA, MONTH_DIM_SCHEMA, Feed, month_file
+from conftest import DIM_SCHEMA, MONTH_DIM_SCHEMA, Feed, collect_sorted, month_file
 
 from snapshot_warehouse.operators import audit, scd2, staging
 from snapshot_warehouse.sources import files
@@ -89,3 +89,5 @@ def test_audit_stream_equals_batch(spark, tmp_path):
               audit.change_summary(spark, reports=audit.AuditReports(ff, rr).reports()).collect()}
     assert got == expect
     assert got["Renamed or reparented"] == 1
+    for name, report in audit.AuditReports(ff, rr).reports().items():
+        assert collect_sorted(job.current_report(name), report.columns) == collect_sorted(report, report.columns)

@@ -14,16 +14,19 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-BLOCKS = frozenset("""html head body address article aside blockquote button canvas center dd details dialog dir div dl dt embed fieldset
-figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr iframe label legend li main map menu nav noscript object ol option p pre
-search section select summary svg table tbody td textarea tfoot th thead title tr ul video audio template""".split())
+BLOCKS = frozenset("""html head body address article aside blockquote button center dd details dialog dir div dl dt embed fieldset
+figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr iframe label legend li main map menu nav ol option p pre
+search section summary table tbody td textarea tfoot th thead title tr ul xmp""".split())
 VOID = frozenset("hr embed area base col img input link meta source track wbr br param".split())
-#: Their content is never text of the page.
-RAW = re.compile(r"(script|style|template|textarea|title|noscript|svg|iframe|select|noframes|xmp|math|canvas|object|audio|video)$")
+#: Elements of their own that stand within a line and don't end it.
+WITHIN = frozenset("annotation annotation-xml audio canvas noscript object select svg template video".split())
+#: Their content has no elements and is never text of the page.
+RAW = frozenset("script style textarea title iframe noframes".split())
 #: An opening tag of the key ends an open element of the value.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<cdata>.*?)\]\]>|<[!?][^>]*(?:>|\Z)
@@ -31,6 +34,7 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<cdata>.*?)\]\]>|<[!?][^>
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
 KEEP = re.compile(r"\bdata-content\b")
+OTHER = re.compile(r"\bdata-other\b")
 SPLIT = re.compile(r"[^a-zA-Z]+|(?<=[a-z])(?=[A-Z])")
 LANDMARKS = frozenset("article main body header footer nav aside form section".split())
 
@@ -44,6 +48,8 @@ class Node:
     label: bool = False
     linked: int = 0  # characters in links, of ``size`` in all
     size: int = 0
+    line: int = 0  # texts with the same one stand on one line
+    closed: bool = False
 
 
 def _element(tag: str, attrs: str, landmark: str) -> tuple[str, ...]:
@@ -54,22 +60,44 @@ def _element(tag: str, attrs: str, landmark: str) -> tuple[str, ...]:
 def parse(page: str | None) -> list[Node]:
     """Nodes in page order, parents first: block elements, and as leaves the texts between their tags.
 
-    Inline tags only add to a text's share of links.  Tags that don't match are
-    closed as browsers do it, roughly; an unclosed comment or tag runs to the end.
+    Inline tags only add to a text's share of links.  Texts around an element
+    that stands within a line have the same line.  Tags that don't match are
+    closed as browsers do it, roughly; an unclosed comment or tag runs to the
+    end.  An unclosed video or the like holds nothing: what follows it belongs to its parent.
     """
     page = page or ""
     nodes = [Node(-1, "root", ("root",))]
     stack, marks, links = [0], ["body"], 0
-    text, linked, at = [], 0, 0
+    text, linked, at, line, lines = [], 0, 0, 0, count(1)
+
+    def flush(ends_line: bool = True) -> None:
+        nonlocal linked, line
+        raw = "".join(text)
+        if words := " ".join(raw.split()):
+            spaced = " " * raw[0].isspace() + words + " " * raw[-1].isspace()
+            nodes.append(Node(stack[-1], "text", (), spaced, nodes[stack[-1]].label, linked, len(words), line))
+        if words or ends_line:
+            text.clear()
+            linked = 0
+        if ends_line:
+            line = next(lines)
+
+    def leave(tag: str) -> Node | None:
+        """End the innermost open element of this tag, and all that are open in it."""
+        for keep in range(len(stack) - 1, 0, -1):
+            if nodes[stack[keep]].tag == tag:
+                found = nodes[stack[keep]]
+                found.closed = True
+                del stack[keep:], marks[keep:]
+                return found
+        return None
 
-    def flush() -> None:
-        nonlocal linked
-        words = " ".join("".join(text).split())
-        if words:
-            top = nodes[stack[-1]]
-            nodes.append(Node(stack[-1], "text", (f"size {min(5, len(words) // 40)}", f"within {top.tag}"), words, top.label, linked, len(words)))
-        text.clear()
-        linked = 0
+    def enter(tag: str, attrs: str) -> None:
+        label = (nodes[stack[-1]].label or bool(KEEP.search(attrs))) and not OTHER.search(attrs)
+        nodes.append(Node(stack[-1], tag, _element(tag, attrs, marks[-1]), label=label, line=line))
+        if tag not in VOID:
+            stack.append(len(nodes) - 1)
+            marks.append(tag if tag in LANDMARKS else marks[-1])
 
     def add(raw: str) -> None:
         nonlocal linked
@@ -84,37 +112,57 @@ def parse(page: str | None) -> list[Node]:
         if not m["tag"]:
             continue
         tag = m["tag"].lower()
-        if not m["end"] and RAW.match(tag):
-            close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-            at = close.end() if close else at if m["attrs"].endswith("/") else len(page)
+        empty = m["attrs"].endswith("/")
+        if not m["end"] and tag in RAW:
+            if not (empty and any(nodes[i].tag == "svg" for i in stack)):
+                close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+                at = close.end() if close else at if empty else len(page)
+            continue
+        if tag in WITHIN:
+            if m["end"] and any(nodes[i].tag == tag for i in stack):
+                flush(ends_line=False)
+                line = leave(tag).line
+            elif not m["end"] and not (empty and tag == "svg"):
+                flush(ends_line=False)
+                enter(tag, m["attrs"])
             continue
         if tag == "a":
             links = 0 if m["end"] else 1
-        if tag == "br":
+        if tag in ("br", "text"):  # the latter is a label in a drawing
             text.append(" ")
         if tag not in BLOCKS:
             continue
         flush()
         if m["end"]:
-            if tag in (open_ := [nodes[i].tag for i in stack]):
-                keep = len(open_) - 1 - open_[::-1].index(tag)
-                del stack[keep:], marks[keep:]
+            leave(tag)
             links = 0
             continue
+        if tag == "xmp" and (close := re.compile(r"</xmp\s*>", re.I).search(page, at)):  # shows its markup as it stands
+            text.append(page[at : close.start()])
+            flush()
+            at = close.end()
+            continue
         while len(stack) > 1 and (nodes[stack[-1]].tag == "p" or nodes[stack[-1]].tag in CLOSES.get(tag, ())):
             del stack[-1], marks[-1]
-        parent = nodes[stack[-1]]
-        nodes.append(Node(stack[-1], tag, _element(tag, m["attrs"], marks[-1]), label=parent.label or bool(KEEP.search(m["attrs"]))))
-        if tag not in VOID:
-            stack.append(len(nodes) - 1)
-            marks.append(tag if tag in LANDMARKS else marks[-1])
+        enter(tag, m["attrs"])
     add(page[at:])
     flush()
+    sizes: Counter[tuple[int, int]] = Counter()
+    for n in nodes[1:]:
+        if (parent := nodes[n.parent]).tag in WITHIN and not parent.closed:
+            n.parent = parent.parent
+        if n.text is not None:
+            sizes[n.parent, n.line] += n.size
+    for n in nodes:
+        if n.text is not None:
+            n.features = f"size {min(5, sizes[n.parent, n.line] // 40)}", f"within {nodes[n.parent].tag}"
     for n in reversed(nodes):  # children stand after their parents
         if n.parent >= 0:
             nodes[n.parent].linked += n.linked
             nodes[n.parent].size += n.size
             n.features = f"{n.features[0]}, links {round(3 * n.linked / max(1, n.size))}", *n.features[1:]
+        if n.tag in WITHIN and not n.size:  # an icon says nothing about its surroundings
+            n.features = ()
     return nodes
 
 
@@ -129,7 +177,8 @@ class PageModel:
 def train(pages: list[str], prior: float = 0.5) -> PageModel:
     """Fit the potentials to pages whose content elements carry the attribute data-content.
 
-    An element is content if a text below it is; counts are smoothed by prior.
+    Elements with data-other in them are not content.  An element is content if
+    a text below it is; counts are smoothed by prior.
     """
     step, seen, total = [[prior, prior], [prior, prior]], (Counter(), Counter()), [0, 0]
     for page in pages:
@@ -175,7 +224,8 @@ def marginals(nodes: list[Node], model: PageModel) -> list[float]:
 
 def main_text(page: str | None, model: PageModel) -> str:
     nodes = parse(page)
-    return "\n".join(n.text for n, p in zip(nodes, marginals(nodes, model), strict=True) if n.text is not None and p > 0.5)
+    kept = (n for n, p in zip(nodes, marginals(nodes, model), strict=True) if n.text is not None and p > 0.5)
+    return "\n".join(" ".join("".join(n.text for n in line).split()) for _, line in groupby(kept, key=lambda n: n.line))
 
 
 def extract_text(pages: DataFrame, model: PageModel) -> DataFrame:

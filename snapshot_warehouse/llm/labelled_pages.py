@@ -2,7 +2,7 @@
 
 Each page is put together from parts that sites have in many forms.  The text
 is made up and stands only for its length; elements with data-content are the
-article.
+article, but for those with data-other in them, which browsers don't show.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ AROUND = ("{x}", "<div class='wrapper'>{x}</div>", "<div id='page' class='contai
 MENU = ("<nav><ul>{links}</ul></nav>", "<div class='menu'><ul>{links}</ul></div>", "<div id='navbar'>{anchors}</div>", "<ul class='nav navigation'>{links}</ul>",
         "<div class='breadcrumb breadcrumbs'>{anchors}</div>", "<div class='pagination'>{anchors}</div>", "<div role='navigation'>{anchors}</div>")
 HEADER = ("<header><h1>{few}</h1>{anchors}</header>", "<div id='header'><p>{few}</p></div>", "<header class='site-header'><div class='logo'>{few}</div><p>{some}</p></header>",
-          "<div class='masthead banner top'>{few}</div>", "<header><p>{some}</p></header>")
+          "<div class='masthead banner top'>{few}</div>", "<header><p>{some}</p></header>",
+          "<header><a href='/'><svg><text>{few}</text></svg></a>{anchors}</header>")
 FOOTER = ("<footer>&copy; {few}</footer>", "<footer><p>{some}</p><p>{anchors}</p></footer>", "<div id='footer'><p>© {few} all rights reserved</p></div>",
           "<div class='copyright legal bottom'>{some}</div>", "<footer><div>{long}</div></footer>", "<footer>&copy; {few} &middot; {long}</footer>")
 SIDEBAR = ("<aside><h3>{few}</h3><p>{some}</p></aside>", "<div class='sidebar'><h2>{few}</h2><ul>{links}</ul></div>", "<aside class='related'>{anchors}</aside>",
@@ -36,11 +37,16 @@ COMMENTS = ("<section id='comments'><h2>{few}</h2><div class='comment'><p>{long}
             "<div class='comments-area'><ol class='comment-list'><li class='reply'><p>{long}</p></li><li><p>{some}</p></li></ol></div>",
             "<div class='discussion responses'><p>{long}</p><p>{long}</p></div>", "<section class='comments'><article class='comment'><p>{long}</p></article></section>",
             "<div id='disqus-thread' class='reader-comments user-comments'><div><b>{few}</b><p>{some}</p></div></div>")
-SHARE = ("<div class='share social'>{anchors}</div>", "<ul class='sharing social-links tags'>{links}</ul>", "<div class='toolbar meta'>{anchors}</div>")
+SHARE = ("<div class='share social'>{anchors}</div>", "<ul class='sharing social-links tags'>{links}</ul>", "<div class='toolbar meta'>{anchors}</div>",
+         "<div class='share'><svg><text>{few}</text></svg>{anchors}</div>")
 HIDDEN = ("<div hidden><p>{long}</p></div>", "<div style='display:none'><p>{some}</p></div>", "<p aria-hidden='true'>{some}</p>")
 BODY = ("<p>{long}</p>", "<p>{long}</p>", "<p>{some}</p>", "<p>{few}</p>", "<h2>{few}</h2>", "<h3>{few}</h3>", "<ul><li>{some}</li><li>{few}</li></ul>", "<blockquote><p>{some}</p></blockquote>",
         "<p><b>{few}</b><br>", "<ol><li>{some}</li></ol>", "<p>{some} <a href='/a'>{few}</a> {some}</p>", "<pre>{some}</pre>", "<figure><img src='a'><figcaption>{few}</figcaption></figure>",
-        "<table><tr><th>{few}</th><td>{few}</td></tr></table>", "<div>{long}</div>", "<section><h2>{few}</h2><p>{long}</p></section>", "<dl><dt>{few}</dt><dd>{some}</dd></dl>", "<div><p>{long}</p></div>")
+        "<table><tr><th>{few}</th><td>{few}</td></tr></table>", "<div>{long}</div>", "<section><h2>{few}</h2><p>{long}</p></section>", "<dl><dt>{few}</dt><dd>{some}</dd></dl>", "<div><p>{long}</p></div>",
+        "<video src='a' data-other>{some}</video>", "<p>{some} <audio src='a' data-other><a href='/a'>{few}</a></audio> {some}</p>", "<figure><canvas data-other>{some}</canvas></figure>",
+        "<object data='a' data-other><p>{some}</p></object>", "<p>{long} <noscript data-other>{few}</noscript></p>", "<template data-other><p>{some}</p></template>",
+        "<p>{long} <select data-other><option>{few}</option><option>{few}</option></select></p>", "<p>{some} <math><mi>{few}</mi><annotation data-other>{few}</annotation></math> {some}</p>",
+        "<figure><svg><text>{few}</text></svg></figure>")
 
 
 def labelled_pages(n: int = 1500, seed: int = 11) -> list[str]:

@@ -134,6 +134,19 @@ def test_article_text():
     assert html_extract.main_text(None, model) == html_extract.main_text("<!-- open", model) == ""
 
 
+@pytest.mark.parametrize("inner, expected", [
+    ("<p>{x}<video src=a><p>{x}</p><audio src=b><object data=c><canvas><p>End", "{x}\n{x}\nEnd"),
+    ("<p>{x}<svg width='3' /> goes on</p><p>{x}</p><svg><title/><path/></svg><p>End", "{x} goes on\n{x}\nEnd"),
+    ("<p>{x} where <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p><xmp><b>A</b> &amp;</xmp>", "{x} where x=2 holds\n<b>A</b> &amp;"),
+    ("<p>{x} one <video src=a>Too old a browser</video>two <select><option>A<option>B</select>three</p>", "{x} one two three"),
+])
+def test_media_and_formulas_leave_the_article_whole(inner, expected):
+    model = html_extract.train(labelled_pages.labelled_pages(800))
+    text = "The boats came back with their catch and people waited on the wall for news of the weather."
+    page = f"<nav><a href=/><svg><path/></svg>Home</a></nav><article>{inner}</article><footer>&copy; us</footer>"
+    assert html_extract.main_text(page.replace("{x}", text), model) == expected.replace("{x}", text)
+
+
 def test_marginals_equal_brute_force():
     nodes = html_extract.parse("<div class=a><p>x</p><p>y</p></div><ul><li>z</li></ul>")
     model = html_extract.PageModel([[0.9, 0.1], [0.3, 0.7]], {f: (0.2 + 0.1 * (i % 5), 0.6 - 0.1 * (i % 4)) for i, f in enumerate(sorted({f for n in nodes for f in n.features}))})

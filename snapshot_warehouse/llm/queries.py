@@ -16,7 +16,14 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document goes when passages of 100 bytes that stand earlier are removed."""
-    return repeats.remove_repeats(table(spark, tables_dir, "documents"), min_length=100)
+    return removal_summary(repeats.remove_repeats(table(spark, tables_dir, "documents"), min_length=100))
+
+
+def removal_summary(cleaned: DataFrame) -> DataFrame:
+    """Per document of remove_repeats: its bytes, removed bytes and passages, and the checksum of what stays."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["to"] - r["from"])
+    return cleaned.select("doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+                          F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ beside it has a longest previous factor of that length, and is a later copy.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,22 +72,18 @@ def later_copies(data: np.ndarray, starts: np.ndarray, order: np.ndarray, min_le
     return out
 
 
-def _summary(data: np.ndarray, spans: np.ndarray) -> tuple[int, int, int, str]:
-    """Bytes, removed bytes, removed runs and the checksum of what stays, given [from, to) spans that may overlap."""
-    steps = np.zeros(len(data) + 1, dtype=np.int64)
-    np.add.at(steps, np.clip(spans[:, 0], 0, len(data)), 1)
-    np.add.at(steps, np.clip(spans[:, 1], 0, len(data)), -1)
-    gone = np.cumsum(steps[:-1]) > 0
-    return len(data), int(gone.sum()), len(runs(gone)[0]), hashlib.sha256(data[~gone].tobytes()).hexdigest()
+def _removed(size: int, spans: np.ndarray) -> np.ndarray:
+    """Which of ``size`` bytes the [from, to) spans cover; they may overlap."""
+    steps = np.zeros(size + 1, dtype=np.int64)
+    np.add.at(steps, spans[:, 0], 1)
+    np.add.at(steps, spans[:, 1], -1)
+    return np.cumsum(steps[:-1]) > 0
 
 
 def _pairs(lists, *names: str) -> np.ndarray:
     return np.array([[r[n] for n in names] for r in (lists if lists is not None else ())], dtype=np.int64).reshape(-1, len(names))
 
 
-SUMMARY = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
-
-
 def _windows(key: np.ndarray, doc: np.ndarray, low: np.ndarray, parts: list[bytes], min_length: int):
     """All strings of min_length bytes in the contexts: their starts in the joined bytes, documents and positions."""
     size = np.array([len(p) for p in parts])
@@ -117,10 +112,15 @@ def _spans(doc: np.ndarray, start: np.ndarray, min_length: int) -> pd.DataFrame:
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
-    """One row per row of ``docs`` (doc_id bigint, text): doc_id, n_bytes, n_removed, n_spans, kept_sha256.
+    """One row per row of ``docs`` (doc_id bigint, text): doc_id, text, kept, removed.
 
-    Texts are UTF-8 bytes, null counts as empty.  Removed are all bytes covered
-    by a string of min_length (over 36) bytes that also starts earlier, in a smaller
+    text is what stays of the text, and kept the same as exact UTF-8 bytes: a
+    passage may begin or end within a character, whose rest shows as U+FFFD in
+    text.  removed has the passages that went, as [from, to) in bytes of the
+    given text, in order and apart from each other.
+
+    A null text counts as empty.  Removed are all bytes covered by a string of
+    min_length (over 36) bytes that also starts earlier, in a smaller
     doc_id or further up in the same document; strings are judged on the texts
     as given.  Rows that share a doc_id are one document to each other, and rows
     without doc_id are left whole.  An empty table gives an empty result.
@@ -154,33 +154,24 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     same_key, same_context = Window.partitionBy("key"), Window.partitionBy("key", "around")
     place = F.struct("doc_id", "at")
-    met = (known.mapInPandas(find, "key bigint, around bigint, doc_id bigint, at int, more int")
-           .withColumn("mixed", F.min("around").over(same_key) != F.max("around").over(same_key))
-           .withColumn("later", (F.col("more") >= 0) | (place > F.min(place).over(same_context)))
-           .where("later OR mixed").groupBy("doc_id")
-           .agg(F.collect_list(F.when(F.col("later"), F.struct((F.col("at") - reach).alias("from"), (F.col("at") + F.greatest("more", F.lit(0)) + GRAM + reach).alias("to")))).alias("spans"),
-                F.collect_list(F.when(~F.col("later"), F.struct("at", "key"))).alias("open")))
-
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    met = store(known.mapInPandas(find, "key bigint, around bigint, doc_id bigint, at int, more int")
+                .withColumn("mixed", F.min("around").over(same_key) != F.max("around").over(same_key))
+                .withColumn("later", (F.col("more") >= 0) | (place > F.min(place).over(same_context)))
+                .where("later OR mixed").groupBy("doc_id")
+                .agg(F.collect_list(F.when(F.col("later"), F.struct((F.col("at") - reach).alias("from"), (F.col("at") + F.greatest("more", F.lit(0)) + GRAM + reach).alias("to")))).alias("spans"),
+                     F.collect_list(F.when(~F.col("later"), F.struct("at", "key"))).alias("open")), "met")
+
+    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for doc_id, text, spans, open_ in b[["doc_id", "text", "spans", "open"]].itertuples(index=False):
-                data, spans = utf8(text), _pairs(spans, "from", "to")
-                # The first of equal contexts is no copy of them, and a context cut short by the text's ends may hold no whole string.
-                spans = np.clip(spans, 0, len(data))
-                spans = spans[spans[:, 1] - spans[:, 0] >= min_length]
-                if open_ is None or not len(open_):
-                    out.append((doc_id, *_summary(data, spans), None, None, None))
-                else:
-                    contexts = [{"key": k, "low": (low := max(0, at - reach)), "bytes": data[low : at + GRAM + reach].tobytes()} for at, k in _pairs(open_, "at", "key").tolist()]
-                    out.append((doc_id, None, None, None, None, text, [{"from": x, "to": y} for x, y in spans.tolist()], contexts))
-            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "spans", "contexts"])
-
-    span = "array<struct<from: bigint, to: bigint>>"
-    settled = store(docs.select("doc_id", "text").join(met, "doc_id", "left").mapInPandas(
-        settle, f"{SUMMARY}, text string, spans {span}, contexts array<struct<key: bigint, low: bigint, bytes: binary>>"), "settled")
-    rest = settled.where("contexts IS NOT NULL")
-    contexts = rest.select("doc_id", F.explode("contexts").alias("c")).select("doc_id", "c.*")
+            for doc_id, text, open_ in b[["doc_id", "text", "open"]].itertuples(index=False):
+                data = utf8(text)
+                out += [(k, doc_id, low := max(0, at - reach), data[low : at + GRAM + reach].tobytes()) for at, k in _pairs(open_, "at", "key").tolist()]
+            yield pd.DataFrame(out, columns=["key", "doc_id", "low", "bytes"])
+
+    # The first of equal contexts is no copy of them, but may hold strings that stand in other contexts of its anchor.
+    contexts = store(known.join(met.where(F.size("open") > 0).select("doc_id", "open"), "doc_id")
+                     .mapInPandas(surroundings, "key bigint, doc_id bigint, low bigint, bytes binary"), "contexts")
     sizes = store(contexts.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > GROUP), "large-groups")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -219,10 +210,15 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame([(doc_id, *_summary(utf8(text), np.concatenate([_pairs(spans, "from", "to"), _pairs(new, "from", "to")])))
-                                for doc_id, text, spans, new in b[["doc_id", "text", "spans", "more"]].itertuples(index=False)],
-                               columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    return settled.where("contexts IS NULL").select(*columns).union(
-        rest.select("doc_id", "text", "spans").join(more, "doc_id", "left").mapInPandas(finish, SUMMARY))
+            out = []
+            for doc_id, text, spans, more in b[["doc_id", "text", "spans", "more"]].itertuples(index=False):
+                data = utf8(text)
+                found = np.clip(np.concatenate([_pairs(spans, "from", "to"), _pairs(more, "from", "to")]), 0, len(data))
+                # A context cut short by the text's ends may hold no whole string.
+                gone = _removed(len(data), found[found[:, 1] - found[:, 0] >= min_length])
+                out.append((doc_id, data[~gone].tobytes(), [{"from": x, "to": y} for x, y in np.column_stack(runs(gone)).tolist()]))
+            yield pd.DataFrame(out, columns=["doc_id", "kept", "removed"])
+
+    return (docs.select("doc_id", "text").join(met.select("doc_id", "spans"), "doc_id", "left").join(more, "doc_id", "left")
+            .mapInPandas(finish, "doc_id bigint, kept binary, removed array<struct<from: bigint, to: bigint>>")
+            .select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"), "kept", "removed"))

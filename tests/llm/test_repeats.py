@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from snapshot_warehouse.llm import repeats
+from snapshot_warehouse.llm import queries, repeats
 
 
 def brute_force(rows, length):
@@ -46,7 +46,24 @@ def test_removes_what_starts_earlier(spark, monkeypatch, group):
     monkeypatch.setattr(repeats, "GROUP", group)
     rows = made_up_rows()
     got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5))
-    assert sorted(map(tuple, got.collect())) == brute_force(rows, 100)
+    assert sorted(map(tuple, queries.removal_summary(got).collect())) == brute_force(rows, 100)
+
+
+def test_gives_texts_and_removed_passages(spark):
+    passage = "the boats came back with their catch and people waited on the wall for news of the weather, all day long"
+    rows = [(1, f"First: {passage}."), (2, f"Ünd {passage}! {passage}?"), (3, "é" + "ab" * 60), (4, "©" + "ab" * 60 + "."), (5, None)]
+    got = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    n = len(passage)
+    assert (got[1].text, got[1].removed) == (rows[0][1], [])
+    assert got[2].text == "Ünd!?"  # the space before the passage is repeated too
+    assert [tuple(p) for p in got[2].removed] == [(4, 5 + n), (6 + n, 7 + 2 * n)]
+    assert (got[4].text, bytes(got[4].kept)) == ("\ufffd.", b"\xc2.")  # both characters end with the same byte
+    assert (got[5].text, got[5].removed) == ("", [])
+    for doc_id, text in rows:
+        data, at, kept = (text or "").encode(), 0, b""
+        for start, end in got[doc_id].removed:
+            kept, at = kept + data[at:start], end
+        assert kept + data[at:] == got[doc_id].kept
 
 
 def test_odd_tables(spark):
@@ -54,5 +71,5 @@ def test_odd_tables(spark):
     assert repeats.remove_repeats(empty).count() == 0
     text = "one two three four five six seven " * 2 + "and then the text goes on with other words until it is long enough"
     rows = spark.createDataFrame([(None, text, 1), (3, text, 2), (3, text, 2), (4, text, 3)], "doc_id bigint, text string, spans int")
-    got = {(r.doc_id, r.n_removed) for r in repeats.remove_repeats(rows).collect()}
+    got = {(r.doc_id, r.n_removed) for r in queries.removal_summary(repeats.remove_repeats(rows)).collect()}
     assert got == {(None, 0), (3, 0), (4, len(text))}

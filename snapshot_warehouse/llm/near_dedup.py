@@ -124,15 +124,8 @@ def _still_apart(groups: DataFrame, percent: int, closest: bool) -> DataFrame:
             .select("rows").mapInPandas(compare, "a bigint, b bigint").distinct())
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs`` (doc_id bigint, text): doc_id, n_shingles, component_id.
-
-    Two documents are linked when their sets of runs of ``words`` words share
-    percent of their union or more; a text with fewer words is one run.
-    component_id is the least doc_id that links lead to.  A null or blank text
-    has no runs and no links.  Repeated rows share a component, and rows
-    without doc_id get none.
-    """
+def _sketched(known: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sets (doc_id, n_shingles, same), join keys (key, a) and fine sketches (a, size, bits); same and a are the least doc_id with an equal set."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for b in batches:
@@ -151,7 +144,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                 bits += [bit_sketch(found) if len(rest) else None] + [None] * len(rest)
             yield pd.DataFrame({"key": np.concatenate(key).view(np.int64), "doc_id": np.concatenate(doc), "size": np.concatenate(size), "bits": bits})
 
-    known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     group = Window.partitionBy("key", F.col("size") >= 0)
     met = store(known.mapInPandas(sketch, "key bigint, doc_id bigint, size bigint, bits binary")
                 .withColumns({"least": F.min("doc_id").over(group), "n": F.count("*").over(group)})
@@ -159,13 +151,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = met.where("size >= 0").select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("same"))
     member = store(met.where("size < 0").select("key", "doc_id").join(sets.select("doc_id", "same").distinct(), "doc_id")
                    .select("key", F.col("same").alias("a")).distinct(), "members")
+    bits = met.where("bits IS NOT NULL").groupBy(F.col("least").alias("a")).agg(F.first("size").alias("size"), F.first("bits").alias("bits"))
+    return sets, member, bits
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of ``docs`` (doc_id bigint, text): doc_id, n_shingles, component_id.
+
+    Two documents are linked when their sets of runs of ``words`` words share
+    percent of their union or more; a text with fewer words is one run.
+    component_id is the least doc_id that links lead to.  A null or blank text
+    has no runs and no links.  Repeated rows share a component, and rows
+    without doc_id get none.
+    """
+    known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    sets, member, bits = _sketched(known, words, percent)
     # First each document is compared with the one that leads most of its groups; this joins most copies.
     leads = member.join(member.groupBy("key").agg(F.min("a").alias("b")), "key").where("a != b")
     first = leads.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
     links = _verified(known, store(first, "pairs"), words, percent)
     # Then only documents that share a word and are still apart: first the closest of any two components, which
     # joins those that belong together, then every pair that is left.
-    bits = met.where("bits IS NOT NULL").groupBy(F.col("least").alias("a")).agg(F.first("size").alias("size"), F.first("bits").alias("bits"))
     for closest in (True, False):
         found = connected_components(links).withColumnRenamed("node", "a")
         apart = member.join(found, "a", "left").select("key", "a", F.coalesce("component", "a").alias("c"))
@@ -177,6 +183,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .union(sets.join(component, "same", "left").select("doc_id", "n_shingles", F.coalesce("component", "same"))))
 
 
+def similar_pairs(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Every link between different sets of runs of ``words`` words: a, b, with a > b.
+
+    Documents with equal sets are represented by the one with the least doc_id.
+    Unlike near_duplicates, which stops at what connects the components, this
+    verifies all pairs that may be linked, whose number can grow with the square
+    of a family of near copies.
+    """
+    known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    _, member, bits = _sketched(known, words, percent)
+    groups = store(member.withColumn("c", F.col("a")).join(bits, "a"), "groups")
+    return _verified(known, store(_still_apart(groups, percent, closest=False), "pairs"), words, percent)
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component, the one with the least doc_id; rows without doc_id stay."""
     found = near_duplicates(docs, words, percent)

@@ -16,6 +16,20 @@ def shingle_set(text, words):
     return {tuple(found[i : i + n]) for i in range(len(found) - n + 1)} if found else set()
 
 
+def made_up_families():
+    """Made-up texts in families whose members differ by more and more words, so many are near the limit."""
+    rng = random.Random(5)
+    rows = []
+    for family in range(12):
+        base = [str(rng.randrange(300)) for _ in range(rng.choice((3, 5, 20, 60, 150, 400)))]
+        for _ in range(20):
+            text = list(base)
+            for _ in range(rng.randint(0, max(1, len(base) // 25))):
+                text[rng.randrange(len(text))] = rng.choice(("New", "word", "x", "éé"))
+            rows.append((len(rows) * 7 % 1009, " ".join(text)))
+    return rows + [(2000, None), (2001, " \t\n"), (2002, "one"), (2003, "ONE"), (2004, "one two"), (2005, "a " * 500), (2006, "a " * 700)]
+
+
 def components(rows, words, percent):
     sets = {i: shingle_set(t, words) for i, t in rows}
     label = {i: i for i in sets}
@@ -30,22 +44,24 @@ def components(rows, words, percent):
 
 @pytest.mark.parametrize(("words", "percent", "block"), [(4, 85, 512), (5, 80, 7)])
 def test_finds_every_link(spark, monkeypatch, words, percent, block):
-    """Made-up texts in families whose members differ by more and more words, so many are near the limit."""
     monkeypatch.setattr(near_dedup, "BLOCK", block)
-    rng = random.Random(5)
-    rows = []
-    for family in range(12):
-        base = [str(rng.randrange(300)) for _ in range(rng.choice((3, 5, 20, 60, 150, 400)))]
-        for _ in range(20):
-            text = list(base)
-            for _ in range(rng.randint(0, max(1, len(base) // 25))):
-                text[rng.randrange(len(text))] = rng.choice(("New", "word", "x", "éé"))
-            rows.append((len(rows) * 7 % 1009, " ".join(text)))
-    rows += [(2000, None), (2001, " \t\n"), (2002, "one"), (2003, "ONE"), (2004, "one two"), (2005, "a " * 500), (2006, "a " * 700)]
+    rows = made_up_families()
     got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), words, percent)
     assert sorted(map(tuple, got.collect())) == components(rows, words, percent)
 
 
+def test_gives_all_links_between_different_texts(spark):
+    rows, first = made_up_families(), {}
+    for i, text in sorted(rows):
+        if found := shingle_set(text, 4):
+            first.setdefault(frozenset(found), i)
+    links = [(i, j) for a, i in first.items() for b, j in first.items() if i > j and 100 * len(a & b) >= 85 * len(a | b)]
+    got = near_dedup.similar_pairs(spark.createDataFrame(rows, "doc_id bigint, text string"), words=4, percent=85)
+    assert sorted(map(tuple, got.collect())) == sorted(links)
+    ends = {c for i, _, c in components(rows, 4, 85) if i in first.values()}
+    assert len(links) > len(first) - len(ends)  # more than connect the components
+
+
 def test_odd_tables(spark):
     schema = "doc_id bigint, text string, key string, bits int"
     assert near_dedup.near_duplicates(spark.createDataFrame([], schema)).count() == 0

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, exact_dedup, html_extract, labelled_pages, language, mixture, near_dedup, repeats, toxicity
+from . import decontaminate, exact_dedup, html_extract, labelled_pages, language, merkle, mixture, near_dedup, repeats, token_records, toxicity
+from ..session import scratch_path
 
 CATEGORIES = [*toxicity.ABUSE, "toxic"]
 
@@ -69,3 +72,34 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     chain = toxicity_chain(docs, table(spark, tables_dir, "labels"))
     return toxicity.score_toxicity(docs, chain).withColumn("toxic", F.col("p_toxic") > 0.5)
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof of inclusion in the corpus manifest, and whether it holds after a change.
+
+    To show that the manifest notices changes, n_chars is raised by one before
+    the proof is followed where 7 divides the crc32 of the doc_id.
+    """
+    docs = table(spark, tables_dir, "documents")
+    record = lambda n_chars: merkle.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaves = docs.select("doc_id", "lang", record(F.col("n_chars")).alias("digest"), F.when(changed, record(F.col("n_chars") + 1)).alias("changed"))
+    folded = merkle.fold_proof(F.coalesce("row.changed", "digest"), F.col("proof"))
+    return (merkle.inclusion_proofs(merkle.build_manifest(leaves, group="lang", order="doc_id"))
+            .select("row.doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+                    folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def vocabulary(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer file, read once on the driver and sent along with the tasks; folder defaults to TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
+def document_token_records(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's tokens are in the record files of the corpus, and their checksum as read back."""
+    folder = scratch_path(spark, "records")
+    tokenizer = vocabulary("word_bpe_49k.json", tokenizer_dir).decode()
+    index = token_records.write_token_records(table(spark, tables_dir, "documents"), folder, tokenizer, end_id=2)
+    return token_records.read_records(index, folder).select("doc_id", "start", "n_tokens", F.crc32("data").alias("ids_crc32"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, exact_dedup, html_extract, labelled_pages, language, merkle, mixture, near_dedup, repeats, token_records, toxicity
+from . import decontaminate, exact_dedup, html_extract, labelled_pages, language, merkle, mixture, near_dedup, repeats, token_alignment, token_records, toxicity
 from ..session import scratch_path
 
 CATEGORIES = [*toxicity.ABUSE, "toxic"]
@@ -103,3 +103,11 @@ def document_token_records(spark: SparkSession, tables_dir: str, tokenizer_dir:
     tokenizer = vocabulary("word_bpe_49k.json", tokenizer_dir).decode()
     index = token_records.write_token_records(table(spark, tables_dir, "documents"), folder, tokenizer, end_id=2)
     return token_records.read_records(index, folder).select("doc_id", "start", "n_tokens", F.crc32("data").alias("ids_crc32"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how common its links are in the corpus."""
+    a, b = vocabulary("byte_bpe_50k.json", tokenizer_dir).decode(), vocabulary("piece_bpe_32k.model", tokenizer_dir)
+    aligned = token_alignment.align_tokens(table(spark, tables_dir, "documents"), a, b)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))

@@ -16,7 +16,7 @@ from snapshot_warehouse.llm import token_records as records
 from snapshot_warehouse.llm.queries import document_token_records, vocabulary
 
 #: Made up for the test: marks, odd spaces, final sigma, special tokens inside words.
-PARTS = ["Word", " ", "  ", "\n", "\t ", "é", " ́", "ΟΔΟΣ", "x<|endoftext|>y", "<|startoftext|>", "\x1c", "\x85", "　", "don't", "'s", "12345", "!?", "漢字", "‍", "🙂🙂", "İ", "a" * 300]
+PARTS = ["Word", " ", "  ", "\n", "\t ", "e\u0301", " \u0301", "ΟΔΟΣ", "x<|endoftext|>y", "<|startoftext|>", "\x1c", "\x85", "\u3000", "don't", "'s", "12345", "!?", "漢字", "\u200d", "🙂🙂", "İ", "a" * 300]
 
 
 def crc32c(data: bytes) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 #: An odd multiplier has an inverse modulo 2**64, so a hash of any slice comes from two prefix sums.
@@ -69,3 +71,13 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     for i in range(size):
         out = mix(out + hashed[i : len(hashed) - size + 1 + i])
     return np.unique(out)
+
+
+def slices(texts: list[str | None], characters: int) -> Iterator[slice]:
+    """Neighbouring texts that hold so many characters or a little more in all."""
+    first = held = 0
+    for i, text in enumerate(texts, 1):
+        held += len(text or "")
+        if held >= characters or i == len(texts):
+            yield slice(first, i)
+            first, held = i, 0

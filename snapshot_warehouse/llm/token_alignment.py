@@ -3,36 +3,37 @@
 The places where tokens of both tokenizers end cut a text into groups; every
 token of one tokenizer is linked with every token of the other in its group.
 One pass over the texts counts how many documents hold each linked pair of
-numbers; a second one aligns the texts again and looks the counts up.
-
-Neither tokenizer joins what stands before a single space with what follows, so
-texts are aligned in pieces that begin there, and a task remembers the pieces
-it has met.
+numbers; a second one aligns the texts again and looks the counts up.  Many
+texts are aligned at a time, laid end to end.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from .pair_counts import KeyCounts, count_keys
+from .arrays import slices
+from .pair_counts import count_keys
 
-#: White space that isn't a plain space, as a character class.
-BREAK = r"\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A piece ends before a space that follows something other than white space.
-PIECE = re.compile(f" [ {BREAK}]*(?:[^ {BREAK}]+(?:[{BREAK}][ {BREAK}]*)?)*")
-#: Pieces that a task remembers, characters of texts aligned at a time, and pairs of a task that are held before they are merged.
-REMEMBERED, SLICE, HELD = 200_000, 1 << 20, 1 << 21
-N_A, N_B, GROUPS, LINKS, BEST, SUM, BAD = range(7)
+#: How byte-level tokenizers split texts.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters of texts that are aligned at a time, and pairs that a task holds before it merges them.
+SLICE, HELD = 1 << 20, 1 << 21
+#: Links of a group that are listed one by one; in a group with more, equal ones are counted.
+LISTED = 64
+#: White space characters in a row that only the slower of two equal encoders takes.
+BLANK = 50_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -42,161 +43,126 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class Tokenizers:
-    """A byte-level tokenizer (a) and a sentencepiece one (b), and the bytes of their tokens."""
+def byte_level_encoding(content: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The encoder of a byte-level tokenizers file and the bytes of its tokens.
 
-    def __init__(self, a: str, b: bytes):
-        self.a, self.b = Tokenizer.from_str(a), SentencePieceProcessor(model_proto=b)
-        self.a.encode_special_tokens = True
-        letters, entries = byte_alphabet(), self.a.get_vocab()
-        self.bytes_a = [b""] * (max(entries.values()) + 1)
-        for entry, i in entries.items():
-            self.bytes_a[i] = bytes(letters[c] for c in entry) if set(entry) <= letters.keys() else entry.encode()
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-
-    def encode(self, pieces: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Token numbers of each piece by a and by b; a letter in front keeps b from adding a space."""
-        ids_a = self.a.encode_batch(pieces, add_special_tokens=False)
-        ids_b = self.b.encode(["a" + p for p in pieces], num_threads=1)
-        return ((x.ids, y[1:]) for x, y in zip(ids_a, ids_b, strict=True))
-
-
-def common_groups(a: list[int], b: list[int], bytes_a: list[bytes], bytes_b: list[bytes]) -> list[tuple[list[int], list[int]]]:
-    """Tokens of two encodings of the same bytes, cut where tokens of both end."""
-    groups, first, start, j, ahead = [], 0, 0, 0, 0
-    for i, token in enumerate(a, 1):
-        ahead += len(bytes_a[token])
-        while ahead > 0:
-            ahead -= len(bytes_b[b[j]])
-            j += 1
-        if ahead == 0:
-            groups.append((a[first:i], b[start:j]))
-            first, start = i, j
-    return groups
-
-
-def linked_pairs(groups: list[tuple[list[int], list[int]]], width: int) -> Counter:
-    """How often each pair of numbers is linked, as a * width + b."""
-    pairs: Counter = Counter()
-    for a, b in groups:
-        if len(a) == len(b) == 1:
-            pairs[a[0] * width + b[0]] += 1
-        else:
-            other = Counter(b)
-            for x, n in Counter(a).items():
-                for y, m in other.items():
-                    pairs[x * width + y] += n * m
-    return pairs
+    Tokens must be numbered in the order of their merges; then the least number
+    that two neighbours can form is the merge that comes first.
+    """
+    model, letters = json.loads(content)["model"], byte_alphabet()
+    special = {t["content"] for t in json.loads(content)["added_tokens"]}
+    ranks = {bytes(letters[c] for c in entry): i for entry, i in model["vocab"].items() if entry not in special}
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokens aren't numbered in the order of their merges")
+    spelled = [b""] * (max(model["vocab"].values()) + 1)
+    for token, i in ranks.items():
+        spelled[i] = token
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), spelled
+
+
+class Side:
+    """The tokens of one tokenizer in all texts of a slice."""
+
+    def __init__(self, ids: list[np.ndarray], spelled: list[bytes], sizes: np.ndarray):
+        self.ids = np.concatenate([np.zeros(0, dtype=np.int64), *ids])
+        self.per_text = np.array(list(map(len, ids)), dtype=np.int64)
+        self.ends = np.cumsum(sizes[self.ids])
+
+    def group(self, other: Side) -> None:
+        """Number the groups; a token's group is the number of common ends before its own."""
+        at = np.minimum(np.searchsorted(other.ends, self.ends), len(other.ends) - 1)
+        self.last = other.ends[at] == self.ends if len(self.ends) else np.zeros(0, dtype=bool)
+        self.of = np.cumsum(self.last) - self.last
+        self.held = np.bincount(self.of)
+        self.first = np.cumsum(self.held) - self.held
 
 
 class Aligner:
-    """Aligns texts by pieces; what is known of a piece is a row of ``figures``, its pairs and its groups as text."""
-
-    def __init__(self, tokenizers: Tokenizers, judge: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]] | None = None):
-        self.tokenizers, self.judge, self.width = tokenizers, judge, len(tokenizers.bytes_b)
-        self.forget()
-
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.pairs: list[np.ndarray] = []
-        self.figures = np.zeros((0, 7), dtype=np.int64)
-
-    def learn(self, pieces: list[str]) -> None:
-        t, figures, pairs, times = self.tokenizers, np.zeros((len(pieces), 7), dtype=np.int64), [], []
-        for row, piece, (a, b) in zip(figures, pieces, t.encode(pieces), strict=True):
-            data = piece.encode()
-            row[BAD] = b"".join(map(t.bytes_a.__getitem__, a)) != data or b"".join(map(t.bytes_b.__getitem__, b)) != data
-            groups = [] if row[BAD] else common_groups(a, b, t.bytes_a, t.bytes_b)
-            found = linked_pairs(groups, self.width)
-            row[:BEST] = len(a), len(b), len(groups), sum(found.values())
-            pairs.append(np.fromiter(found.keys(), dtype=np.int64, count=len(found)))
-            times.append(np.fromiter(found.values(), dtype=np.int64, count=len(found)))
-            self.groups.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-        if self.judge and pairs:
-            owner, n = np.repeat(np.arange(len(pairs)), list(map(len, pairs))), np.concatenate(times)
-            count, best = self.judge(np.concatenate(pairs))
-            np.add.at(figures[:, BEST], owner, n * best)
-            np.add.at(figures[:, SUM], owner, n * count)
-        self.number |= zip(pieces, range(len(self.number), len(self.number) + len(pieces)), strict=True)
-        self.figures = np.concatenate([self.figures, figures])
-        self.pairs += pairs
-
-    def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces of all texts in order, as (number of the text, number of the piece)."""
-        cut = [PIECE.findall(" " + t) if t else [] for t in texts]
-        if len(self.number) > REMEMBERED:
-            self.forget()
-        self.learn(list(dict.fromkeys(p for pieces in cut for p in pieces if p not in self.number)))
-        piece = np.fromiter((self.number[p] for pieces in cut for p in pieces), dtype=np.int64)
-        return np.repeat(np.arange(len(texts)), list(map(len, cut))), piece
-
-
-def slices(texts: list[str | None]) -> Iterator[slice]:
-    """Neighbouring texts of SLICE characters or a little more in all."""
-    first = held = 0
-    for i, text in enumerate(texts, 1):
-        held += len(text or "")
-        if held >= SLICE or i == len(texts):
-            yield slice(first, i)
-            first, held = i, 0
-
-
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, where = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(where, weights=np.concatenate([n for _, n in parts]), minlength=len(keys)).astype(np.int64)
-
-
-def pairs_of_texts(aligner: Aligner, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct linked pairs, and how many of the texts hold each."""
-    text, piece = aligner.align(texts)
-    bad = np.bincount(text, weights=aligner.figures[piece, BAD], minlength=len(texts)) > 0
-    once = np.unique(np.column_stack([text, piece])[~bad[text]], axis=0)
-    used, where = np.unique(once[:, 1], return_inverse=True)
-    lists = [aligner.pairs[k] for k in used.tolist()]
-    size = np.array(list(map(len, lists)), dtype=np.int64)
-    first, n = (np.cumsum(size) - size)[where], size[where]
-    inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    keys = np.concatenate([np.zeros(0, dtype=np.int64), *lists])[np.repeat(first, n) + inner]
-    owner = np.repeat(once[:, 0], n)
-    order = np.lexsort((owner, keys))
-    keys, owner = keys[order], owner[order]
-    new = np.append(True, (np.diff(keys) != 0) | (np.diff(owner) != 0))[: len(keys)]
-    return np.unique(keys[new], return_counts=True)
-
+    """A byte-level tokenizer (a) and a sentencepiece one (b) that adds a space in front, which a is given too."""
 
-@lru_cache(maxsize=1)
-def tokenizers(a: str, b: bytes) -> Tokenizers:
-    return Tokenizers(a, b)
-
-
-@lru_cache(maxsize=1)
-def counting_aligner(a: str, b: bytes) -> Aligner:
-    """One for all tasks of a Python worker, as that of the second pass."""
-    return Aligner(tokenizers(a, b))
+    def __init__(self, a: str, b: bytes):
+        self.a, self.spelled_a = byte_level_encoding(a)
+        self.patient = Tokenizer.from_str(a)
+        self.patient.encode_special_tokens = True
+        self.b = SentencePieceProcessor(model_proto=b)
+        self.spelled_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                          for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.sizes = [np.array(list(map(len, s)), dtype=np.int64) for s in (self.spelled_a, self.spelled_b)]
+        self.width = len(self.spelled_b)
+        # The text of each number in a list of groups: followed by another of its side, or last of it.
+        self.shown = [np.array([f"{i}{mark}" for mark in marks for i in range(len(s))], dtype=object) for marks, s in ((",|", self.spelled_a), (",;", self.spelled_b))]
+
+    @staticmethod
+    def _blank(text: str) -> bool:
+        """Whether white space goes on for so long that the fast encoder gives up on it."""
+        return len(text) > BLANK and re.search(rf"\s{{{BLANK}}}", text) is not None
+
+    def align(self, texts: list[str | None]) -> tuple[Side, Side]:
+        """Both sides of all texts; one that either tokenizer changes has no tokens."""
+        ids_a, ids_b = [], []
+        for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1), strict=True):
+            data = " " + (text or "")
+            a = [] if not text else self.patient.encode(data, add_special_tokens=False).ids if self._blank(data) else self.a.encode_ordinary(data)
+            same = text and b"".join(map(self.spelled_a.__getitem__, a)) == data.encode() == b"".join(map(self.spelled_b.__getitem__, b))
+            ids_a.append(np.array(a if same else [], dtype=np.int64))
+            ids_b.append(np.array(b if same else [], dtype=np.int64))
+        one, other = Side(ids_a, self.spelled_a, self.sizes[0]), Side(ids_b, self.spelled_b, self.sizes[1])
+        one.group(other)
+        other.group(one)
+        return one, other
+
+    def links(self, a: Side, b: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Linked pairs of numbers as a * width + b, the text of each and how often it stands for a link."""
+        text = np.repeat(np.arange(len(a.per_text)), a.per_text)
+        many = a.held * b.held > LISTED
+        token = np.flatnonzero(~many[a.of])
+        n = b.held[a.of[token]]
+        inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        pairs = [np.repeat(a.ids[token], n) * self.width + b.ids[np.repeat(b.first[a.of[token]], n) + inner]]
+        texts, times = [np.repeat(text[token], n)], [np.ones(len(inner), dtype=np.int64)]
+        for g in np.flatnonzero(many).tolist():
+            (x, n), (y, m) = (np.unique(s.ids[s.first[g] : s.first[g] + s.held[g]], return_counts=True) for s in (a, b))
+            pairs.append((x[:, None] * self.width + y).ravel())
+            times.append((n[:, None] * m).ravel())
+            texts.append(np.full(len(pairs[-1]), text[a.first[g]]))
+        return np.concatenate(pairs), np.concatenate(texts), np.concatenate(times)
+
+    def show(self, a: Side, b: Side) -> list[str]:
+        """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
+        out = np.empty(len(a.ids) + len(b.ids), dtype=object)
+        out[np.arange(len(a.ids)) + b.first[a.of]] = self.shown[0][a.ids + len(self.spelled_a) * a.last]
+        out[np.arange(len(b.ids)) + (a.first + a.held)[b.of]] = self.shown[1][b.ids + self.width * b.last]
+        ends = np.cumsum(a.per_text + b.per_text).tolist()
+        listed = out.tolist()
+        return ["".join(listed[x:y])[:-1] for x, y in zip([0, *ends], ends, strict=False)]
 
 
 @lru_cache(maxsize=1)
-def judging_aligner(a: str, b: bytes, folder: str, shards: int, best: bytes) -> Aligner:
-    known, counts, top = tokenizers(a, b), KeyCounts(folder, shards), np.frombuffer(best, dtype=np.int64)
+def aligner(a: str, b: bytes) -> Aligner:
+    """One for all tasks of a Python worker."""
+    return Aligner(a, b)
 
-    def judge(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct, where = np.unique(pairs, return_inverse=True)
-        n = counts.look_up(distinct)[where]
-        return n, n == top[pairs // len(known.bytes_b)]
 
-    return Aligner(known, judge)
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, where = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    n = np.zeros(len(keys), dtype=np.int64)
+    np.add.at(n, where, np.concatenate([n for _, n in parts]))
+    return keys, n
 
 
-def count_links(docs: DataFrame, a: str, b: bytes) -> KeyCounts:
-    """How many rows of ``docs`` hold each pair of token numbers linked."""
+def linked_pairs(docs: DataFrame, a: str, b: bytes) -> DataFrame:
+    """How many rows of ``docs`` hold a pair of token numbers linked, counted by task: key, n."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner, held = counting_aligner(a, b), []
+        known, held = aligner(a, b), [(np.zeros(0, dtype=np.int64),) * 2]
         for batch in batches:
             texts = batch["text"].tolist()
-            for part in slices(texts):
-                held.append(pairs_of_texts(aligner, texts[part]))
+            for part in slices(texts, SLICE):
+                pairs, text, _ = known.links(*known.align(texts[part]))
+                order = np.lexsort((text, pairs))
+                pairs, text = pairs[order], text[order]
+                new = np.append(True, (np.diff(pairs) != 0) | (np.diff(text) != 0))[: len(pairs)]
+                held.append(np.unique(pairs[new], return_counts=True))
                 if sum(len(k) for k, _ in held) > HELD:
                     held = [_merged(held)]
                     if len(held[0][0]) > HELD // 2:
@@ -204,7 +170,7 @@ def count_links(docs: DataFrame, a: str, b: bytes) -> KeyCounts:
         if held:
             yield pd.DataFrame(dict(zip(("key", "n"), _merged(held), strict=True)))
 
-    return count_keys(docs.select("text").mapInPandas(count, "key bigint, n bigint"))
+    return docs.select("text").mapInPandas(count, "key bigint, n bigint")
 
 
 def align_tokens(docs: DataFrame, a: str, b: bytes) -> DataFrame:
@@ -217,32 +183,28 @@ def align_tokens(docs: DataFrame, a: str, b: bytes) -> DataFrame:
     the most frequent one of its token of a, ties included.  A null or empty
     text, and one that either tokenizer changes, has no tokens and no links.
     """
-    counts = count_links(docs, a, b)
-    known = tokenizers(a, b)
+    counts, width = count_keys(linked_pairs(docs, a, b)), aligner(a, b).width
     # One row per entry of the vocabulary at most.
-    most = counts.table(docs.sparkSession).groupBy(F.expr(f"key div {len(known.bytes_b)}").alias("a")).agg(F.max("n").alias("n")).collect()
-    top = np.zeros(len(known.bytes_a), dtype=np.int64)
+    most = counts.table(docs.sparkSession).groupBy(F.expr(f"key div {width}").alias("a")).agg(F.max("n").alias("n")).collect()
+    top = np.zeros(len(aligner(a, b).spelled_a), dtype=np.int64)
     for r in most:
         top[r["a"]] = r["n"]
-    best = top.tobytes()
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = judging_aligner(a, b, counts.folder, counts.shards, best)
+        known = aligner(a, b)
         for batch in batches:
             texts = batch["text"].tolist()
-            for part in slices(texts):
-                text, piece = aligner.align(texts[part])
-                n = part.stop - part.start
-                figures = np.zeros((n, 7), dtype=np.int64)
-                np.add.at(figures, text, aligner.figures[piece])
-                figures[figures[:, BAD] > 0] = 0
-                ends = np.searchsorted(text, np.arange(n), side="right").tolist()
-                listed, groups, first = piece.tolist(), [], 0
-                for end, good in zip(ends, figures[:, GROUPS].tolist(), strict=True):
-                    groups.append(";".join(map(aligner.groups.__getitem__, listed[first:end])) if good else "")
-                    first = end
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part], "groups": groups, "n_a": figures[:, N_A], "n_b": figures[:, N_B], "n_groups": figures[:, GROUPS],
-                                    "n_links": figures[:, LINKS], "n_best": figures[:, BEST], "count_sum": figures[:, SUM]})
+            for part in slices(texts, SLICE):
+                one, other = known.align(texts[part])
+                pairs, text, times = known.links(one, other)
+                distinct, where = np.unique(pairs, return_inverse=True)
+                n = counts.look_up(distinct)
+                best = n == top[distinct // width]
+                total = lambda of, values, size=part.stop - part.start: (out := np.zeros(size, dtype=np.int64), np.add.at(out, of, values))[0]
+                group_text = np.repeat(np.arange(part.stop - part.start), one.per_text)[one.last]
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part], "groups": known.show(one, other), "n_a": one.per_text, "n_b": other.per_text,
+                                    "n_groups": total(group_text, 1), "n_links": total(text, times), "n_best": total(text, times * best[where]),
+                                    "count_sum": total(text, times * n[where])})
 
     return docs.select("doc_id", "text").mapInPandas(align, f"doc_id {dict(docs.dtypes)['doc_id']}, groups string, " + ", ".join(
         f"{c} bigint" for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")))

@@ -10,6 +10,9 @@ one, by sorting the index.
 from __future__ import annotations
 
 import io
+import json
+import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,12 +23,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .arrays import slices
 from .token_files import open_path
 
 #: The bytes of a record are checked in stretches of this length, many at a time.
 STRETCH = 512
 #: Words whose numbers a task remembers, and characters of a text that are encoded at a time.
-REMEMBERED, PIECE = 400_000, 1 << 20
+REMEMBERED, PIECE = 600_000, 1 << 20
+#: Latin letters, and a word of them with or without a mark behind it.
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+PLAIN = re.compile(f"({LETTERS})([.,;:!?]?)")
 INDEX = "doc_id bigint, file string, record int, offset bigint, n_tokens bigint, first_in_file bigint"
 
 
@@ -80,34 +87,59 @@ def frames(parts: list[bytes]) -> list[bytes]:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, remembering the numbers of words.
+    """Encodes texts with a tokenizer that ignores case and white space and sets letters apart from punctuation.
 
-    No token of such a tokenizer reaches over a space, so a text's numbers are those of its words.
+    No token of such a tokenizer reaches over a space, so a text's numbers are
+    those of its words, and those of a plain word are the same with and without
+    a mark behind it.  They are remembered.
     """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
-
-    def encode(self, text: str) -> bytes:
-        """Token numbers of the whole text as 32-bit integers, without special tokens around it."""
-        return b"".join(self._words(text[a:b].split(" ")) for a, b in self._pieces(text))
-
-    def _pieces(self, text: str) -> Iterator[tuple[int, int]]:
-        start = 0
-        while start < len(text):
-            end = text.find(" ", start + PIECE)
-            yield start, end if end > 0 else len(text)
-            start = end if end > 0 else len(text)
-
-    def _words(self, words: list[str]) -> bytes:
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new = list(set(words) - self.known.keys())
-            self.known |= {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True)}
-            return b"".join(map(self.known.__getitem__, words))
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        vocabulary, end = self.tokenizer.get_vocab(), json.loads(tokenizer)["model"]["end_of_word_suffix"]
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(end)]] = True
+        self.known: dict[str, bytes] = {}
+        self.units: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Token numbers of each whole text as 32-bit integers, without special tokens around them."""
+        owner, pieces = [], []
+        for i, text in enumerate(texts):
+            start = 0
+            while text and start < len(text):
+                end = text.find(" ", start + PIECE)
+                end = end if end > 0 else len(text)
+                owner.append(i)
+                pieces.append(text[start:end])
+                start = end
+        out: list[list[bytes]] = [[] for _ in texts]
+        for part in slices(pieces, PIECE):
+            for i, ids in zip(owner[part], self._words([p.split(" ") for p in pieces[part]]), strict=True):
+                out[i].append(ids)
+        return list(map(b"".join, out))
+
+    def _words(self, texts: list[list[str]]) -> list[bytes]:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+            self.units.clear()
+        new = {w: (m[1].lower(), m[2]) if (m := PLAIN.fullmatch(w)) else (w,) for w in set().union(*texts) if w not in self.known}
+        self._units({u for found in new.values() for u in found if u not in self.units})
+        for word, found in new.items():
+            self.known[word] = b"".join(map(self.units.__getitem__, found))
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+
+
+    def _units(self, units: set[str]) -> None:
+        """Learn new units.  Plain ones are encoded in one text: each ends with its only token that ends a word."""
+        plain = [u for u in units if re.fullmatch(LETTERS, u)]
+        rest = list(units.difference(plain))
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, dtype="<u4")
+        data, bounds = ids.tobytes(), [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+        self.units |= {u: data[x:y] for u, x, y in zip(plain, bounds[:-1], bounds[1:], strict=True)}
+        for unit, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self.units[unit] = np.array(found.ids, dtype="<u4").tobytes()
 
 
 @lru_cache
@@ -135,7 +167,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
         record = offset = first = 0
         with system.open_output_stream(f"{inner}/{name}") as out:
             for b in batches:
-                parts = [known.encode(text or "") + end for text in b["text"]]
+                parts = [ids + end for ids in known.encode(b["text"].tolist())]
                 framed = frames(parts)
                 out.write(b"".join(framed))
                 size, n = (np.array(list(map(len, x)), dtype=np.int64) for x in (framed, parts))

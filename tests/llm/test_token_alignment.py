@@ -46,9 +46,10 @@ def brute(texts: list[str | None]) -> list[tuple]:
 
 def test_alignment_equals_brute_force(spark, tmp_path, monkeypatch):
     rng = random.Random(11)
-    texts = [None, "", " ", "the same words", "the same words", "word " * 5000, *("".join(rng.choices(MORE, k=rng.randint(1, 30))) for _ in range(1500))]
+    texts = [None, "", " ", "the same words", "the same words", "word " * 5000, "x" + " " * 60_000 + "y", "\U0001f642" * 300, *("".join(rng.choices(MORE, k=rng.randint(1, 30))) for _ in range(1500))]
     rows = [(i, t, "clash") for i, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id bigint, text string, key string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(token_alignment, "SLICE", 50_000)
     monkeypatch.setattr(pair_counts, "SHARD", 500)
     monkeypatch.setattr(pair_counts, "LEAF", 20)
     got = {r.doc_id: tuple(r)[1:] for r in aligned_documents(spark, str(tmp_path)).collect()}

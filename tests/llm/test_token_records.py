@@ -49,9 +49,9 @@ def test_words_encode_as_whole_texts(monkeypatch):
     whole = Tokenizer.from_str(content)
     monkeypatch.setattr(records, "PIECE", 50)
     monkeypatch.setattr(records, "REMEMBERED", 100)
-    encode = records.WordEncoder(content).encode
-    for text in odd_texts(1500):
-        assert np.frombuffer(encode(text), dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+    texts = [None, *odd_texts(1500)]
+    for text, ids in zip(texts, records.WordEncoder(content).encode(texts), strict=True):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids, text
 
 
 def test_round_trip(spark, tmp_path):

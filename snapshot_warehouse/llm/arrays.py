@@ -73,8 +73,8 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(out)
 
 
-def slices(texts: list[str | None], characters: int) -> Iterator[slice]:
-    """Neighbouring texts that hold so many characters or a little more in all."""
+def slices(texts: list[str | bytes | None], characters: int) -> Iterator[slice]:
+    """Neighbouring texts that hold so many characters, or bytes, or a little more in all."""
     first = held = 0
     for i, text in enumerate(texts, 1):
         held += len(text or "")

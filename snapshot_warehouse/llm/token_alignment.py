@@ -2,9 +2,9 @@
 
 The places where tokens of both tokenizers end cut a text into groups; every
 token of one tokenizer is linked with every token of the other in its group.
-One pass over the texts counts how many documents hold each linked pair of
-numbers; a second one aligns the texts again and looks the counts up.  Many
-texts are aligned at a time, laid end to end.
+Texts are encoded once.  One pass over their tokens counts how many documents
+hold each linked pair of numbers; a second one aligns them again and looks the
+counts up.  Many texts are aligned at a time, laid end to end.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from ..session import store
 from .arrays import slices
 from .pair_counts import count_keys
 
@@ -62,11 +63,11 @@ def byte_level_encoding(content: str) -> tuple[tiktoken.Encoding, list[bytes]]:
 
 
 class Side:
-    """The tokens of one tokenizer in all texts of a slice."""
+    """The tokens of one tokenizer in many texts."""
 
-    def __init__(self, ids: list[np.ndarray], spelled: list[bytes], sizes: np.ndarray):
-        self.ids = np.concatenate([np.zeros(0, dtype=np.int64), *ids])
-        self.per_text = np.array(list(map(len, ids)), dtype=np.int64)
+    def __init__(self, tokens: list[bytes], dtype: np.dtype, sizes: np.ndarray):
+        self.ids = np.frombuffer(b"".join(tokens), dtype=dtype).astype(np.int64)
+        self.per_text = np.array(list(map(len, tokens)), dtype=np.int64) // dtype.itemsize
         self.ends = np.cumsum(sizes[self.ids])
 
     def group(self, other: Side) -> None:
@@ -89,6 +90,7 @@ class Aligner:
         self.spelled_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                           for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.sizes = [np.array(list(map(len, s)), dtype=np.int64) for s in (self.spelled_a, self.spelled_b)]
+        self.types = [np.min_scalar_type(len(s) - 1) for s in self.sizes]
         self.width = len(self.spelled_b)
         # The text of each number in a list of groups: followed by another of its side, or last of it.
         self.shown = [np.array([f"{i}{mark}" for mark in marks for i in range(len(s))], dtype=object) for marks, s in ((",|", self.spelled_a), (",;", self.spelled_b))]
@@ -98,16 +100,16 @@ class Aligner:
         """Whether white space goes on for so long that the fast encoder gives up on it."""
         return len(text) > BLANK and re.search(rf"\s{{{BLANK}}}", text) is not None
 
-    def align(self, texts: list[str | None]) -> tuple[Side, Side]:
-        """Both sides of all texts; one that either tokenizer changes has no tokens."""
-        ids_a, ids_b = [], []
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
+        """The numbers of each text's tokens by a and b; none where either tokenizer changes the text."""
         for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1), strict=True):
             data = " " + (text or "")
             a = [] if not text else self.patient.encode(data, add_special_tokens=False).ids if self._blank(data) else self.a.encode_ordinary(data)
             same = text and b"".join(map(self.spelled_a.__getitem__, a)) == data.encode() == b"".join(map(self.spelled_b.__getitem__, b))
-            ids_a.append(np.array(a if same else [], dtype=np.int64))
-            ids_b.append(np.array(b if same else [], dtype=np.int64))
-        one, other = Side(ids_a, self.spelled_a, self.sizes[0]), Side(ids_b, self.spelled_b, self.sizes[1])
+            yield (np.array(a, dtype=self.types[0]).tobytes(), np.array(b, dtype=self.types[1]).tobytes()) if same else (b"", b"")
+
+    def align(self, tokens_a: list[bytes], tokens_b: list[bytes]) -> tuple[Side, Side]:
+        one, other = (Side(*side) for side in zip((tokens_a, tokens_b), self.types, self.sizes, strict=True))
         one.group(other)
         other.group(one)
         return one, other
@@ -151,14 +153,26 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, n
 
 
-def linked_pairs(docs: DataFrame, a: str, b: bytes) -> DataFrame:
-    """How many rows of ``docs`` hold a pair of token numbers linked, counted by task: key, n."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, held = aligner(a, b), [(np.zeros(0, dtype=np.int64),) * 2]
+def encode_texts(docs: DataFrame, a: str, b: bytes) -> DataFrame:
+    """doc_id and the token numbers of each row's text by both tokenizers, as the bytes of the least integers that hold them."""
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = aligner(a, b)
         for batch in batches:
             texts = batch["text"].tolist()
             for part in slices(texts, SLICE):
-                pairs, text, _ = known.links(*known.align(texts[part]))
+                yield pd.DataFrame(known.encode(texts[part]), columns=["a", "b"]).assign(doc_id=batch["doc_id"].iloc[part].to_numpy())[["doc_id", "a", "b"]]
+
+    return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, a binary, b binary")
+
+
+def linked_pairs(tokens: DataFrame, a: str, b: bytes) -> DataFrame:
+    """How many rows of ``tokens`` hold a pair of token numbers linked, counted by task: key, n."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, held = aligner(a, b), [(np.zeros(0, dtype=np.int64),) * 2]
+        for batch in batches:
+            ids = batch["a"].tolist(), batch["b"].tolist()
+            for part in slices(ids[0], SLICE):
+                pairs, text, _ = known.links(*known.align(ids[0][part], ids[1][part]))
                 order = np.lexsort((text, pairs))
                 pairs, text = pairs[order], text[order]
                 new = np.append(True, (np.diff(pairs) != 0) | (np.diff(text) != 0))[: len(pairs)]
@@ -170,7 +184,7 @@ def linked_pairs(docs: DataFrame, a: str, b: bytes) -> DataFrame:
         if held:
             yield pd.DataFrame(dict(zip(("key", "n"), _merged(held), strict=True)))
 
-    return docs.select("text").mapInPandas(count, "key bigint, n bigint")
+    return tokens.select("a", "b").mapInPandas(count, "key bigint, n bigint")
 
 
 def align_tokens(docs: DataFrame, a: str, b: bytes) -> DataFrame:
@@ -183,7 +197,8 @@ def align_tokens(docs: DataFrame, a: str, b: bytes) -> DataFrame:
     the most frequent one of its token of a, ties included.  A null or empty
     text, and one that either tokenizer changes, has no tokens and no links.
     """
-    counts, width = count_keys(linked_pairs(docs, a, b)), aligner(a, b).width
+    tokens = store(encode_texts(docs, a, b), "tokens")
+    counts, width = count_keys(linked_pairs(tokens, a, b)), aligner(a, b).width
     # One row per entry of the vocabulary at most.
     most = counts.table(docs.sparkSession).groupBy(F.expr(f"key div {width}").alias("a")).agg(F.max("n").alias("n")).collect()
     top = np.zeros(len(aligner(a, b).spelled_a), dtype=np.int64)
@@ -193,9 +208,9 @@ def align_tokens(docs: DataFrame, a: str, b: bytes) -> DataFrame:
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = aligner(a, b)
         for batch in batches:
-            texts = batch["text"].tolist()
-            for part in slices(texts, SLICE):
-                one, other = known.align(texts[part])
+            ids = batch["a"].tolist(), batch["b"].tolist()
+            for part in slices(ids[0], SLICE):
+                one, other = known.align(ids[0][part], ids[1][part])
                 pairs, text, times = known.links(one, other)
                 distinct, where = np.unique(pairs, return_inverse=True)
                 n = counts.look_up(distinct)
@@ -206,5 +221,5 @@ def align_tokens(docs: DataFrame, a: str, b: bytes) -> DataFrame:
                                     "n_groups": total(group_text, 1), "n_links": total(text, times), "n_best": total(text, times * best[where]),
                                     "count_sum": total(text, times * n[where])})
 
-    return docs.select("doc_id", "text").mapInPandas(align, f"doc_id {dict(docs.dtypes)['doc_id']}, groups string, " + ", ".join(
+    return tokens.mapInPandas(align, f"doc_id {dict(docs.dtypes)['doc_id']}, groups string, " + ", ".join(
         f"{c} bigint" for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")))

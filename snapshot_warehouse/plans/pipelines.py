@@ -10,6 +10,9 @@ Warehouse layout under ``warehouse_dir``::
     staging/v=N/{staged, quarantine, file_counts}
     dims/v=N/{provider_dim, month_dim, load_counts, quarantine}
     fact_monthly/v=N/{facts/month_start=YYYY-MM-DD, months}
+
+A restatement after corrections publishes its facts beside the dimensions they
+point to: dims/v=N/{provider_dim, month_dim, facts, months, version_changes, ...}.
 """
 
 from __future__ import annotations
@@ -21,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import spec
-from ..functions.months import month_attributes, month_start
+from ..functions.months import is_year_month, month_attributes, month_start, strip_csv_suffix
 from ..operators import audit, scd2, staging
+from ..operators.deliveries import lines_in_force
 from ..operators.facts import fact_rows
-from ..session import materialise
-from ..sinks import published_versions, read_current, write_tables
+from ..operators.keys import assign_dense_keys
+from ..session import materialise, store
+from ..sinks import current_version, exists, published_versions, read_current, write_tables
 from ..sources.csv_folder import land_feed_folder
 from ..sources.files import csv_files
 from ..sources.tables import Warehouse, read_table, table_path
@@ -158,16 +163,18 @@ def transform_month(spark: SparkSession, staged: DataFrame, provider_dim: DataFr
                     warehouse_dir: str, month: str, exact: bool = False) -> DataFrame:
     """Apply staged month ``month`` ('YYYY-MM') to the published dimensions.
 
-    Refuses a month before the latest loaded one.  Quarantines rejected batch
+    Refuses a month before the latest loaded one, and one without staged lines,
+    in which every provider would look absent.  Quarantines rejected batch
     files, then writes the new provider and month dimensions and the move
     counts as one published version.  Returns the move counts.
     """
     dim, mdim = _current_dims(spark, warehouse_dir, provider_dim, month_dim)
-    m = _dt.date(int(month[:4]), int(month[5:7]), 1)
+    m = _month(month)
     latest = mdim.agg(F.max("month_start")).first()[0]
     if latest is not None and m < latest:
         raise MonthRefused(f"{month} precedes the latest loaded month {latest:%Y-%m}")
     batch_staged = materialise(staged.filter(F.col("report_month") == month))
+    scd2.batch_month(batch_staged)
     rejected = scd2.batch_rejections(batch_staged, exact)
     load = scd2.label_month(dim, scd2.batch_lines(batch_staged, exact), m, exact)
     load.labelled = materialise(load.labelled)
@@ -216,7 +223,7 @@ def catch_up_loads(spark: SparkSession, staged: DataFrame, provider_dim: DataFra
 
 
 def load_fact_monthly(spark: SparkSession, staged: DataFrame, warehouse_dir: str, months: list[str] | None = None,
-                      exact: bool = False, dim: DataFrame | None = None) -> DataFrame:
+                      exact: bool = False, dim: DataFrame | None = None, keep_unmatched: bool = False) -> DataFrame:
     """Write typed measures of accepted batch lines, keyed by the published dimension (or ``dim`` where
     none is published), partitioned by month.
 
@@ -231,25 +238,146 @@ def load_fact_monthly(spark: SparkSession, staged: DataFrame, warehouse_dir: str
     if months is None:
         months = [r[0] for r in staged.select("report_month").distinct().collect()]
     s = staged.filter(F.col("report_month").isin(months))
-    rejected = scd2.batch_rejections(s, exact).select("report_month", "file_id").distinct()
-    lines = (s.join(rejected, ["report_month", "file_id"], "left_anti")
-             .withColumn("month_start", month_start(F.col("report_month"))))
-    covered = spark.createDataFrame([(_dt.date(int(m[:4]), int(m[5:7]), 1),) for m in months], "month_start date")
-    write_tables(spark, f"{warehouse_dir}/fact_monthly", {"facts": fact_rows(lines, dim, exact), "months": covered.coalesce(1)},
-                 {"facts": ["month_start"]})
+    write_tables(spark, f"{warehouse_dir}/fact_monthly", _facts_of(s, dim, months, exact, keep_unmatched), {"facts": ["month_start"]})
     return read_facts(spark, warehouse_dir)
 
 
+def _month(text: str) -> _dt.date:
+    return _dt.date(int(text[:4]), int(text[5:7]), 1)
+
+
+def _facts_of(staged: DataFrame, dim: DataFrame, months: list[str], exact: bool, keep_unmatched: bool) -> dict[str, DataFrame]:
+    """The tables of a fact load: facts of the accepted lines, and the months it covers."""
+    rejected = scd2.batch_rejections(staged, exact).select("report_month", "file_id").distinct()
+    lines = (staged.join(rejected, ["report_month", "file_id"], "left_anti")
+             .withColumn("month_start", month_start(F.col("report_month"))))
+    covered = staged.sparkSession.createDataFrame([(_month(m),) for m in months], "month_start date")
+    return {"facts": fact_rows(lines, dim, exact, keep_unmatched), "months": covered.coalesce(1)}
+
+
+def fact_loads(spark: SparkSession, warehouse_dir: str) -> dict[_dt.date, str]:
+    """The load that holds each month's facts: the latest that covers it, be it a fact load or a restatement."""
+    number = lambda v: int(v.rpartition("=")[2])
+    restated = [v for v in published_versions(spark, f"{warehouse_dir}/dims") if exists(spark, f"{v}/facts")]
+    found: dict[_dt.date, str] = {}
+    for v in sorted([*published_versions(spark, f"{warehouse_dir}/fact_monthly"), *restated], key=number):
+        found |= {r[0]: v for r in spark.read.parquet(f"{v}/months").collect()}
+    return found
+
+
 def read_facts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The fact table: each month from the latest load that covers it.  Other loads' files of the month are pruned."""
-    seen: set[_dt.date] = set()
-    parts = []
-    for v in reversed(published_versions(spark, f"{warehouse_dir}/fact_monthly")):
-        new = {r[0] for r in spark.read.parquet(f"{v}/months").collect()} - seen
-        seen |= new
-        facts = spark.read.schema(FACT_SCHEMA).parquet(f"{v}/facts")
-        parts.append(facts.filter(F.col("month_start").isin(sorted(new)) if new else F.lit(False)))
-    return reduce(DataFrame.unionByName, parts).select("provider_key", "org_code", "month_start", *spec.MEASURES)
+    """The fact table: each month from the load that holds it.  Other loads' files of the month are pruned."""
+    held = fact_loads(spark, warehouse_dir)
+    parts = [spark.read.schema(FACT_SCHEMA).parquet(f"{v}/facts").filter(F.col("month_start").isin([m for m, w in held.items() if w == v]))
+             for v in sorted(set(held.values()))]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], FACT_SCHEMA)).select("provider_key", "org_code", "month_start", *spec.MEASURES)
+
+
+# -------------------------------------------------------------- corrections
+
+def reload_fact_month(spark: SparkSession, files: DataFrame, lines: DataFrame, warehouse_dir: str, month: str,
+                      exact: bool = False, dim: DataFrame | None = None) -> DataFrame:
+    """Replace one month's facts by those of ``files``, the deliveries now in force, and report what changed.
+
+    The month may be an old one, and may end up without facts.  The dimension
+    stays as it is; a line whose code has no version then is kept without a key.
+    Files that fail a check are quarantined under ``corrections``.  Other
+    months' files are not touched, which the report takes from the list of loads:
+    only months whose load changed are compared.  Columns: month_start,
+    rows_before, rows_after, rows_removed, rows_added, unmatched.
+    """
+    # An accepted file is named after its month, so no other file can hold any of its lines.
+    of_month = csv_files(files).filter(F.col("file_name") == month + spec.CSV_SUFFIX)
+    rows = store(lines_in_force(of_month, lines), "month-lines")
+    checks = store(staging.file_checks(of_month, rows), "month-checks")
+    staged = store(staging.stage_lines(checks, rows), "month-staged")
+    before, loads = read_facts(spark, warehouse_dir), fact_loads(spark, warehouse_dir)
+    write_tables(spark, f"{warehouse_dir}/corrections", {
+        "quarantine": staging.rejected_files(checks), "batch_quarantine": scd2.batch_rejections(staged, exact)})
+    after = load_fact_monthly(spark, staged, warehouse_dir, [month], exact, dim, keep_unmatched=True)
+    now = fact_loads(spark, warehouse_dir)
+    changed = [m for m in now if now[m] != loads.get(m)]
+    side = lambda df, n: df.select("*", F.lit(n).alias("side"))
+    both = side(before, 0).unionByName(side(after, 1))
+    old, new = F.count_if(F.col("side") == 0), F.count_if(F.col("side") == 1)
+    totals = both.groupBy("month_start").agg(old.alias("rows_before"), new.alias("rows_after"),
+                                             F.count_if((F.col("side") == 1) & F.col("provider_key").isNull()).alias("unmatched"))
+    moved = (both.filter(F.col("month_start").isin(changed)).groupBy("provider_key", "org_code", "month_start", *spec.MEASURES)
+             .agg((new - old).alias("more")).groupBy(F.col("month_start").alias("_month"))
+             .agg(F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("removed"), F.sum(F.greatest("more", F.lit(0))).alias("added")))
+    return (totals.join(moved, F.col("month_start") == F.col("_month"), "left")
+            .select("month_start", "rows_before", "rows_after", F.coalesce("removed", F.lit(0)).alias("rows_removed"),
+                    F.coalesce("added", F.lit(0)).alias("rows_added"), "unmatched"))
+
+
+def restate(spark: SparkSession, files: DataFrame, loaded_files: DataFrame, lines: DataFrame, provider_dim: DataFrame,
+            month_dim: DataFrame, warehouse_dir: str, exact: bool = False) -> DataFrame:
+    """Make dimensions and facts read as if ``files``, the deliveries now in force, had been the only ones.
+
+    ``provider_dim`` and ``month_dim`` are the dimensions from before the first
+    month that deliveries can change, ``loaded_files`` the deliveries that the
+    published warehouse was first built from.  All later months are replayed, so
+    they are judged against corrected earlier ones.  A version that stood before
+    keeps its key and load time; a withdrawn key is never given out again.  The
+    new dimensions, the facts of the months that may differ, the versions that
+    were added, changed or withdrawn, and the rejected files are published in one
+    step, and nothing is when nothing changed.  Returns the provider dimension.
+    """
+    root = f"{warehouse_dir}/dims"
+    current = read_current(spark, root, "provider_dim")
+    if current is None:
+        raise ValueError("no published provider dimension to restate")
+    last, names = current_version(spark, root), ["file_id", "file_name"]
+    known = spark.read.parquet(f"{last}/files") if exists(spark, f"{last}/files") else loaded_files.select(names)
+    now = csv_files(files).select(names)
+    swapped = now.exceptAll(csv_files(known)).union(csv_files(known).exceptAll(now)).select(strip_csv_suffix("file_name").alias("month")).distinct()
+    months = {_month(r[0]) for r in swapped.filter(is_year_month(F.col("month"))).collect()}
+    if not months:
+        return current
+    rows = lines_in_force(files, lines)
+    checks = store(staging.file_checks(files, rows), "restated-checks")
+    staged = store(staging.stage_lines(checks, rows), "restated-lines")
+    c = scd2.catch_up_load(provider_dim, month_dim, staged, _now(), exact)
+
+    top = provider_dim.agg(F.max("provider_key")).first()[0] or 0
+    highest = spark.read.schema(DIM_SCHEMA).parquet(*(f"{v}/provider_dim" for v in published_versions(spark, root))).agg(F.max("provider_key")).first()[0] or 0
+    stood = current.filter(F.col("provider_key") > top).select("org_code", "valid_from", F.col("provider_key").alias("old_key"), F.col("load_timestamp").alias("old_time"))
+    opened = store(c.dimension.filter(F.col("provider_key") > top).join(stood, ["org_code", "valid_from"], "left"), "restated-versions")
+    again = opened.filter("old_key IS NOT NULL").withColumns({"provider_key": F.col("old_key"), "load_timestamp": F.col("old_time")})
+    added = assign_dense_keys(opened.filter("old_key IS NULL").drop("provider_key"), ["valid_from"], "org_code", int(highest))
+    dimension = store(reduce(DataFrame.unionByName, [df.select(*spec.DIM_COLUMNS) for df in (
+        c.dimension.filter(F.col("provider_key") <= top), again, added)]), "restated-dimension")
+
+    report = store(version_changes(current, dimension), "version-changes")
+    loaded = _add_months(month_dim, c.months)
+    spans = report.select(F.explode("months_from_to").alias("s")).select("s.*").distinct()
+    every = loaded.select("month_start").union(spark.createDataFrame([(m,) for m in fact_loads(spark, warehouse_dir)], "month_start date")).distinct()
+    months |= {r[0] for r in every.join(spans, (F.col("month_start") >= F.col("from")) & (F.col("month_start") < F.col("to"))).select("month_start").distinct().collect()}
+    first = month_dim.agg(F.max("month_start")).first()[0]
+    due = [f"{m:%Y-%m}" for m in sorted(months) if first is None or m > first]
+    s = staged.filter(F.col("report_month").isin(due))
+    write_tables(spark, root, {
+        "provider_dim": dimension, "month_dim": loaded, "files": now, "version_changes": report.drop("months_from_to"),
+        "quarantine": staging.rejected_files(checks), "batch_quarantine": scd2.batch_rejections(s, exact),
+        **_facts_of(s, dimension, due, exact, keep_unmatched=False)}, {"facts": ["month_start"]})
+    return read_current(spark, root, "provider_dim")
+
+
+def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Versions added, changed and withdrawn between two states of a dimension, matched by key.
+
+    months_from_to holds the spans of months in which another version than before is valid.
+    """
+    columns = [c for c in spec.DIM_COLUMNS if c not in ("provider_key", "load_timestamp")]
+    side = lambda df, name: df.select("provider_key", F.struct(*columns).alias(name))
+    both = side(before, "old").join(side(after, "new"), "provider_key", "full_outer")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "withdrawn").when(F.col("old") != F.col("new"), "changed")
+    span = lambda a, b: F.array(F.struct(a.alias("from"), b.alias("to")))
+    ends = [f("old.valid_to", "new.valid_to") for f in (F.least, F.greatest)]
+    version = F.coalesce("new", "old")
+    return (both.withColumn("change", change).filter("change IS NOT NULL")
+            .select("change", "provider_key", *[version[c].alias(c) for c in columns],
+                    F.when(F.col("change") == "changed", span(*ends)).otherwise(span(version["valid_from"], version["valid_to"])).alias("months_from_to")))
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import spec
-from ..operators import audit, graph, metrics, scd2, staging
+from ..operators import audit, deliveries, graph, metrics, scd2, staging
 from ..sources import files
 from ..session import materialise, scratch_path
 from ..sinks import read_current
-from ..sources.tables import Warehouse
+from ..sources.tables import Warehouse, read_table
 from . import pipelines
 
 DEFAULT_MONTH = "2023-01"
@@ -171,9 +171,8 @@ def _staged_month(w: Warehouse, month: str) -> DataFrame:
 
 def month_load(w: Warehouse, month: str = DEFAULT_MONTH, exact: bool = False) -> scd2.MonthLoad:
     """The labelled join of month ``month`` ('YYYY-MM') against the stored dimension."""
-    batch = scd2.batch_lines(_staged_month(w, month), exact)
-    m = _dt.date(int(month[:4]), int(month[5:7]), 1)
-    return scd2.label_month(w.provider_dim, batch, m, exact)
+    staged = _staged_month(w, month)
+    return scd2.label_month(w.provider_dim, scd2.batch_lines(staged, exact), scd2.batch_month(staged), exact)
 
 
 def changed_providers(spark, tables_dir, month: str = DEFAULT_MONTH):
@@ -260,13 +259,52 @@ def version_reason_counts(spark, tables_dir):
 
 def load_fact_monthly(spark, tables_dir):
     """Load every pending month, then its facts, and return the fact table."""
-    w, target = _wh(spark, tables_dir), scratch_path(spark, "warehouse")
-    staged = _staged_once(w)
+    return _loaded_warehouse(_wh(spark, tables_dir), scratch_path(spark, "warehouse"))
+
+
+# -------------------------------------------------------------- corrections
+
+def _deliveries(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
+    """All deliveries, repeated ones too, with their place in their series; and all their lines."""
+    t = lambda name: read_table(spark, tables_dir, name)
+    classified = deliveries.classify_deliveries(t("feed_files").unionByName(t("redelivered_files")), t("file_checksums"))
+    return classified, t("return_rows").unionByName(t("redelivered_rows"))
+
+
+def classify_deliveries(spark, tables_dir):
+    """Which deliveries of each monthly file are corrections or resends, and which one is in force."""
+    return _deliveries(spark, tables_dir)[0].select("file_id", "feed", "file_name", "delivery_no", "status", "in_force")
+
+
+def correction_changes(spark, tables_dir):
+    """What each corrected file changed, by organisation code, against the delivery before it."""
+    return deliveries.correction_changes(*_deliveries(spark, tables_dir))
+
+
+def _loaded_warehouse(w: Warehouse, target: str) -> DataFrame:
+    """Load all pending months and their facts into ``target``, and return the fact table."""
+    spark, staged = w.feed_files.sparkSession, _staged_once(w)
     counts = pipelines.catch_up_loads(spark, staged, w.provider_dim, w.month_dim, target)
     months = [f"{r['month_start']:%Y-%m}" for r in counts.select("month_start").collect()]
     return pipelines.load_fact_monthly(spark, staged, target, months, dim=w.provider_dim)
 
 
+def fact_month_reload(spark, tables_dir, month: str = "2024-06"):
+    """Reload one month's facts from the files now in force, and report what changed in every month."""
+    w, target = _wh(spark, tables_dir), scratch_path(spark, "warehouse")
+    _loaded_warehouse(w, target)
+    classified, lines = _deliveries(spark, tables_dir)
+    return pipelines.reload_fact_month(spark, classified.filter("in_force"), lines, target, month, dim=w.provider_dim)
+
+
+def restate_after_corrections(spark, tables_dir):
+    """The provider dimension as if corrected files had been right from the start, published with the facts they change."""
+    w, target = _wh(spark, tables_dir), scratch_path(spark, "warehouse")
+    _loaded_warehouse(w, target)
+    classified, lines = _deliveries(spark, tables_dir)
+    return pipelines.restate(spark, classified.filter("in_force"), w.feed_files, lines, w.provider_dim, w.month_dim, target)
+
+
 def provider_as_of(spark, tables_dir):
     w = _wh(spark, tables_dir)
     return metrics.provider_as_of(w.provider_dim, w.month_dim)

@@ -95,33 +95,35 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
 def _still_apart(groups: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs (a, b) of different components c within a group of rows (key, a, c, size, bits) that may be linked.
 
-    With closest, only the pair that differs least is given for any two
-    components of a group.  Groups are cut in blocks, and each pair of blocks is compared by itself, so a task holds two blocks at most.
+    With closest, each component gives one pair: that of the foreign document
+    which differs least from one of its own.  Groups are cut in blocks, and each
+    pair of blocks is compared by itself, so a task holds two blocks at most.
     """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            pairs = [np.empty((0, 2), dtype=np.int64)]
+            found = [np.empty((0, 4), dtype=np.int64)]
             for rows in b["rows"]:
                 a, c, size = (np.array([r[k] for r in rows], dtype=np.int64) for k in ("a", "c", "size"))
                 bits = differing_bits([r["bits"] for r in rows])
                 maybe = bits * (100 + percent) <= (100 - percent) * (size[:, None] + size)
-                i, j = np.nonzero(maybe & (c[:, None] != c) & (a[:, None] > a))
+                i, j = np.nonzero(maybe & (c[:, None] != c) & (closest | (a[:, None] > a)))
                 if closest:
-                    one, other = np.minimum(c[i], c[j]), np.maximum(c[i], c[j])
-                    order = np.lexsort((bits[i, j], other, one))
-                    new = np.ones(len(order), dtype=bool)
-                    new[1:] = (np.diff(one[order]) != 0) | (np.diff(other[order]) != 0)
-                    i, j = i[order[new]], j[order[new]]
-                pairs.append(np.column_stack([a[i], a[j]]))
-            yield pd.DataFrame(np.unique(np.concatenate(pairs), axis=0), columns=["a", "b"])
+                    order = np.lexsort((np.minimum(a[i], a[j]), np.maximum(a[i], a[j]), bits[i, j], c[i]))
+                    first = order[np.append(True, np.diff(c[i][order]) != 0)[: len(order)]]
+                    i, j = i[first], j[first]
+                found.append(np.column_stack([c[i] if closest else np.zeros_like(i), bits[i, j], np.maximum(a[i], a[j]), np.minimum(a[i], a[j])]))
+            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["c", "differ", "a", "b"])
 
     blocks = groups.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     mine = F.pmod(F.xxhash64("a"), F.col("blocks"))
-    return (groups.join(blocks, "key").withColumn("mine", mine)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-            .groupBy("key", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"))
-            .agg(F.collect_list(F.struct("a", "c", "size", "bits")).alias("rows"))
-            .select("rows").mapInPandas(compare, "a bigint, b bigint").distinct())
+    pairs = (groups.join(blocks, "key").withColumn("mine", mine)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .groupBy("key", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"))
+             .agg(F.collect_list(F.struct("a", "c", "size", "bits")).alias("rows"))
+             .select("rows").mapInPandas(compare, "c bigint, differ bigint, a bigint, b bigint"))
+    if closest:
+        pairs = pairs.groupBy("c").agg(F.min(F.struct("differ", "a", "b")).alias("pair")).select("pair.*")
+    return pairs.select("a", "b").distinct()
 
 
 def _sketched(known: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -170,14 +172,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     leads = member.join(member.groupBy("key").agg(F.min("a").alias("b")), "key").where("a != b")
     first = leads.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
     links = _verified(known, store(first, "pairs"), words, percent)
-    # Then only documents that share a word and are still apart: first the closest of any two components, which
-    # joins those that belong together, then every pair that is left.
-    for closest in (True, False):
+    # Then only documents that share a word and are still apart: each component is joined with the closest other one for
+    # as long as that links any, which gathers a family however large it is, and then every pair that is left is compared.
+    closest, apart = True, member.join(bits, "a")
+    while True:
         found = connected_components(links).withColumnRenamed("node", "a")
-        apart = member.join(found, "a", "left").select("key", "a", F.coalesce("component", "a").alias("c"))
+        apart = apart.drop("c").join(found, "a", "left").withColumn("c", F.coalesce("component", "a")).drop("component")
         mixed = apart.groupBy("key").agg(F.min("c").alias("x"), F.max("c").alias("y")).where("x != y").select("key")
-        apart = store(apart.join(mixed, "key").join(bits, "a"), "apart")
-        links = links.union(_verified(known, store(_still_apart(apart, percent, closest), "pairs"), words, percent))
+        apart = store(apart.join(mixed, "key"), "apart")
+        new = _verified(known, store(_still_apart(apart, percent, closest), "pairs"), words, percent)
+        links = links.union(new)
+        if not closest:
+            break
+        closest = not new.isEmpty()
     component = connected_components(links).withColumnRenamed("node", "same")
     return (docs.where("doc_id IS NULL").select("doc_id", F.lit(None).cast("bigint").alias("n_shingles"), F.lit(None).cast("bigint").alias("component_id"))
             .union(sets.join(component, "same", "left").select("doc_id", "n_shingles", F.coalesce("component", "same"))))

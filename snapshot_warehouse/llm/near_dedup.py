@@ -92,8 +92,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
                  .mapInPandas(verify, "a bigint, b bigint"), "links")
 
 
-def _still_apart(groups: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Pairs (a, b) of different components c within a group of rows (key, a, c, size, bits) that may be linked.
+def _still_apart(groups: DataFrame, bits: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs (c, a, b) of different components c within a group of rows (key, a, c) that may be linked.
 
     With closest, each component gives one pair: that of the foreign document
     which differs least from one of its own.  Groups are cut in blocks, and each
@@ -116,14 +116,14 @@ def _still_apart(groups: DataFrame, percent: int, closest: bool) -> DataFrame:
 
     blocks = groups.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     mine = F.pmod(F.xxhash64("a"), F.col("blocks"))
-    pairs = (groups.join(blocks, "key").withColumn("mine", mine)
+    pairs = (groups.join(blocks, "key").join(bits, "a").withColumn("mine", mine)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
              .groupBy("key", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"))
              .agg(F.collect_list(F.struct("a", "c", "size", "bits")).alias("rows"))
              .select("rows").mapInPandas(compare, "c bigint, differ bigint, a bigint, b bigint"))
     if closest:
-        pairs = pairs.groupBy("c").agg(F.min(F.struct("differ", "a", "b")).alias("pair")).select("pair.*")
-    return pairs.select("a", "b").distinct()
+        pairs = pairs.groupBy("c").agg(F.min(F.struct("differ", "a", "b")).alias("pair")).select("c", "pair.*")
+    return pairs.select("c", "a", "b").distinct()
 
 
 def _sketched(known: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -174,17 +174,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = _verified(known, store(first, "pairs"), words, percent)
     # Then only documents that share a word and are still apart: each component is joined with the closest other one for
     # as long as that links any, which gathers a family however large it is, and then every pair that is left is compared.
-    closest, apart = True, member.join(bits, "a")
+    # A component without such a pair has none later either, and is done with.
+    closest, apart = True, member
     while True:
         found = connected_components(links).withColumnRenamed("node", "a")
-        apart = apart.drop("c").join(found, "a", "left").withColumn("c", F.coalesce("component", "a")).drop("component")
+        apart = apart.join(found, "a", "left").select("key", "a", F.coalesce("component", "a").alias("c"))
         mixed = apart.groupBy("key").agg(F.min("c").alias("x"), F.max("c").alias("y")).where("x != y").select("key")
         apart = store(apart.join(mixed, "key"), "apart")
-        new = _verified(known, store(_still_apart(apart, percent, closest), "pairs"), words, percent)
+        pairs = store(_still_apart(apart, bits, percent, closest), "pairs")
+        new = _verified(known, pairs.select("a", "b").distinct(), words, percent)
         links = links.union(new)
         if not closest:
             break
-        closest = not new.isEmpty()
+        closest, apart = not new.isEmpty(), apart.join(pairs.select("c").distinct(), "c", "left_semi").select("key", "a")
     component = connected_components(links).withColumnRenamed("node", "same")
     return (docs.where("doc_id IS NULL").select("doc_id", F.lit(None).cast("bigint").alias("n_shingles"), F.lit(None).cast("bigint").alias("component_id"))
             .union(sets.join(component, "same", "left").select("doc_id", "n_shingles", F.coalesce("component", "same"))))
@@ -200,8 +202,8 @@ def similar_pairs(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     """
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     _, member, bits = _sketched(known, words, percent)
-    groups = store(member.withColumn("c", F.col("a")).join(bits, "a"), "groups")
-    return _verified(known, store(_still_apart(groups, percent, closest=False), "pairs"), words, percent)
+    pairs = store(_still_apart(member.withColumn("c", F.col("a")), bits, percent, closest=False), "pairs")
+    return _verified(known, pairs.select("a", "b"), words, percent)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

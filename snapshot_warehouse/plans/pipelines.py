@@ -199,7 +199,6 @@ def catch_up_loads(spark: SparkSession, staged: DataFrame, provider_dim: DataFra
     nothing was due).
     """
     dim, mdim = _current_dims(spark, warehouse_dir, provider_dim, month_dim)
-    staged = materialise(staged)
     c = scd2.catch_up_load(dim, mdim, staged, _now(), exact)
     if not c.months:
         return spark.createDataFrame([], "month_start date, staged bigint, changed bigint, new bigint, "

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import spec
 from ..operators import audit, deliveries, graph, metrics, scd2, staging
 from ..sources import files
-from ..session import materialise, scratch_path
+from ..session import scratch_path, store
 from ..sinks import read_current
 from ..sources.tables import Warehouse, read_table
 from . import pipelines
@@ -39,12 +39,12 @@ _STAGING_TABLES: dict[tuple[str, str], DataFrame] = {}
 
 def _staged_once(w: Warehouse) -> DataFrame:
     """The staging table downstream jobs read: computed once per session and
-    tables folder, and kept as a checkpoint in the shared checkpoint folder,
-    as the staging pipeline keeps it as a written table."""
+    tables folder, and written to the shared checkpoint folder, so that each
+    job reads only the columns it uses."""
     spark = w.feed_files.sparkSession
     key = (spark.sparkContext.applicationId, w.source)
     if key not in _STAGING_TABLES or w.source is None:
-        _STAGING_TABLES[key] = materialise(_staged(w))
+        _STAGING_TABLES[key] = store(_staged(w), "staged")
     return _STAGING_TABLES[key]
 
 
@@ -166,7 +166,7 @@ def _staged_month(w: Warehouse, month: str) -> DataFrame:
     """Staged lines of one month: an accepted file is named after its month, so no other file is read into the checks."""
     files_of_month = w.feed_files.filter(F.col("file_name") == month + spec.CSV_SUFFIX)
     rows = w.return_rows.join(files_of_month.select("file_id"), "file_id", "left_semi")
-    return materialise(staging.stage_feed_files(files_of_month, rows))
+    return store(staging.stage_feed_files(files_of_month, rows), "staged-month")
 
 
 def month_load(w: Warehouse, month: str = DEFAULT_MONTH, exact: bool = False) -> scd2.MonthLoad:

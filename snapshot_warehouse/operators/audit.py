@@ -16,6 +16,8 @@ identity for recode matching.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -253,6 +255,15 @@ def change_summary(spark, counts: dict[str, int] | None = None, reports: dict[st
                                  "category string, count bigint")
 
 
+def feed_summary(feed_files: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+    """``change_summary`` for each feed with at least one CSV file, zeros included."""
+    label = dict(zip(("recoded", "renamed_or_reparented", "added_codes", "removed_codes", "reappeared_codes"), spec.SUMMARY_CATEGORIES))
+    found = reduce(DataFrame.unionByName, [df.groupBy("feed").agg(F.count("*").alias("n")).withColumn("category", F.lit(label[k]))
+                                           for k, df in reports.items()])
+    every = csv_files(feed_files).select("feed").distinct().select("feed", F.explode(F.lit(spec.SUMMARY_CATEGORIES)).alias("category"))
+    return every.join(found, ["feed", "category"], "left").select("feed", "category", F.coalesce("n", F.lit(0)).cast("bigint").alias("count"))
+
+
 class AuditReports:
     """All audit outputs of a delivery log and its lines, sharing one pair table."""
 

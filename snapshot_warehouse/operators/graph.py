@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import code_key
 from ..session import store
 
 
@@ -83,6 +84,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select("node", F.coalesce("b", "node").alias("component")))
 
 
+def recode_trails(recoded: DataFrame, code: str | None = None) -> DataFrame:
+    """(code_key, trail_code) for codes that plain recodes of any feed connect, in either direction.
+
+    Codes are compared without case and trailing spaces; trail_code is the least
+    code of the trail.  With ``code``, only that code's trail is walked, one link
+    further each round, and a code without recodes is its own trail.
+    """
+    links = recoded.select(code_key("previous_org_code").alias("a"), code_key("current_org_code").alias("b")).distinct()
+    if code is None:
+        return connected_components(links).select(F.col("node").alias("code_key"), F.col("component").alias("trail_code"))
+    links = store(links.union(links.select("b", "a")), "recode-links")
+    found = step = recoded.sparkSession.range(1).select(code_key(F.lit(code)).alias("code_key"))
+    while not step.isEmpty():
+        ahead = links.join(step, links["a"] == step["code_key"]).select(F.col("b").alias("code_key")).distinct()
+        step = store(ahead.join(found, "code_key", "left_anti"), "trail-step")
+        found = store(found.union(step), "trail")
+    return found.select("code_key", F.lit(found.agg(F.min("code_key")).first()[0]).alias("trail_code"))
+
+
 def identity_clusters(all_recodes: DataFrame) -> DataFrame:
     """Connected components of each feed's recode graph (plain and ambiguous recodes)."""
     node = lambda c: F.struct("feed", F.col(c).alias("code"))

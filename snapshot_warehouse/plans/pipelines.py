@@ -7,6 +7,7 @@ tables into a new version folder and publishes them in one step
 
 Warehouse layout under ``warehouse_dir``::
 
+    landed/v=N/files
     staging/v=N/{staged, quarantine, file_counts}
     dims/v=N/{provider_dim, month_dim, load_counts, quarantine}
     fact_monthly/v=N/{facts/month_start=YYYY-MM-DD, months}
@@ -18,6 +19,8 @@ point to: dims/v=N/{provider_dim, month_dim, facts, months, version_changes, ...
 from __future__ import annotations
 
 import datetime as _dt
+import warnings
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,14 +62,15 @@ def _now() -> _dt.datetime:
 
 # ------------------------------------------------------------------ landing
 
-def land_files(spark: SparkSession, folder: str, tables_dir: str) -> DataFrame:
+def land_files(spark: SparkSession, folder: str, tables_dir: str, null_tokens: Sequence[str] = spec.NULL_TOKENS) -> DataFrame:
     """Turn a folder of delivered files, ``<folder>/<feed>/<file>``, into the tables that every job reads.
 
     Writes feed_files and return_rows under ``tables_dir``, which must not hold
-    them yet.  Returns the delivery log.
+    them yet.  Lines are ordered by file, so that a job on some files skips the
+    rest of the table.  Returns the delivery log.
     """
-    log, lines = land_feed_folder(spark, folder)
-    lines.write.parquet(table_path(tables_dir, "return_rows"))
+    log, lines = land_feed_folder(spark, folder, null_tokens)
+    lines.repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no").write.parquet(table_path(tables_dir, "return_rows"))
     log.write.parquet(table_path(tables_dir, "feed_files"))
     return read_table(spark, tables_dir, "feed_files")
 
@@ -395,6 +399,24 @@ def load_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str) ->
     return counts
 
 
+def load_feed_folder(spark: SparkSession, folder: str, warehouse_dir: str, null_tokens: Sequence[str] = spec.NULL_TOKENS) -> DataFrame:
+    """From a folder of delivered files, ``<folder>/<feed>/<file>``, to published dimensions and facts.
+
+    Lists every file with its size and header under ``landed``, stages the CSV
+    files that pass all checks, quarantines the others with each failed check, and
+    loads the months that are due; a new warehouse starts from empty dimensions.
+    Returns the staged lines per file.
+    """
+    log, lines = land_feed_folder(spark, folder, null_tokens)
+    write_tables(spark, f"{warehouse_dir}/landed", {"files": log})
+    counts = stage_files(spark, read_current(spark, f"{warehouse_dir}/landed", "files"), lines, warehouse_dir)
+    create_tables(spark, warehouse_dir)
+    staged = read_current(spark, f"{warehouse_dir}/staging", "staged")
+    catch_up_loads(spark, staged, None, None, warehouse_dir)
+    load_fact_monthly(spark, staged, warehouse_dir)
+    return counts
+
+
 # -------------------------------------------------------------------- audit
 
 def audit_keys(spark: SparkSession, feed_files: DataFrame, return_rows: DataFrame, out_dir: str) -> DataFrame:
@@ -417,3 +439,23 @@ def audit_keys(spark: SparkSession, feed_files: DataFrame, return_rows: DataFram
     tables["null_code_lines"] = a.null_code_lines()
     v = write_tables(spark, out_dir, tables)
     return spark.read.parquet(f"{v}/summary")
+
+
+def audit_feed_folder(spark: SparkSession, folder: str, out_dir: str, null_tokens: Sequence[str] = spec.NULL_TOKENS) -> DataFrame:
+    """Audit the business keys of each feed of a folder of delivered files, and summarise the changes per feed.
+
+    Nothing is staged, so files that staging rejects are audited too.  A CSV file
+    without a code column, or without bytes, is skipped with a warning that names
+    it.  Writes each non-empty report and the summary; nothing when no feed has
+    changes.  Returns the summary: feed, category and count, zeros included.
+    """
+    log, lines = land_feed_folder(spark, folder, null_tokens)
+    log = store(log, "landed-files")
+    for f in audit.resolve_headers(log).filter("skipped").orderBy("feed", "file_name").collect():
+        warnings.warn(f"{f['feed']}/{f['file_name']} is not audited: it has no organisation code column")
+    reports = {k: store(v, k) for k, v in audit.AuditReports(log, lines).materialise().reports().items()}
+    summary = store(audit.feed_summary(log, reports), "feed-summary")
+    found = {k: df for k, df in reports.items() if not df.isEmpty()}
+    if found:
+        write_tables(spark, out_dir, {**found, "summary": summary})
+    return summary

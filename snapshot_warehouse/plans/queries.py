@@ -162,11 +162,19 @@ def extend_month_dim(spark, tables_dir):
 
 # ---------------------------------------------------------------- one month
 
+def month_lines(files_of_month: DataFrame, return_rows: DataFrame) -> DataFrame:
+    """Landed lines of one month's files, of which each feed has one.
+
+    Their numbers are part of the plan, so the scan skips the parts of the line
+    table whose statistics rule them out.
+    """
+    return return_rows.filter(F.col("file_id").isin([r[0] for r in files_of_month.select("file_id").collect()]))
+
+
 def _staged_month(w: Warehouse, month: str) -> DataFrame:
     """Staged lines of one month: an accepted file is named after its month, so no other file is read into the checks."""
     files_of_month = w.feed_files.filter(F.col("file_name") == month + spec.CSV_SUFFIX)
-    rows = w.return_rows.join(files_of_month.select("file_id"), "file_id", "left_semi")
-    return store(staging.stage_feed_files(files_of_month, rows), "staged-month")
+    return store(staging.stage_feed_files(files_of_month, month_lines(files_of_month, w.return_rows)), "staged-month")
 
 
 def month_load(w: Warehouse, month: str = DEFAULT_MONTH, exact: bool = False) -> scd2.MonthLoad:
@@ -305,6 +313,23 @@ def restate_after_corrections(spark, tables_dir):
     return pipelines.restate(spark, classified.filter("in_force"), w.feed_files, lines, w.provider_dim, w.month_dim, target)
 
 
+def attendances_by_current_parent(spark, tables_dir):
+    """Monthly attendances per parent organisation: as organised at the time, and under today's parents."""
+    w, target = _wh(spark, tables_dir), scratch_path(spark, "warehouse")
+    facts = _loaded_warehouse(w, target)
+    published = read_current(spark, f"{target}/dims", "provider_dim")
+    return metrics.attendances_by_current_parent(facts, w.provider_dim if published is None else published)
+
+
+def version_history_by_code(spark, tables_dir, code: str | None = None):
+    """Every dimension version with the months it covered, by trails of recoded codes; with ``code``, only its trail."""
+    w, target = _wh(spark, tables_dir), scratch_path(spark, "warehouse")
+    pipelines.catch_up_loads(spark, _staged_once(w), w.provider_dim, w.month_dim, target)
+    dim, months = (read_current(spark, f"{target}/dims", t) for t in ("provider_dim", "month_dim"))
+    trails = graph.recode_trails(recoded(spark, tables_dir), code)
+    return metrics.version_history(w.provider_dim if dim is None else dim, w.month_dim if months is None else months, trails, code is not None)
+
+
 def provider_as_of(spark, tables_dir):
     w = _wh(spark, tables_dir)
     return metrics.provider_as_of(w.provider_dim, w.month_dim)

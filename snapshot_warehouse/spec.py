@@ -75,6 +75,10 @@ CSV_SUFFIX = ".csv"
 OPEN_END = "9999-12-31"
 ABSENT_MONTHS = 2
 
+# Texts that stand for a missing value in delivered CSV files.
+NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+               "NULL", "NaN", "None", "n/a", "nan", "null"]
+
 # Why a dimension version opened, in surrogate-key order.
 REASON_CHANGE = "Attribute change"
 REASON_NEW = "New provider"

@@ -5,8 +5,11 @@ from __future__ import annotations
 import csv
 import os
 
+import pytest
+
 from snapshot_warehouse import spec
 from snapshot_warehouse.__main__ import main
+from snapshot_warehouse.plans.pipelines import audit_feed_folder
 from snapshot_warehouse.sinks import read_current
 from snapshot_warehouse.sources.csv_folder import read_feed_folder
 
@@ -80,3 +83,44 @@ def test_files_on_disk_become_a_published_warehouse(spark, tmp_path):
     main(["audit", tables, str(tmp_path / "audit")])
     found = read_current(spark, str(tmp_path / "audit"), "recoded").collect()
     assert [(r.previous_org_code, r.current_org_code) for r in found] == [("B2", "C3")]
+
+
+def test_null_texts_are_a_parameter(spark, tmp_path):
+    """Invented cells: missing-value texts, quoted or not, and texts that only resemble them."""
+    root = str(tmp_path / "feeds")
+    os.makedirs(f"{root}/f1")
+    with open(f"{root}/f1/2025-05.csv", "w") as fh:
+        fh.write('Period,Org Code,Org name,Parent Org\nNA,"NA",na,"n/a"\n,"", NA,NULL\n')
+    read = lambda *a: [(r.period, r.org_code, r.org_name, r.parent_org) for r in read_feed_folder(spark, root, *a).orderBy("line_no").collect()]
+    assert read() == [("NA", "NA", "na", "n/a"), (None, None, " NA", "NULL")]
+    assert read(spec.NULL_TOKENS) == [(None, None, "na", None), (None, None, " NA", None)]
+    assert read(["NA"]) == [(None, None, "na", "n/a"), ("", "", " NA", "NULL")]
+
+
+def test_a_folder_becomes_dimensions_and_an_audit_in_one_command_each(spark, tmp_path):
+    """Invented feeds: one with a recode, one without changes, and files without codes or bytes."""
+    root, warehouse, reports = (str(tmp_path / n) for n in ("feeds", "warehouse", "reports"))
+    lines = lambda month, codes: [[f"MSitAE-{month}-2025", c, "NA" if c == "Q9" else "North", "Alpha", "5", *["0"] * 17] for c in codes] + [
+        ["TOTAL", "", "", "", "5", *["0"] * 17]]
+    _write(f"{root}/f1/2025-01.csv", spec.SOURCE_HEADERS, lines("JANUARY", ["A1", "Q9"]))
+    _write(f"{root}/f1/2025-02.csv", spec.SOURCE_HEADERS, lines("FEBRUARY", ["B2", "Q9"]))
+    _write(f"{root}/f2/2025-01.csv", ["Comment"], [["no codes"]])
+    open(f"{root}/f2/2025-02.csv", "w").close()
+    main(["load-folder", root, warehouse])
+    dims = lambda w: {(r.org_code, r.parent_org, str(r.valid_from)) for r in read_current(spark, f"{w}/dims", "provider_dim").collect()}
+    assert dims(warehouse) == {("A1", "North", "2025-01-01"), ("B2", "North", "2025-02-01"), ("Q9", None, "2025-01-01")}
+    assert {(r.feed, r.file_name, r.byte_size > 0) for r in read_current(spark, f"{warehouse}/landed", "files").collect()} == {
+        ("f1", "2025-01.csv", True), ("f1", "2025-02.csv", True), ("f2", "2025-01.csv", True), ("f2", "2025-02.csv", False)}
+    assert {r.feed for r in read_current(spark, f"{warehouse}/staging", "quarantine").collect()} == {"f2"}
+    main(["load-folder", root, warehouse + "-again", "--null-token", "", "--null-token", "none"])
+    assert ("Q9", "NA", "2025-01-01") in dims(warehouse + "-again")
+
+    with pytest.warns(UserWarning) as told:
+        main(["audit-folder", root, reports])
+    assert [str(w.message).split()[0] for w in told if "not audited" in str(w.message)] == ["f2/2025-01.csv", "f2/2025-02.csv"]
+    counts = {(r.feed, r.category): r["count"] for r in read_current(spark, reports, "summary").collect()}
+    assert counts == {(f, c): int((f, c) == ("f1", "Recoded")) for f in ("f1", "f2") for c in spec.SUMMARY_CATEGORIES}
+    quiet = str(tmp_path / "quiet")
+    _write(f"{quiet}/f1/2025-01.csv", spec.SOURCE_HEADERS, lines("JANUARY", ["A1"]))
+    assert {r["count"] for r in audit_feed_folder(spark, quiet, reports + "-quiet").collect()} == {0}
+    assert not os.path.exists(reports + "-quiet")

@@ -6,6 +6,7 @@ import pytest
 from conftest import data_dir
 
 from snapshot_warehouse.plans import queries as q
+from snapshot_warehouse.sources.tables import read_table
 
 BATCH_QUERIES = [
     "list_snapshots", "claimed_months", "resolve_headers", "file_inventory", "feed_completeness",
@@ -47,3 +48,12 @@ def test_command_line_runs_a_query(spark, capsys, tmp_path):
     out = str(tmp_path / "out")
     main(["claimed_months", data_dir("sf0.001"), "--output", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_one_months_lines_are_filtered_in_the_scan(spark):
+    files, lines = (read_table(spark, data_dir("sf0.001"), t) for t in ("feed_files", "return_rows"))
+    of_month = files.filter("file_name = '2023-01.csv'")
+    found = q.month_lines(of_month, lines)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(file_id" in plan or "PushedFilters: [Or(EqualTo(file_id" in plan or "PushedFilters: [IsNotNull(file_id), EqualTo(file_id" in plan
+    assert found.count() == lines.join(of_month, "file_id", "left_semi").count() > 0

@@ -255,6 +255,37 @@ def change_summary(spark, counts: dict[str, int] | None = None, reports: dict[st
                                  "category string, count bigint")
 
 
+#: Columns that the rows of all reports share.
+REPORT_ROW = ["previous_month", "current_month", "previous_org_code", "current_org_code", "previous_org_name", "current_org_name",
+              "previous_parent_name", "current_parent_name", "went_missing_month", "months_missing"]
+
+
+def report_rows(reports: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all five reports in one table, each under its summary category.
+
+    What a code was before stands in the previous_ columns, what it became in the
+    current_ ones; columns that a category does not fill are null.
+    """
+    months = {"previous_month": "previous_month", "current_month": "current_month"}
+    side = lambda s: {f"{s}_org_code": "org_code", f"{s}_org_name": "org_name", f"{s}_parent_name": "parent_name"}
+    names = [f"{s}_{c}" for s in ("previous", "current") for c in ("org_name", "parent_name")]
+    both_codes = {"previous_org_code": "org_code", "current_org_code": "org_code"}
+    filled = {
+        "recoded": months | side("previous") | {c: c for c in ("previous_org_code", "current_org_code")},
+        "renamed_or_reparented": months | both_codes | {c: c for c in names},
+        "added_codes": months | side("current"),
+        "removed_codes": months | side("previous"),
+        "reappeared_codes": both_codes | {
+            "previous_org_name": "removed_org_name", "previous_parent_name": "removed_parent_name",
+            "current_org_name": "reappeared_org_name", "current_parent_name": "reappeared_parent_name",
+            "previous_month": "last_seen_month", "current_month": "reappeared_in_month",
+            "went_missing_month": "went_missing_month", "months_missing": "months_missing"}}
+    value = lambda source, c: (F.col(source[c]) if c in source else F.lit(None)).cast("int" if c == "months_missing" else "string").alias(c)
+    return reduce(DataFrame.unionByName, [
+        reports[name].select(F.lit(category).alias("category"), "status", "feed", *[value(source, c) for c in REPORT_ROW])
+        for (name, source), category in zip(filled.items(), spec.SUMMARY_CATEGORIES)])
+
+
 def feed_summary(feed_files: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
     """``change_summary`` for each feed with at least one CSV file, zeros included."""
     label = dict(zip(("recoded", "renamed_or_reparented", "added_codes", "removed_codes", "reappeared_codes"), spec.SUMMARY_CATEGORIES))

@@ -66,6 +66,10 @@ class AuditStream:
         """One of the five reports as it stands now, such as ``removed_codes``."""
         return self._latest(f"reports/{name}")
 
+    def report_rows(self) -> DataFrame:
+        """The rows of all five reports as they stand now, in one table; readable after each micro-batch."""
+        return audit.report_rows({name: self.current_report(name) for name in CATEGORY_OF})
+
     def summary(self) -> DataFrame:
         """The five audit categories with their current totals over all feeds."""
         totals = self.current_counts().groupBy("category").agg(F.sum("count").cast("bigint").alias("count"))

@@ -91,3 +91,29 @@ def test_audit_stream_equals_batch(spark, tmp_path):
     assert got["Renamed or reparented"] == 1
     for name, report in audit.AuditReports(ff, rr).reports().items():
         assert collect_sorted(job.current_report(name), report.columns) == collect_sorted(report, report.columns)
+
+
+def test_report_rows_follow_a_late_file_and_a_restart(spark, tmp_path):
+    """Invented feeds: B2 first looks recoded to C3, until a late file shows that it stayed a month longer; A1 leaves and returns."""
+    f, t = Feed(), dt.datetime(2025, 2, 10)
+    a1, b2, c3 = ("A1", "Alpha", None), ("B2", "Beta", "N"), ("C3", "Beta ", "n")
+    for month, providers, days in (("2025-01", [a1, b2], 0), ("2025-03", [c3], 40), ("2025-02", [b2], 75), ("2025-04", [("A1", "Alpha Two", "S"), c3], 110)):
+        month_file(f, "f1", month, providers, delivered_at=t + dt.timedelta(days=days))
+    ff, rr = f.frames(spark)
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+
+    def rows_after(arrivals):
+        _write_arrivals(spark, ff, src, upto=arrivals)
+        job = audit_stream.AuditStream(spark, rr, out)
+        job.run(feed_monitor.arrivals(spark, src, ff.schema), checkpoint=ck).awaitTermination()
+        return sorted((tuple(r) for r in job.report_rows().collect()), key=str)
+
+    one, two, three, four = (f"2025-0{i}.csv" for i in (1, 2, 3, 4))
+    gone = lambda before, after: ("Removed", "Removed", "f1", before, after, "A1", None, "Alpha", None, None, None, None, None)
+    recode = lambda before, after: ("Recoded", "Recoded", "f1", before, after, "B2", "C3", "Beta", None, "N", None, None, None)
+    assert rows_after(2) == [recode(one, three), gone(one, three)]
+    assert rows_after(3) == rows_after(3) == [recode(two, three), gone(one, two)]
+    assert rows_after(4) == [
+        ("Added", "Added", "f1", three, four, None, "A1", None, "Alpha Two", None, "S", None, None), recode(two, three),
+        ("Removed then reappeared", "Reappeared with different identity (possible code reuse)", "f1", one, four, "A1", "A1",
+         "Alpha", "Alpha Two", None, "S", two, 2), gone(one, two)]

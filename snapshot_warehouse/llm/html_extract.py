@@ -29,8 +29,9 @@ WITHIN = frozenset("annotation annotation-xml audio canvas noscript object selec
 RAW = frozenset("script style textarea title iframe noframes".split())
 #: An opening tag of the key ends an open element of the value.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<cdata>.*?)\]\]>|<[!?][^>]*(?:>|\Z)
-                       |<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.X)
+#: A quote opens a value only after an equals sign; elsewhere it is part of the tag like any other character.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|(?P<cdata><!\[CDATA\[)|<[!?][^>]*(?:>|\Z)
+                       |<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+)(?:>|\Z)""", re.S | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
 KEEP = re.compile(r"\bdata-content\b")
@@ -69,6 +70,8 @@ def parse(page: str | None) -> list[Node]:
     nodes = [Node(-1, "root", ("root",))]
     stack, marks, links = [0], ["body"], 0
     text, linked, at, line, lines = [], 0, 0, 0, count(1)
+    opened: Counter[str] = Counter()  # open elements by tag, so that a stray end tag costs nothing
+    absent: set[str] = set()  # ends that the rest of the page doesn't have
 
     def flush(ends_line: bool = True) -> None:
         nonlocal linked, line
@@ -76,27 +79,40 @@ def parse(page: str | None) -> list[Node]:
         if words := " ".join(raw.split()):
             spaced = " " * raw[0].isspace() + words + " " * raw[-1].isspace()
             nodes.append(Node(stack[-1], "text", (), spaced, nodes[stack[-1]].label, linked, len(words), line))
+        text[:] = [] if words or ends_line or not raw else [" "]
         if words or ends_line:
-            text.clear()
             linked = 0
         if ends_line:
             line = next(lines)
 
     def leave(tag: str) -> Node | None:
         """End the innermost open element of this tag, and all that are open in it."""
-        for keep in range(len(stack) - 1, 0, -1):
-            if nodes[stack[keep]].tag == tag:
-                found = nodes[stack[keep]]
-                found.closed = True
-                del stack[keep:], marks[keep:]
-                return found
-        return None
+        found = None
+        while opened[tag] and (found is None or found.tag != tag):
+            found = drop()
+        if found:
+            found.closed = True
+        return found
+
+    def drop() -> Node:
+        marks.pop()
+        last = nodes[stack.pop()]
+        opened[last.tag] -= 1
+        return last
+
+    def ending(end: str) -> re.Match | None:
+        """Where the rest of the page next has this pattern."""
+        found = None if end in absent else re.compile(end, re.I).search(page, at)
+        if not found:
+            absent.add(end)
+        return found
 
     def enter(tag: str, attrs: str) -> None:
         label = (nodes[stack[-1]].label or bool(KEEP.search(attrs))) and not OTHER.search(attrs)
         nodes.append(Node(stack[-1], tag, _element(tag, attrs, marks[-1]), label=label, line=line))
         if tag not in VOID:
             stack.append(len(nodes) - 1)
+            opened[tag] += 1
             marks.append(tag if tag in LANDMARKS else marks[-1])
 
     def add(raw: str) -> None:
@@ -108,18 +124,21 @@ def parse(page: str | None) -> list[Node]:
         add(page[at : m.start()])
         at = m.end()
         if m["cdata"]:
-            add(m["cdata"])
+            end = ending(r"\]\]>") or re.compile(r">|\Z").search(page, at)
+            if end[0] == "]]>":
+                add(page[at : end.start()])
+            at = end.end()
         if not m["tag"]:
             continue
         tag = m["tag"].lower()
         empty = m["attrs"].endswith("/")
         if not m["end"] and tag in RAW:
-            if not (empty and any(nodes[i].tag == "svg" for i in stack)):
-                close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            if not (empty and opened["svg"]):
+                close = ending(rf"</{tag}\s*>")
                 at = close.end() if close else at if empty else len(page)
             continue
         if tag in WITHIN:
-            if m["end"] and any(nodes[i].tag == tag for i in stack):
+            if m["end"] and opened[tag]:
                 flush(ends_line=False)
                 line = leave(tag).line
             elif not m["end"] and not (empty and tag == "svg"):
@@ -137,13 +156,13 @@ def parse(page: str | None) -> list[Node]:
             leave(tag)
             links = 0
             continue
-        if tag == "xmp" and (close := re.compile(r"</xmp\s*>", re.I).search(page, at)):  # shows its markup as it stands
+        if tag == "xmp" and (close := ending(r"</xmp\s*>")):  # shows its markup as it stands
             text.append(page[at : close.start()])
             flush()
             at = close.end()
             continue
         while len(stack) > 1 and (nodes[stack[-1]].tag == "p" or nodes[stack[-1]].tag in CLOSES.get(tag, ())):
-            del stack[-1], marks[-1]
+            drop()
         enter(tag, m["attrs"])
     add(page[at:])
     flush()

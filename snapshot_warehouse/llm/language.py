@@ -3,16 +3,19 @@ sample text, given to the compressor as a dictionary, makes it shortest."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: A letter and the letters and marks that follow it, such as vowel signs.
+WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+#: Characters of a text that are drawn together for training.
+SAMPLED = 160
 #: Longer texts are encoded in stretches, so that the dictionary stays the nearest source of matches.
 STRETCH = 4096
 SHORT = 128
@@ -20,36 +23,38 @@ UNKNOWN = "und"
 
 
 def letters(text: str | None) -> bytes:
-    """The text in lower case with every run of other characters than letters as one space."""
-    return NOT_LETTERS.sub(" ", (text or "").lower()).strip().encode("utf-8", "replace")
+    """The words of the text in lower case, with one space between them."""
+    return " ".join(WORDS.findall((text or "").lower())).encode("utf-8", "replace")
 
 
-def fit_dictionaries(labelled: DataFrame, docs_per_language: int = 400, dictionary_bytes: int = 1 << 16) -> dict[str, bytes]:
-    """Per language of (doc_id, text, lang), a dictionary of sample text, frequent languages first.
+def fit_dictionaries(labelled: DataFrame, dictionary_bytes: int = 1 << 16) -> dict[str, bytes]:
+    """Per language of (text, lang), a dictionary of sample text, languages with most distinct texts first.
 
-    The sample holds about docs_per_language documents of each language, drawn
-    by a hash of doc_id, each with an equal share of the dictionary; both
-    numbers bound what the driver receives.  Rows without lang or letters are
-    left out; a language with few documents gives what it has.
+    The sample is drawn by a hash from all places of all distinct texts of a
+    language, in stretches of 160 characters, until it fills the dictionary; a
+    language with less text gives all of it.  The driver receives about one and
+    a half times dictionary_bytes characters a language.  Rows without lang or
+    letters are left out.
     """
-    known = labelled.where("lang IS NOT NULL")
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
+    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("id"))
+    stretches = F.ceil(F.length("text") / SAMPLED)
+    sizes = (known.groupBy("lang", "id").agg(F.first(stretches).alias("n")).groupBy("lang")
+             .agg(F.count("*").alias("texts"), F.sum("n").alias("n")).collect())
+    rates = {r["lang"]: min(1.0, 1.5 * dictionary_bytes / SAMPLED / max(1, r["n"])) for r in sizes}
+    if not rates:
         return {}
-    spark = labelled.sparkSession
-    parts = spark.createDataFrame([(k, min(1.0, docs_per_language / n)) for k, n in counts.items()], "lang string, part double")
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 20)) < F.col("part") * (1 << 20)
-    share = 4 * dictionary_bytes // docs_per_language
-    sample = known.join(parts, "lang").where(drawn).select("lang", "doc_id", F.substring("text", 1, 4 * share).alias("text"))
+    parts = labelled.sparkSession.createDataFrame(list(rates.items()), "lang string, part double")
+    place = F.xxhash64("id", F.col("at"))
+    sample = (known.join(F.broadcast(parts), "lang")  # one row a language
+              .withColumn("at", F.explode(F.filter(F.sequence(F.lit(0).cast("bigint"), stretches), lambda i: (i < stretches) & (
+                  F.pmod(F.xxhash64("id", i), F.lit(1 << 30)) < F.col("part") * (1 << 30)))))
+              .select("lang", place.alias("place"), F.substring("text", (F.col("at") * SAMPLED + 1).cast("int"), F.lit(SAMPLED)).alias("text")).distinct())
     texts: dict[str, list[bytes]] = {}
-    for r in sorted(sample.collect(), key=lambda r: (r["lang"], r["doc_id"] or 0, r["text"])):
+    for r in sorted(sample.collect()):
         if words := letters(r["text"]):
             texts.setdefault(r["lang"], []).append(words)
-    out = {}
-    for lang, found in sorted(texts.items(), key=lambda kv: (-counts[kv[0]], kv[0])):
-        each = max(share // 4, dictionary_bytes // len(found))
-        out[lang] = b" ".join(t[:each] for t in found)[-dictionary_bytes:]
-    return out
+    order = sorted(sizes, key=lambda r: (-r["texts"], r["lang"]))
+    return {r["lang"]: b" ".join(texts[r["lang"]])[:dictionary_bytes] for r in order if r["lang"] in texts}
 
 
 def _encoders(dictionaries: dict[str, bytes]) -> list[zstandard.ZstdCompressor]:

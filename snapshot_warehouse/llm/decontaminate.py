@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 from .arrays import mix, runs, slice_hashes
 from .rows import keep_rows
 
-#: Terms of an item whose weights add up to less than this share are only looked up for blocks that others suggest.
-LIGHT = 0.3
-
 
 def terms(text: str | None) -> np.ndarray:
     """Hashes of the text's words in order: runs of letters and digits, in lower case."""
@@ -43,15 +40,14 @@ def word_runs(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def question_words(text: str) -> int:
-    """Number of words before the answer: an item's last sentence, or the second half of a single one."""
+    """Number of words before the answer, which is an item's last sentence; a single sentence has none."""
     ends = [m.end() for m in re.finditer(r"[.?!]\s+(?=\S)", text)]
-    n = len(terms(text))
-    return len(terms(text[: ends[-1]])) if ends else n // 2
+    return len(terms(text[: ends[-1]] if ends else text))
 
 
 @dataclass
 class Item:
-    """A test item, or a stretch of a long one: what is looked up, and the whole item's word runs to verify it."""
+    """A test item, its question, or a stretch of a long one: what is looked up, and the whole item's word runs to verify it."""
 
     item_id: int
     vocabulary: np.ndarray  # distinct terms
@@ -79,17 +75,22 @@ def _slot(h: np.ndarray) -> np.ndarray:
     return (h >> np.uint64(44)).astype(np.int64)
 
 
-def build_index(rows: list[tuple[int, str | None]], shingle: int = 5, longest: int = 64, block_items: int = 4,
+def build_index(rows: list[tuple[int, str | None]], threshold: float = 0.6, shingle: int = 5, longest: int = 64, block_items: int = 4,
                 k1: float = 1.2, b: float = 0.75) -> Index:
-    """Index (item_id, text) in stretches of ``longest`` words at most.
+    """Index (item_id, text) in stretches of ``longest`` words at most, for searches with this threshold or a higher one.
 
     BM25 weights are divided by the score of the stretch itself, so a passage that holds all of it scores 1.
+    A question that shares its stretch with the answer is also a stretch of its own, so it is found without the answer.
+    Terms of an item that add up to less than half the threshold are only looked up for blocks that others suggest.
     """
     found = []
     for i, text in rows:
         words = terms(text)
         if size := min(shingle, len(words)):
-            verify = word_runs(words, size), size, max(0, question_words(text) - size + 1)
+            asked = question_words(text)
+            verify = word_runs(words, size), size, max(0, asked - size + 1)
+            if shingle <= asked < min(longest, len(words)):
+                found.append((asked, i, words[:asked], verify))
             found += [(len(w), i, w, verify) for k in range(0, len(words), longest) if len(w := words[k : k + longest])]
     found.sort(key=lambda x: x[:2])
     df: dict[int, int] = {}
@@ -107,8 +108,8 @@ def build_index(rows: list[tuple[int, str | None]], shingle: int = 5, longest: i
     for k, item in enumerate(items):
         order = np.argsort(item.weight, kind="stable")
         upto = np.cumsum(item.weight[order])
-        light[k // block_items] = max(light[k // block_items], upto[upto < LIGHT].max(initial=0))
-        for t in item.vocabulary[order[upto >= LIGHT]].tolist():
+        light[k // block_items] = max(light[k // block_items], upto[upto < threshold / 2].max(initial=0))
+        for t in item.vocabulary[order[upto >= threshold / 2]].tolist():
             postings[t, k // block_items] = 0.0
     for k, item in enumerate(items):  # a heavy term of one item bounds its weight in all items of the block
         for t, w in zip(item.vocabulary.tolist(), item.weight.tolist(), strict=True):
@@ -169,32 +170,35 @@ def held_items(index: Index, text: str | None, threshold: float, min_overlap: fl
     for item_id, (score, i) in best.items():
         item = index.items[i]
         held, q = np.isin(item.runs, word_runs(words, item.run_words)), item.question_runs
-        if held.mean() >= min_overlap:
-            out.append((item_id, score, held.mean(), held[:q].mean() if q else None, held[q:].mean() if q < len(held) else None))
+        question, answer = held[:q].mean() if q else None, held[q:].mean() if q < len(held) else None
+        if held.mean() >= min_overlap or (q and question >= min_overlap):
+            out.append((item_id, score, held.mean(), question, answer))
     return out
 
 
-def _indexes(benchmark: DataFrame, shingle: int, stride: int, index_items: int) -> Iterator[Broadcast]:
+def _indexes(benchmark: DataFrame, threshold: float, shingle: int, stride: int, index_items: int) -> Iterator[Broadcast]:
     """Indexes of index_items items at most, which bounds what is sent to the executors at once."""
     parts = -(-benchmark.count() // index_items) or 1
     for part in range(parts):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select("item_id", "text").distinct().collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(build_index([tuple(r) for r in rows], shingle, stride))
+        yield benchmark.sparkSession.sparkContext.broadcast(build_index([tuple(r) for r in rows], threshold, shingle, stride))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, min_overlap: float = 0.8, shingle: int = 5,
                stride: int = 64, index_items: int = 20_000) -> DataFrame:
     """Pairs of a document and a test item that it holds: doc_id, item_id, score, overlap, question_overlap, answer_overlap.
 
-    ``docs`` has doc_id and text, ``benchmark`` item_id and text.  overlap is the
-    share of the item's runs of five words, in question and answer together,
-    that the document has; shorter items count as one run.  Documents are read
-    whole.  Null or blank texts match nothing, repeated rows give repeated pairs.
+    ``docs`` has doc_id and text, ``benchmark`` item_id and text.  The overlaps
+    are the shares of the runs of five words of the item, its question and its
+    answer that the document has; shorter items count as one run.  An item is
+    held when its question or the whole of it reaches min_overlap, so a question
+    without its answer is a leak too, and answer_overlap tells the two apart.
+    The answer is the last of several sentences.  Documents are read whole.  Null or blank texts match nothing, repeated rows give repeated pairs.
     A benchmark of more than about index_items items is searched in parts, one
     after the other.
     """
     found = []
-    for index in _indexes(benchmark, shingle, stride, index_items):
+    for index in _indexes(benchmark, threshold, shingle, stride, index_items):
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for b in batches:
                 yield pd.DataFrame([(doc_id, *held) for doc_id, text in zip(b["doc_id"], b["text"], strict=True)
@@ -210,6 +214,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, mi
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, min_overlap: float = 0.8, shingle: int = 5,
                stride: int = 64, index_items: int = 20_000) -> DataFrame:
     """The rows of ``docs`` that hold no test item, with all their columns."""
-    for index in _indexes(benchmark, shingle, stride, index_items):
+    for index in _indexes(benchmark, threshold, shingle, stride, index_items):
         docs = keep_rows(docs, lambda texts, index=index: [not held_items(index.value, t, threshold, min_overlap, stride) for t in texts])
     return docs

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from . import decontaminate, exact_dedup, html_extract, labelled_pages, language, merkle, mixture, near_dedup, repeats, token_alignment, token_records, toxicity
 from ..session import scratch_path
 
-CATEGORIES = [*toxicity.ABUSE, "toxic"]
-
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -63,12 +61,11 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> toxicity.Chain:
-    sample = toxicity.labelled_sample(docs, labels.select("doc_id", "toxic"))
-    return toxicity.fit_chain(toxicity.with_categories(sample, F.col("toxic")), CATEGORIES)
+    return toxicity.fit_chain(toxicity.labelled_sample(docs, labels.select("doc_id", "toxic")), ["toxic"], kinds=2)
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's probabilities of insults, contempt and toxicity, and whether it counts as toxic."""
+    """Each document's probabilities of toxicity and of two kinds of it, and whether it counts as toxic."""
     docs = table(spark, tables_dir, "documents")
     chain = toxicity_chain(docs, table(spark, tables_dir, "labels"))
     return toxicity.score_toxicity(docs, chain).withColumn("toxic", F.col("p_toxic") > 0.5)

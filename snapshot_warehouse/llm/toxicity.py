@@ -3,8 +3,10 @@
 Categories are predicted one after the other; each later model also sees the
 earlier categories' probabilities.  In training these come from models that
 did not see the document (out-of-fold), so that later models learn how far
-earlier predictions can be trusted.  Evidence is the presence of words that
-begin in certain ways, which also finds inflected forms of a known word.
+earlier predictions can be trusted.  Evidence is the presence of certain words,
+and of words that begin in certain ways, which also finds inflected forms.
+Where labels know only one kind of toxicity, the kinds that come first in the
+chain are told apart by the telling words that labelled documents share.
 """
 
 from __future__ import annotations
@@ -14,46 +16,42 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import runs, shingles, slice_hashes
+from .arrays import mix, runs, shingles, slice_hashes
 from .rows import keep_rows
 
 #: Bytes of a word's beginning that count as evidence.
 LENGTHS = range(4, 11)
-#: Common English terms of abuse, by category; they only split labelled toxic documents into categories.
-ABUSE = {
-    "insult": ("idiot", "moron", "clown", "loser", "stupid"),
-    "contempt": ("worthless", "pathetic", "trash", "scum", "disgusting"),
-}
 
 
-def beginnings(text: str | None) -> np.ndarray:
-    """Hashes of the first 4 to 10 bytes of every word of the text in lower case; words are runs of letters."""
+def evidence(text: str | None) -> np.ndarray:
+    """Hashes of every word of the text in lower case, and of its first 4 to 10 bytes; words are runs of letters."""
     data = np.frombuffer((text or "").lower().encode("utf-8", "replace"), dtype=np.uint8)
     starts, ends = runs((data >= 128) | ((data >= 97) & (data <= 122)))
-    starts = np.concatenate([starts[ends - starts >= k] for k in LENGTHS]), np.concatenate(
-        [starts[ends - starts >= k] + k for k in LENGTHS])
-    return slice_hashes(data, *starts)
+    long = [starts[ends - starts >= k] for k in LENGTHS]
+    found = slice_hashes(data, np.concatenate([starts, *long]), np.concatenate([ends, *(s + k for s, k in zip(long, LENGTHS, strict=True))]))
+    found[: len(starts)] = mix(found[: len(starts)] + np.uint64(1))  # a whole word is not the same as a beginning
+    return found
 
 
 @dataclass
 class Chain:
-    """A fitted chain: hashes of the word beginnings it looks for, and per category the weights of these, of earlier categories and 1."""
+    """A fitted chain: hashes of the words and beginnings it looks for, and per category the weights of these, of earlier categories and 1."""
 
     features: np.ndarray
     categories: list[str]
     weights: list[np.ndarray]
 
     def presence(self, texts: Sequence[str | None]) -> np.ndarray:
-        """[text, feature]: 1 where a word of the text begins so."""
+        """[text, feature]: 1 where the text has it."""
         out = np.zeros((len(texts), len(self.features)), dtype=np.float32)
         slot = lambda v: (v >> np.uint64(44)).astype(np.int64)
         likely = np.zeros(1 << 20, dtype=bool)
         likely[slot(self.features)] = True
         for row, text in zip(out, texts, strict=True):
-            found = beginnings(text)
+            found = evidence(text)
             found = found[likely[slot(found)]]
             row[np.isin(self.features, found)] = 1
         return out
@@ -83,13 +81,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 4
 
 
 def _telling(texts: Sequence[str | None], y: np.ndarray, most: int) -> np.ndarray:
-    """The word beginnings whose presence raises the odds of the label most, of those in several positive texts."""
-    found = [np.unique(beginnings(t)) for t, label in zip(texts, y, strict=True) if label == 1]
+    """The words and beginnings whose presence raises the odds of the label most, of those in several positive texts."""
+    found = [np.unique(evidence(t)) for t, label in zip(texts, y, strict=True) if label == 1]
     yes, n1 = np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *found]), return_counts=True)
     other = np.zeros(len(yes))
     for text, label in zip(texts, y, strict=True):  # one text at a time, which keeps the driver's memory small
         if label != 1 and len(yes):
-            seen = np.unique(beginnings(text))
+            seen = np.unique(evidence(text))
             at = np.minimum(np.searchsorted(yes, seen), len(yes) - 1)
             other[at[yes[at] == seen]] += 1
     odds = np.log((n1 + 0.5) / (y.sum() - n1 + 0.5)) - np.log((other + 0.5) / (len(y) - y.sum() - other + 0.5))
@@ -98,6 +96,20 @@ def _telling(texts: Sequence[str | None], y: np.ndarray, most: int) -> np.ndarra
     return np.sort(yes[good][np.argsort(-sure[good], kind="stable")[:most]])
 
 
+def _kinds(held: np.ndarray, kinds: int) -> np.ndarray:
+    """[text, kind]: which kinds of telling features each text has, given [text, feature].
+
+    Features that stand in the same texts are of one kind.  The most frequent
+    come first; one that shares no text with any kind goes to the rarest.
+    """
+    out = np.zeros((len(held), kinds), dtype=bool)
+    for f in np.argsort(-held.sum(axis=0), kind="stable") if kinds else ():
+        has, n = held[:, f] > 0, out.sum(axis=0)
+        shared = out[has].sum(axis=0) / np.maximum(1, n)
+        out[:, np.lexsort((n, -shared))[0]] |= has
+    return out
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> DataFrame:
     """About max_rows rows of ``labels`` at most, drawn by a hash of doc_id, with the texts of ``docs``."""
     part = max_rows / max(1, labels.count())
@@ -105,9 +117,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000)
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # max_rows bounds its size
 
 
-def fit_chain(sample: DataFrame, categories: list[str], features: int = 400, folds: int = 5) -> Chain:
+def fit_chain(sample: DataFrame, categories: list[str], kinds: int = 0, features: int = 400, folds: int = 5) -> Chain:
     """Fit the chain on a bounded sample of (doc_id, text, one 0/1 column per category), categories in chain order.
 
+    With kinds, so many categories kind_1, kind_2 and on are put before these:
+    groups of positive texts that have other telling words than the rest.
     The sample is brought to the driver.  Rows with a null category are left
     out, and of near copies one is used, lest a much-copied text's chance words
     look telling.  Without rows, or with one class only, a category gets a
@@ -118,8 +132,10 @@ def fit_chain(sample: DataFrame, categories: list[str], features: int = 400, fol
     least = [shingles(r["text"], 3).min(initial=2**64 - 1) for r in rows]  # near copies mostly share it
     rows = [rows[i] for i in np.sort(np.unique(np.array(least, dtype=np.uint64), return_index=True)[1])]
     texts, labels = [r["text"] for r in rows], np.array([[r[c] for c in categories] for r in rows], dtype=float).reshape(len(rows), len(categories))
-    chain = Chain(_telling(texts, labels.max(axis=1, initial=0), features), categories, [])
+    positive = labels.max(axis=1, initial=0)
+    chain = Chain(_telling(texts, positive, features), [*(f"kind_{k + 1}" for k in range(kinds)), *categories], [])
     x, fold = chain.presence(texts), np.arange(len(rows)) % folds
+    labels = np.column_stack([_kinds(x * positive[:, None], kinds), labels])
     for y in labels.T:
         constant = lambda w: np.append(np.zeros(x.shape[1]), -20.0 if not len(w) or not w.any() else 20.0)
         fit = lambda keep, y=y: _logistic(x[keep], y[keep]) if 0 < y[keep].sum() < keep.sum() else constant(y[keep])
@@ -150,9 +166,3 @@ def drop_toxic(docs: DataFrame, chain: Chain, category: str = "toxic", threshold
     """The rows of ``docs``, with all their columns, whose probability of the category is no more than threshold."""
     at = chain.categories.index(category)
     return keep_rows(docs, lambda texts: chain.predict(chain.presence(texts))[:, at] <= threshold)
-
-
-def with_categories(labelled: DataFrame, toxic: Column) -> DataFrame:
-    """Add a 0/1 column per category of ABUSE: toxic documents that hold one of its terms as a word."""
-    has = lambda terms: F.coalesce(F.lower("text").rlike(r"\b(" + "|".join(terms) + r")\b"), F.lit(False))
-    return labelled.withColumns({c: (has(terms) & (toxic == 1)).cast("int") for c, terms in ABUSE.items()})

@@ -21,11 +21,10 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _rows(docs: DataFrame, digest: Callable[[Column], Column], salts: int | None) -> DataFrame:
+def _rows(docs: DataFrame, digest: Callable[[Column], Column], salts: int | None, *carried: Column | str) -> DataFrame:
     salts = salts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce("text", F.lit(""))
-    return docs.select("*", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("_salt"), digest(text).alias("_digest"),
-                       text.alias("_text"))
+    return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("_salt"), digest(text).alias("_digest"), text.alias("_text"), *carried)
 
 
 def copy_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256, salts: int | None = None) -> DataFrame:
@@ -36,7 +35,7 @@ def copy_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256, sa
     repeated, one of its rows is kept.  A null doc_id is smaller than any other.
     An empty table gives an empty result; other columns are ignored.
     """
-    rows = _rows(docs.select("doc_id", "text"), digest, salts)
+    rows = _rows(docs, digest, salts, "doc_id")
     salted = rows.groupBy("_digest", "_salt", "_text").agg(F.max("doc_id").alias("id"), F.count("*").alias("n"))
     merged = salted.groupBy("_digest", "_text").agg(F.max("id").alias("keep_id"), F.sum("n").alias("group_size"))
     # One narrow row per digest: where it has a single text, the digest stands for the whole text from here on.
@@ -65,8 +64,8 @@ def drop_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, sa
     rest = [c for c in docs.columns if c != "text"]
     comparable = [F.col(f"`{c}`") for c in rest if "map<" not in dict(docs.dtypes)[c] and dict(docs.dtypes)[c] != "variant"]
     order = F.struct("doc_id", F.col("text").isNotNull(), *comparable)
-    rows = _rows(docs, digest, salts).select(
-        "_digest", "_salt", "_text", order.alias("_order"),
+    rows = _rows(
+        docs, digest, salts, order.alias("_order"),
         F.struct(F.col("text").isNull().alias("_null"), *(F.col(f"`{c}`") for c in rest)).alias("_row"))
     best = lambda: (F.max_by("_row", "_order").alias("_row"), F.max("_order").alias("_order"))
     kept = rows.groupBy("_digest", "_salt", "_text").agg(*best()).groupBy("_digest", "_text").agg(*best())

@@ -209,4 +209,4 @@ def similar_pairs(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component, the one with the least doc_id; rows without doc_id stay."""
     found = near_duplicates(docs, words, percent)
-    return docs.join(found.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import duckdb
 import numpy as np
@@ -31,8 +32,9 @@ def test_texts_decide_and_not_digests(spark, digest):
     docs = spark.createDataFrame(rows, DOCS)
     got = sorted((str(r.doc_id), str(r.keep_id), r.group_size, r.kept) for r in exact_dedup.copy_groups(docs, digest, salts=3).collect())
     assert got == [("1", "3", 3, False), ("2", "2", 1, True), ("3", "3", 3, False), ("3", "3", 3, True), ("4", "5", 2, False), ("5", "5", 2, True), ("None", "None", 1, True)]
-    kept = exact_dedup.drop_copies(docs.withColumn("extra", F.create_map(F.lit("k"), "n_chars")), digest)
-    assert kept.columns == [*docs.columns, "extra"]
+    names = ["extra", "_digest", "_salt", "_text", "_row", "a.b"]
+    kept = exact_dedup.drop_copies(docs.withColumns({n: F.create_map(F.lit("k"), "n_chars") for n in names}), digest)
+    assert kept.columns == [*docs.columns, *names]
     assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == [("2", "bb"), ("3", "aa"), ("5", ""), ("None", "cc")]
     assert exact_dedup.copy_groups(docs.limit(0)).count() == 0
 
@@ -63,16 +65,29 @@ def test_languages_of_held_out_documents(spark):
     known = queries.table(spark, tables, "documents").select("doc_id", "lang")
     got = queries.document_languages(spark, tables).where("held_out").join(known, "doc_id").collect()
     assert sum(r.lang == r.lang_pred for r in got) >= 0.97 * len(got)
-    odd = spark.createDataFrame([(1, None), (2, "12 !"), (None, "x")], "doc_id bigint, text string")
-    assert [r.lang_pred for r in language.identify_language(odd, {"en": b"the and", "de": b"der und"}).collect()] == ["und", "und", "en"]
+    odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, "\u00bd \u00b2 \u2764\ufe0f"), (None, "x"), (None, "x")], "doc_id bigint, text string").withColumn("lang_pred", F.lit(0))
+    assert [r.lang_pred for r in language.identify_language(odd, {"en": b"the and", "de": b"der und"}).collect()] == ["und", "und", "und", "en", "en"]
+    assert language.letters("\u0939\u093f\u0928\u094d\u0926\u0940 1st").decode() == "\u0939\u093f\u0928\u094d\u0926\u0940 st"  # vowel signs stay in their word
     assert language.fit_dictionaries(spark.createDataFrame([], DOCS)) == {}
 
 
-def test_toxicity_on_unseen_documents(spark):
-    """Made-up sentences; some hold a term of abuse."""
+def test_training_text_comes_from_everywhere(spark):
+    """Made-up texts: many copies of one, texts with a common opening, and one long text in a rare language."""
+    opening = "share this opening " * 20
+    rows = [("en", "copied " * 500)] * 300 + [("en", opening + f"{chr(97 + i % 26) * 6} " * 300) for i in range(200)]
+    rows += [("fr", " ".join("abcdefghij"[i // 100 % 10] + "abcdefghij"[i // 10 % 10] + "abcdefghij"[i % 10] for i in range(1000))), ("de", None), (None, "x"), ("nl", "12")]
+    got = language.fit_dictionaries(spark.createDataFrame(rows, "lang string, text string"), dictionary_bytes=20_000)
+    assert list(got) == ["en", "fr"]
+    assert len(got["en"]) == 20_000 and max(got["en"].count(b"copied"), got["en"].count(b"opening")) < 400
+    assert all(chr(97 + i).encode() * 6 in got["en"] for i in range(26))
+    assert 3999 <= len(got["fr"]) <= 4100  # all of its text
+
+
+@pytest.mark.parametrize("abuse", [["idiot", "moron", "clown", "scum"], ["zug", "xo"]])
+def test_toxicity_on_unseen_documents(spark, abuse):
+    """Made-up sentences; some hold a term of abuse, which may be short or of any language."""
     rng = np.random.default_rng(1)
     words = ["".join(rng.choice(list("aeionrst"), 5)) for _ in range(400)]
-    abuse = [t for terms in toxicity.ABUSE.values() for t in terms]
     rows = [(i, " ".join([*rng.choice(words, 40), rng.choice(abuse) if i % 4 == 0 else "calm"]), int(i % 4 == 0)) for i in range(1200)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     labels = docs.where("doc_id < 800").select("doc_id", "toxic")
@@ -80,6 +95,9 @@ def test_toxicity_on_unseen_documents(spark):
     got = toxicity.score_toxicity(docs, chain).where("doc_id >= 800").collect()
     assert sum((r.p_toxic > 0.5) == (r.doc_id % 4 == 0) for r in got) >= 0.98 * len(got)
     assert toxicity.drop_toxic(docs, chain).where("doc_id % 4 = 0").count() <= 6
+    # Each kind is a part of the toxic documents, told apart by their words.
+    kinds = [{r.doc_id for r in got if r[f"p_kind_{k}"] > 0.5} for k in (1, 2)]
+    assert all(len(k) >= 20 for k in kinds) and not kinds[0] & kinds[1]
     nothing = queries.toxicity_chain(docs, labels.limit(0))
     assert toxicity.drop_toxic(docs.limit(3).union(spark.createDataFrame([(None, None, None)], docs.schema)), nothing).count() == 4
 
@@ -99,6 +117,25 @@ def test_finds_test_items(spark):
     assert decontaminate.find_leaks(frame, bench.limit(0)).count() == 0
 
 
+def test_questions_without_answers_are_leaks(spark):
+    """Made-up items, compared with a search of every item in every document."""
+    rng = np.random.default_rng(3)
+    text = lambda n: " ".join("".join(rng.choice(list("aeionrst"), 3)) for _ in range(n))
+    parts = [(text(q), text(a)) for q, a in ((7, 9), (12, 60), (90, 5), (5, 5), (3, 20), (40, 40))]
+    items = [(i, f"{q}? {a}.") for i, (q, a) in enumerate(parts)] + [(6, text(30))]
+    docs = [(10 * i + k, f"{text(150)} {held} {text(70)}") for i, (q, a) in enumerate(parts) for k, held in enumerate((q, a, f"{q} {a}", q[: len(q) // 2]))]
+    docs.append((60, f"{text(9)} {items[6][1][:60]}"))
+    runs = lambda t, n=5: {tuple(w[i : i + n]) for w in [t.replace("?", "").replace(".", "").split()] for i in range(len(w) - n + 1)}
+    share = lambda part, doc: len(runs(part) & runs(doc)) / len(runs(part)) if runs(part) else 0
+    expected = sorted((d, i) for d, doc in docs for i, item in items
+                      if share(item, doc) >= 0.8 or ("?" in item and share(item.split("?")[0], doc) >= 0.8))
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string").selectExpr("*", "1 AS item_id", "2 AS score")
+    for threshold in (0.6, 0.2):
+        found = decontaminate.find_leaks(frame, spark.createDataFrame(items, "item_id bigint, text string"), threshold).collect()
+        assert sorted((r.doc_id, r.item_id) for r in found) == expected
+    assert {(0, 0), (10, 1), (50, 5)} <= set(expected) and {r.doc_id for r in found if (r.answer_overlap or 0) < 0.8} >= {0, 10, 50}
+
+
 def test_preferences_share_their_prompt(spark):
     """Invented chat turns."""
     schema = "conv_id bigint, turn bigint, role string, text string"
@@ -147,6 +184,17 @@ def test_media_and_formulas_leave_the_article_whole(inner, expected):
     assert html_extract.main_text(page.replace("{x}", text), model) == expected.replace("{x}", text)
 
 
+def test_quotes_outside_values_and_broken_pages():
+    model = html_extract.train(labelled_pages.labelled_pages(800))
+    text = "The boats came back with their catch and people waited on the wall for news of the weather."
+    page = f"<nav><a href=/>Home</a></nav><article><p>{text} <a href=/o'neil>It</a></p><p>It's {text}</p><p>{text}</p></article>"
+    assert html_extract.main_text(page, model) == f"{text} It\nIt's {text}\n{text}"
+    start = time.perf_counter()
+    for part, end in (("<div>", "</span></p></nav>"), ("<a ", ""), ("<svg>", "</video>"), ("<![CDATA[", ""), ("<script/>", ""), ("<a b='<i c=\"", "")):
+        html_extract.main_text(part * 50_000 + end * 50_000, model)
+    assert time.perf_counter() - start < 60  # were time to grow with the square, this would take minutes
+
+
 def test_marginals_equal_brute_force():
     nodes = html_extract.parse("<div class=a><p>x</p><p>y</p></div><ul><li>z</li></ul>")
     model = html_extract.PageModel([[0.9, 0.1], [0.3, 0.7]], {f: (0.2 + 0.1 * (i % 5), 0.6 - 0.1 * (i % 4)) for i, f in enumerate(sorted({f for n in nodes for f in n.features}))})

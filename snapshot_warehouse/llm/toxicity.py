@@ -72,10 +72,11 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 4
     x1 = np.column_stack([x, np.ones(len(x))])
     ridge = np.append(np.full(x.shape[1], penalty), 1e-3) / len(x)
     rate = 1 / (0.25 * np.linalg.eigvalsh(x1.T @ x1)[-1] / len(x) + ridge.max())
+    x1 = x1.astype(np.float32)  # the steps mostly wait for memory
     w = ahead = np.zeros(x1.shape[1])
     for k in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x1 @ ahead, -30, 30)))
-        new = ahead - rate * (x1.T @ (p - y) / len(x) + ridge * ahead)
+        p = 1 / (1 + np.exp(-np.clip(x1 @ ahead.astype(np.float32), -30, 30)))
+        new = ahead - rate * (x1.T @ (p - y).astype(np.float32) / len(x) + ridge * ahead)
         w, ahead = new, new + k / (k + 3) * (new - w)
     return w
 

@@ -10,8 +10,8 @@ import pytest
 from snapshot_warehouse import spec
 from snapshot_warehouse.__main__ import main
 from snapshot_warehouse.plans.pipelines import audit_feed_folder
-from snapshot_warehouse.sinks import read_current
-from snapshot_warehouse.sources.csv_folder import read_feed_folder
+from snapshot_warehouse.sinks import list_files, read_current
+from snapshot_warehouse.sources.csv_folder import _bound_lines, read_feed_folder
 
 
 def _write(path, header, rows):
@@ -55,6 +55,18 @@ def test_wide_files_and_quoted_line_breaks_are_read_whole(spark, tmp_path):
     assert got == [(1, "A1", "Two\nlines, one name"), (2, "B2", "Beta")]
 
 
+def test_a_header_is_bound_once_per_file(spark, tmp_path):
+    """Lines after the first carry no header to bind; the made-up files differ in the order of their columns."""
+    root = str(tmp_path / "feeds")
+    _write(f"{root}/f1/2025-05.csv", ["Org Code", "Org name"], [["A1", "Alpha"], ["B2", "Beta"]])
+    _write(f"{root}/f1/2025-06.csv", ["Org name", "Org Code"], [["Alpha", "A1"]])
+    lines = _bound_lines(spark, root, ("",)).select("file_name", "line_no", "header", "org_code").collect()
+    assert {(r.file_name, r.line_no) for r in lines if r.header is not None} == {("2025-05.csv", 0), ("2025-06.csv", 0)}
+    assert sorted((r.file_name, r.org_code) for r in lines if r.line_no > 0) == [("2025-05.csv", "A1"), ("2025-05.csv", "B2"), ("2025-06.csv", "A1")]
+    assert [(path.rpartition("/")[2], size) for path, size, _ in list_files(spark, root) if "/." not in path] == [
+        (name, os.path.getsize(f"{root}/f1/{name}")) for name in ("2025-05.csv", "2025-06.csv")]
+
+
 def test_files_on_disk_become_a_published_warehouse(spark, tmp_path):
     """Invented monthly files go through the command line's jobs: land, load and audit."""
     root, tables, warehouse = (str(tmp_path / n) for n in ("feeds", "tables", "warehouse"))

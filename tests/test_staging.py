@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 from conftest import Feed, collect_sorted, data_dir, line, model_sorted, month_file
+from pyspark.sql import functions as F
 
 import model
 from snapshot_warehouse import spec
@@ -215,3 +216,14 @@ def test_totals_mismatches_match_brute_force(spark):
     ff, rr = spark.read.parquet(f"{d}/feed_files.parquet"), spark.read.parquet(f"{d}/return_rows.parquet")
     got = {tuple(r) for r in staging.totals_mismatches(staging.file_checks(ff, rr), rr).collect()}
     assert got == expect and expect
+
+
+def test_only_lines_that_landed_again_are_shuffled_whole(spark):
+    f = Feed()
+    f.add("f1", "2025-05.csv", [line("MSitAE-MAY-2025", c, n, p) for c, n, p in PROVIDERS] + [line("TOTAL", None, "Total")], copies=(2,))
+    _, rr = f.frames(spark)
+    rr = rr.unionByName(rr.filter("line_no = 1").withColumns({"line_no": F.lit(None).cast("int"), "org_name": F.lit("Unnumbered")}))
+    merged = staging.distinct_lines(rr.unionByName(rr.filter("line_no IS NULL")))
+    assert sorted(map(str, merged.collect())) == sorted(map(str, rr.distinct().collect()))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan

@@ -207,10 +207,7 @@ def catch_up_loads(spark: SparkSession, staged: DataFrame, provider_dim: DataFra
     if not c.months:
         return spark.createDataFrame([], "month_start date, staged bigint, changed bigint, new bigint, "
                                          "reappeared bigint, closed_absent bigint, touched bigint")
-    latest = mdim.agg(F.max("month_start")).first()[0]
-    pending = staged.filter(month_start(F.col("report_month")) > F.lit(latest)) if latest else staged
-    counts = materialise(scd2.fold_counts(c.fold, c.batch, c.months))
-    rejected = scd2.batch_rejections(pending, exact)
+    counts, rejected = materialise(scd2.fold_counts(c.fold, c.batch, c.months)), c.rejections
     if not publish_each_month:
         v = write_tables(spark, f"{warehouse_dir}/dims", {
             "provider_dim": c.dimension, "month_dim": _add_months(mdim, c.months),
@@ -251,9 +248,8 @@ def _month(text: str) -> _dt.date:
 
 def _facts_of(staged: DataFrame, dim: DataFrame, months: list[str], exact: bool, keep_unmatched: bool) -> dict[str, DataFrame]:
     """The tables of a fact load: facts of the accepted lines, and the months it covers."""
-    rejected = scd2.batch_rejections(staged, exact).select("report_month", "file_id").distinct()
-    lines = (staged.join(rejected, ["report_month", "file_id"], "left_anti")
-             .withColumn("month_start", month_start(F.col("report_month"))))
+    rejections = store(scd2.batch_rejections(staged, exact), "rejections")
+    lines = scd2.accepted_lines(staged, rejections).withColumn("month_start", month_start(F.col("report_month")))
     covered = staged.sparkSession.createDataFrame([(_month(m),) for m in months], "month_start date")
     return {"facts": fact_rows(lines, dim, exact, keep_unmatched), "months": covered.coalesce(1)}
 

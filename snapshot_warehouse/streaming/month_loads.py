@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators import staging
 from ..plans import pipelines
-from ..session import materialise, scratch_path
+from ..session import materialise, scratch_path, store
 from ..sinks import exists, read_current
 
 
@@ -47,7 +47,8 @@ class MonthLoadStream:
 
     # ----------------------------------------------------------- per batch
     def _batch(self, files: DataFrame, batch_id: int) -> None:
-        rows = self.return_rows.join(files.select("file_id"), "file_id", "left_semi")
+        # Stored, so that each batch goes through the whole line table once.
+        rows = store(self.return_rows.join(files.select("file_id"), "file_id", "left_semi"), "arrived-lines")
         checks = materialise(staging.file_checks(files, rows))
         accepted = (checks.filter("accepted").select("file_id", "report_month")
                     .join(files.select("file_id", "delivered_at"), "file_id"))

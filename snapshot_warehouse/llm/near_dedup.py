@@ -74,6 +74,17 @@ def differing_bits(one: list[bytes]) -> np.ndarray:
     return out
 
 
+def _possible(pairs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that the fine sketches don't rule out, so that few texts are moved for nothing."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for p in batches:
+            differ = np.array([differing_bits([x, y])[0, 1] for x, y in zip(p["bits_a"], p["bits_b"], strict=True)], dtype=np.int64)
+            yield p.loc[differ * (100 + percent) <= (100 - percent) * (p["size_a"] + p["size_b"]), ["a", "b"]]
+
+    side = lambda c: bits.select(F.col("a").alias(c), F.col("size").alias(f"size_{c}"), F.col("bits").alias(f"bits_{c}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(compare, "a bigint, b bigint")
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are as similar as percent.  Only the texts in question are moved."""
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,6 +109,8 @@ def _still_apart(groups: DataFrame, bits: DataFrame, percent: int, closest: bool
     With closest, each component gives one pair: that of the foreign document
     which differs least from one of its own.  Groups are cut in blocks, and each
     pair of blocks is compared by itself, so a task holds two blocks at most.
+    Blocks of a group's largest component meet those of the others only, so a
+    family that is joined already costs no more than its size.
     """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -114,10 +127,13 @@ def _still_apart(groups: DataFrame, bits: DataFrame, percent: int, closest: bool
                 found.append(np.column_stack([c[i] if closest else np.zeros_like(i), bits[i, j], np.maximum(a[i], a[j]), np.minimum(a[i], a[j])]))
             yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["c", "differ", "a", "b"])
 
-    blocks = groups.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    mine = F.pmod(F.xxhash64("a"), F.col("blocks"))
-    pairs = (groups.join(blocks, "key").join(bits, "a").withColumn("mine", mine)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    blocks = (groups.groupBy("key", "c").agg(F.count("*").alias("n")).groupBy("key")
+              .agg(F.max(F.struct("n", "c")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+              .select("key", F.col("main.c").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("inner"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("outer")))
+    joined, place = F.col("c") == F.col("main"), F.xxhash64("a")
+    pairs = (groups.join(blocks, "key").join(bits, "a")
+             .withColumn("mine", F.when(joined, F.pmod(place, "inner")).otherwise(F.col("inner") + F.pmod(place, "outer")))
+             .withColumn("other", F.explode(F.sequence(F.when(joined, F.col("inner")).otherwise(F.lit(0).cast("bigint")), F.col("inner") + F.col("outer") - 1)))
              .groupBy("key", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"))
              .agg(F.collect_list(F.struct("a", "c", "size", "bits")).alias("rows"))
              .select("rows").mapInPandas(compare, "c bigint, differ bigint, a bigint, b bigint"))
@@ -126,6 +142,12 @@ def _still_apart(groups: DataFrame, bits: DataFrame, percent: int, closest: bool
     return pairs.select("c", "a", "b").distinct()
 
 
+def _in_largest_group(groups: DataFrame) -> DataFrame:
+    """The rows (key, a, c) of each document's largest group."""
+    sizes = groups.groupBy("key").agg(F.count("*").alias("n"))
+    return groups.join(sizes, "key").groupBy("a", "c").agg(F.max(F.struct("n", "key")).alias("group")).select("group.key", "a", "c")
+
+
 def _sketched(known: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Sets (doc_id, n_shingles, same), join keys (key, a) and fine sketches (a, size, bits); same and a are the least doc_id with an equal set."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,22 +193,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # First each document is compared with the one that leads most of its groups; this joins most copies.
     leads = member.join(member.groupBy("key").agg(F.min("a").alias("b")), "key").where("a != b")
     first = leads.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
-    links = _verified(known, store(first, "pairs"), words, percent)
+    links = _verified(known, store(_possible(first, bits, percent), "pairs"), words, percent)
     # Then only documents that share a word and are still apart: each component is joined with the closest other one for
-    # as long as that links any, which gathers a family however large it is, and then every pair that is left is compared.
-    # A component without such a pair has none later either, and is done with.
-    closest, apart = True, member
+    # as long as that links most, which gathers a family however large it is, and then every pair that is left is compared.
+    # Near copies share most of their groups, so at first each document is compared in its largest group only.  After that,
+    # a component without a pair that may be linked has none later either, and is done with.
+    largest, closest, apart = True, True, member
     while True:
         found = connected_components(links).withColumnRenamed("node", "a")
         apart = apart.join(found, "a", "left").select("key", "a", F.coalesce("component", "a").alias("c"))
         mixed = apart.groupBy("key").agg(F.min("c").alias("x"), F.max("c").alias("y")).where("x != y").select("key")
         apart = store(apart.join(mixed, "key"), "apart")
-        pairs = store(_still_apart(apart, bits, percent, closest), "pairs")
+        pairs = store(_still_apart(_in_largest_group(apart) if largest else apart, bits, percent, closest), "pairs")
         new = _verified(known, pairs.select("a", "b").distinct(), words, percent)
         links = links.union(new)
         if not closest:
             break
-        closest, apart = not new.isEmpty(), apart.join(pairs.select("c").distinct(), "c", "left_semi").select("key", "a")
+        if largest:
+            largest, apart = False, apart.select("key", "a")
+        else:
+            closest, apart = 2 * new.count() > pairs.count(), apart.join(pairs.select("c").distinct(), "c", "left_semi").select("key", "a")
     component = connected_components(links).withColumnRenamed("node", "same")
     return (docs.where("doc_id IS NULL").select("doc_id", F.lit(None).cast("bigint").alias("n_shingles"), F.lit(None).cast("bigint").alias("component_id"))
             .union(sets.join(component, "same", "left").select("doc_id", "n_shingles", F.coalesce("component", "same"))))

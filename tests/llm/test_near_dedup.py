@@ -62,6 +62,23 @@ def test_gives_all_links_between_different_texts(spark):
     assert len(links) > len(first) - len(ends)  # more than connect the components
 
 
+def test_reads_no_texts_that_sketches_rule_out(spark, monkeypatch):
+    """Made-up texts that have half of their words in common share sketch words, but are far from similar."""
+    rng, asked, verified = random.Random(2), [], near_dedup._verified
+    words = lambda n: [str(rng.randrange(10**6)) for _ in range(n)]
+    common = words(100)
+    rows = [(i, " ".join(common + words(100))) for i in range(12)]
+
+    def record(docs, pairs, *how):
+        asked.append(pairs.count())
+        return verified(docs, pairs, *how)
+
+    monkeypatch.setattr(near_dedup, "_verified", record)
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {(r.doc_id, r.component_id) for r in got.collect()} == {(i, i) for i in range(12)}
+    assert sum(asked) == 0
+
+
 def test_odd_tables(spark):
     schema = "doc_id bigint, text string, key string, bits int"
     assert near_dedup.near_duplicates(spark.createDataFrame([], schema)).count() == 0

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 import model
 from snapshot_warehouse import spec
-from snapshot_warehouse.operators import staging
+from snapshot_warehouse.operators import scd2, staging
+from snapshot_warehouse.session import store
 
 PROVIDERS = [("A1", "Alpha", "North"), ("B2", "Beta", "North")]
 
@@ -227,3 +228,20 @@ def test_only_lines_that_landed_again_are_shuffled_whole(spark):
     assert sorted(map(str, merged.collect())) == sorted(map(str, rr.distinct().collect()))
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert "LeftAnti" in plan and "SortMergeJoin" not in plan
+
+
+def test_long_lists_of_files_do_not_move_the_lines(spark):
+    """Where Spark's own limit for sending a list is passed, whole lines must still not be shuffled for a join."""
+    f = Feed()
+    for month in ("2025-05", "2025-06"):
+        month_file(f, "f1", month, PROVIDERS, copies=(1,))
+    ff, rr = f.frames(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        staged = staging.stage_feed_files(ff, rr)
+        batch = scd2.batch_lines(store(staged, "staged"))
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (staged, batch)]
+        assert (staged.count(), batch.count()) == (4, 4)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not any("SortMergeJoin" in p or "ShuffledHashJoin" in p for p in plans)

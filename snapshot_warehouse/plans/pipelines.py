@@ -80,8 +80,9 @@ def land_files(spark: SparkSession, folder: str, tables_dir: str, null_tokens: S
 def stage_files(spark: SparkSession, feed_files: DataFrame, return_rows: DataFrame, warehouse_dir: str) -> DataFrame:
     """Validate every CSV file, quarantine rejected ones with every failed check,
     and replace staging with the accepted lines.  Returns staged lines per file."""
-    checks = materialise(staging.file_checks(feed_files, return_rows))
-    staged = staging.stage_lines(checks, return_rows)
+    again = staging.landed_again(return_rows)
+    checks = materialise(staging.file_checks(feed_files, return_rows, again))
+    staged = staging.stage_lines(checks, return_rows, again)
     file_counts = staged.groupBy("file_id", "feed", "report_month").agg(F.count("*").alias("staged_lines"))
     v = write_tables(spark, f"{warehouse_dir}/staging", {
         "staged": staged, "quarantine": staging.rejected_files(checks), "file_counts": file_counts})
@@ -223,13 +224,16 @@ def catch_up_loads(spark: SparkSession, staged: DataFrame, provider_dim: DataFra
 
 
 def load_fact_monthly(spark: SparkSession, staged: DataFrame, warehouse_dir: str, months: list[str] | None = None,
-                      exact: bool = False, dim: DataFrame | None = None, keep_unmatched: bool = False) -> DataFrame:
+                      exact: bool = False, dim: DataFrame | None = None, keep_unmatched: bool = False,
+                      rejections: DataFrame | None = None) -> DataFrame:
     """Write typed measures of accepted batch lines, keyed by the published dimension (or ``dim`` where
     none is published), partitioned by month.
 
     A load holds the facts of the months it covers, all staged ones by default,
     and replaces what earlier loads held of them, even if a month now has no
-    accepted line.  Other months' files are not touched.  Returns the fact table.
+    accepted line.  Other months' files are not touched.  ``rejections`` are the
+    ``batch_rejections`` of these months, where a caller has them stored.  Returns
+    the fact table.
     """
     published = read_current(spark, f"{warehouse_dir}/dims", "provider_dim")
     dim = dim if published is None else published
@@ -238,7 +242,7 @@ def load_fact_monthly(spark: SparkSession, staged: DataFrame, warehouse_dir: str
     if months is None:
         months = [r[0] for r in staged.select("report_month").distinct().collect()]
     s = staged.filter(F.col("report_month").isin(months))
-    write_tables(spark, f"{warehouse_dir}/fact_monthly", _facts_of(s, dim, months, exact, keep_unmatched), {"facts": ["month_start"]})
+    write_tables(spark, f"{warehouse_dir}/fact_monthly", _facts_of(s, dim, months, exact, keep_unmatched, rejections), {"facts": ["month_start"]})
     return read_facts(spark, warehouse_dir)
 
 
@@ -246,9 +250,10 @@ def _month(text: str) -> _dt.date:
     return _dt.date(int(text[:4]), int(text[5:7]), 1)
 
 
-def _facts_of(staged: DataFrame, dim: DataFrame, months: list[str], exact: bool, keep_unmatched: bool) -> dict[str, DataFrame]:
+def _facts_of(staged: DataFrame, dim: DataFrame, months: list[str], exact: bool, keep_unmatched: bool,
+              rejections: DataFrame | None = None) -> dict[str, DataFrame]:
     """The tables of a fact load: facts of the accepted lines, and the months it covers."""
-    rejections = store(scd2.batch_rejections(staged, exact), "rejections")
+    rejections = store(scd2.batch_rejections(staged, exact), "rejections") if rejections is None else rejections
     lines = scd2.accepted_lines(staged, rejections).withColumn("month_start", month_start(F.col("report_month")))
     covered = staged.sparkSession.createDataFrame([(_month(m),) for m in months], "month_start date")
     return {"facts": fact_rows(lines, dim, exact, keep_unmatched), "months": covered.coalesce(1)}
@@ -290,10 +295,11 @@ def reload_fact_month(spark: SparkSession, files: DataFrame, lines: DataFrame, w
     rows = store(lines_in_force(of_month, lines), "month-lines")
     checks = store(staging.file_checks(of_month, rows), "month-checks")
     staged = store(staging.stage_lines(checks, rows), "month-staged")
+    rejections = store(scd2.batch_rejections(staged, exact), "rejections")
     before, loads = read_facts(spark, warehouse_dir), fact_loads(spark, warehouse_dir)
     write_tables(spark, f"{warehouse_dir}/corrections", {
-        "quarantine": staging.rejected_files(checks), "batch_quarantine": scd2.batch_rejections(staged, exact)})
-    after = load_fact_monthly(spark, staged, warehouse_dir, [month], exact, dim, keep_unmatched=True)
+        "quarantine": staging.rejected_files(checks), "batch_quarantine": rejections})
+    after = load_fact_monthly(spark, staged, warehouse_dir, [month], exact, dim, keep_unmatched=True, rejections=rejections)
     now = fact_loads(spark, warehouse_dir)
     changed = [m for m in now if now[m] != loads.get(m)]
     side = lambda df, n: df.select("*", F.lit(n).alias("side"))
@@ -334,8 +340,9 @@ def restate(spark: SparkSession, files: DataFrame, loaded_files: DataFrame, line
     if not months:
         return current
     rows = lines_in_force(files, lines)
-    checks = store(staging.file_checks(files, rows), "restated-checks")
-    staged = store(staging.stage_lines(checks, rows), "restated-lines")
+    again = staging.landed_again(rows)
+    checks = store(staging.file_checks(files, rows, again), "restated-checks")
+    staged = store(staging.stage_lines(checks, rows, again), "restated-lines")
     c = scd2.catch_up_load(provider_dim, month_dim, staged, _now(), exact)
 
     top = provider_dim.agg(F.max("provider_key")).first()[0] or 0
@@ -355,10 +362,12 @@ def restate(spark: SparkSession, files: DataFrame, loaded_files: DataFrame, line
     first = month_dim.agg(F.max("month_start")).first()[0]
     due = [f"{m:%Y-%m}" for m in sorted(months) if first is None or m > first]
     s = staged.filter(F.col("report_month").isin(due))
+    # A month's rejections depend on its own lines only, and the replay has judged every month due.
+    rejections = store(scd2.batch_rejections(s, exact) if c.rejections is None else c.rejections.filter(F.col("report_month").isin(due)), "rejections")
     write_tables(spark, root, {
         "provider_dim": dimension, "month_dim": loaded, "files": now, "version_changes": report.drop("months_from_to"),
-        "quarantine": staging.rejected_files(checks), "batch_quarantine": scd2.batch_rejections(s, exact),
-        **_facts_of(s, dimension, due, exact, keep_unmatched=False)}, {"facts": ["month_start"]})
+        "quarantine": staging.rejected_files(checks), "batch_quarantine": rejections,
+        **_facts_of(s, dimension, due, exact, keep_unmatched=False, rejections=rejections)}, {"facts": ["month_start"]})
     return read_current(spark, root, "provider_dim")
 
 

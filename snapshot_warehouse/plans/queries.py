@@ -279,6 +279,12 @@ def _deliveries(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
     return classified, t("return_rows").unionByName(t("redelivered_rows"))
 
 
+def _in_force(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
+    """The deliveries in force, stored as several steps read them, and the lines of all deliveries."""
+    classified, lines = _deliveries(spark, tables_dir)
+    return store(classified.filter("in_force"), "in-force"), lines
+
+
 def classify_deliveries(spark, tables_dir):
     """Which deliveries of each monthly file are corrections or resends, and which one is in force."""
     return _deliveries(spark, tables_dir)[0].select("file_id", "feed", "file_name", "delivery_no", "status", "in_force")
@@ -294,23 +300,24 @@ def _loaded_warehouse(w: Warehouse, target: str) -> DataFrame:
     spark, staged = w.feed_files.sparkSession, _staged_once(w)
     counts = pipelines.catch_up_loads(spark, staged, w.provider_dim, w.month_dim, target)
     months = [f"{r['month_start']:%Y-%m}" for r in counts.select("month_start").collect()]
-    return pipelines.load_fact_monthly(spark, staged, target, months, dim=w.provider_dim)
+    rejections = read_current(spark, f"{target}/dims", "quarantine") if months else None
+    return pipelines.load_fact_monthly(spark, staged, target, months, dim=w.provider_dim, rejections=rejections)
 
 
 def fact_month_reload(spark, tables_dir, month: str = "2024-06"):
     """Reload one month's facts from the files now in force, and report what changed in every month."""
     w, target = _wh(spark, tables_dir), scratch_path(spark, "warehouse")
     _loaded_warehouse(w, target)
-    classified, lines = _deliveries(spark, tables_dir)
-    return pipelines.reload_fact_month(spark, classified.filter("in_force"), lines, target, month, dim=w.provider_dim)
+    files_in_force, lines = _in_force(spark, tables_dir)
+    return pipelines.reload_fact_month(spark, files_in_force, lines, target, month, dim=w.provider_dim)
 
 
 def restate_after_corrections(spark, tables_dir):
     """The provider dimension as if corrected files had been right from the start, published with the facts they change."""
     w, target = _wh(spark, tables_dir), scratch_path(spark, "warehouse")
     _loaded_warehouse(w, target)
-    classified, lines = _deliveries(spark, tables_dir)
-    return pipelines.restate(spark, classified.filter("in_force"), w.feed_files, lines, w.provider_dim, w.month_dim, target)
+    files_in_force, lines = _in_force(spark, tables_dir)
+    return pipelines.restate(spark, files_in_force, w.feed_files, lines, w.provider_dim, w.month_dim, target)
 
 
 def attendances_by_current_parent(spark, tables_dir):

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import model
 import pytest
-from conftest import Feed, data_dir, month_file
+from conftest import Feed, collect_sorted, data_dir, month_file
 
 from snapshot_warehouse import spec
 from snapshot_warehouse.operators import deliveries as d
@@ -166,3 +166,13 @@ def test_a_month_without_staged_lines_is_refused(spark, tmp_path):
     for query in (q.transform_month, q.scd2_close_absent):
         with pytest.raises(ValueError, match="exactly one report month"):
             query(spark, tables, "2031-01")
+
+
+def test_restatement_does_not_depend_on_how_lists_are_joined(spark):
+    """As on large tables, no list of files is short enough for Spark to send it by itself."""
+    usual = collect_sorted(q.restate_after_corrections(spark, data_dir("sf0.001")), VERSION)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        assert collect_sorted(q.restate_after_corrections(spark, data_dir("sf0.001")), VERSION) == usual
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from .. import spec
 from ..functions.headers import role_position
 from ..functions.text import identity_key
+from ..session import send_if_short, store
 from ..sources.files import csv_files
 
 
@@ -69,9 +70,9 @@ def first_row_per_code(snapshots: DataFrame, return_rows: DataFrame) -> DataFram
               .select("file_id", "org_code", "line_no", "org_name", "parent_org")
               .groupBy("file_id", "org_code")
               .agg(F.min(F.struct("line_no", "org_name", "parent_org")).alias("r")))
-    s = snapshots.select("file_id", "feed", "file_name", "snap_idx", "prev_file", "next_file",
-                         "has_name", "has_parent")
-    return (firsts.join(s, "file_id", "inner")
+    s = store(snapshots.select("file_id", "feed", "file_name", "snap_idx", "prev_file", "next_file",
+                               "has_name", "has_parent"), "snapshots")
+    return (firsts.join(send_if_short(s), "file_id", "inner")
             .select("file_id", "feed", "file_name", "snap_idx", "prev_file", "next_file", "org_code",
                     F.col("r.line_no").alias("line_no"),
                     F.when(F.col("has_name"), F.col("r.org_name")).otherwise(F.lit("")).alias("org_name"),

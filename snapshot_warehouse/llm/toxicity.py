@@ -11,11 +11,13 @@ chain are told apart by the telling words that labelled documents share.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +88,7 @@ def _telling(texts: Sequence[str | None], y: np.ndarray, most: int) -> np.ndarra
     found = [np.unique(evidence(t)) for t, label in zip(texts, y, strict=True) if label == 1]
     yes, n1 = np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *found]), return_counts=True)
     other = np.zeros(len(yes))
-    for text, label in zip(texts, y, strict=True):  # one text at a time, which keeps the driver's memory small
+    for text, label in zip(texts, y, strict=True):  # one text at a time, which keeps memory small
         if label != 1 and len(yes):
             seen = np.unique(evidence(text))
             at = np.minimum(np.searchsorted(yes, seen), len(yes) - 1)
@@ -123,16 +125,26 @@ def fit_chain(sample: DataFrame, categories: list[str], kinds: int = 0, features
 
     With kinds, so many categories kind_1, kind_2 and on are put before these:
     groups of positive texts that have other telling words than the rest.
-    The sample is brought to the driver.  Rows with a null category are left
+    The sample is brought to one task, which fits.  Rows with a null category are left
     out, and of near copies one is used, lest a much-copied text's chance words
     look telling.  Without rows, or with one class only, a category gets a
     constant probability.
     """
-    rows = sorted(sample.dropna(subset=categories).select("doc_id", "text", *categories).collect(),
-                  key=lambda r: (r[0] is None, r[0] or 0, r[1] or ""))
-    least = [shingles(r["text"], 3).min(initial=2**64 - 1) for r in rows]  # near copies mostly share it
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for b in batches for row in zip(*b.to_pydict().values(), strict=True)]
+        yield pa.RecordBatch.from_pydict({"chain": [pickle.dumps(_fit(rows, categories, kinds, features, folds))]})
+
+    rows = sample.dropna(subset=categories).select("doc_id", "text", *categories)
+    fitted = rows.repartition(1).mapInArrow(fit, "chain binary").first()
+    return pickle.loads(fitted[0]) if fitted else _fit([], categories, kinds, features, folds)
+
+
+def _fit(rows: list[tuple], categories: list[str], kinds: int, features: int, folds: int) -> Chain:
+    """``fit_chain`` on rows of doc_id, text and one label per category."""
+    rows = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1] or ""))
+    least = [shingles(r[1], 3).min(initial=2**64 - 1) for r in rows]  # near copies mostly share it
     rows = [rows[i] for i in np.sort(np.unique(np.array(least, dtype=np.uint64), return_index=True)[1])]
-    texts, labels = [r["text"] for r in rows], np.array([[r[c] for c in categories] for r in rows], dtype=float).reshape(len(rows), len(categories))
+    texts, labels = [r[1] for r in rows], np.array([r[2:] for r in rows], dtype=float).reshape(len(rows), len(categories))
     positive = labels.max(axis=1, initial=0)
     chain = Chain(_telling(texts, positive, features), [*(f"kind_{k + 1}" for k in range(kinds)), *categories], [])
     x, fold = chain.presence(texts), np.arange(len(rows)) % folds

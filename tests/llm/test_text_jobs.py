@@ -206,3 +206,11 @@ def test_marginals_equal_brute_force():
         for i, s in enumerate(states):
             mass[i, s] += p
     assert html_extract.marginals(nodes, model) == pytest.approx(mass[:, 1] / mass.sum(axis=1))
+
+
+def test_toxicity_is_fitted_in_a_task(spark, monkeypatch):
+    """The labelled texts must not take the driver's memory, where what fits them is missing here."""
+    docs = spark.createDataFrame([(i, "plain words" if i % 2 else "made up abuse", 1 - i % 2) for i in range(20)], "doc_id bigint, text string, toxic int")
+    monkeypatch.setattr(toxicity, "_telling", None)
+    assert toxicity.fit_chain(docs, ["toxic"]).categories == ["toxic"]
+    assert toxicity.fit_chain(docs.limit(0), ["toxic"]).categories == ["toxic"]

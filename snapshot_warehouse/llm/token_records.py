@@ -2,7 +2,8 @@
 
 A record is framed as TFRecord readers expect: its length (8 bytes), a masked
 CRC-32C of the length (4), the data, and a masked CRC-32C of the data (4), all
-little-endian.  The data are 32-bit token numbers.  The index is a Parquet table
+little-endian.  The data are token numbers, of 16 bits each where all numbers of
+the vocabulary fit, else of 32.  The index is a Parquet table
 with one row per record, so records can be read in any order, such as a shuffled
 one, by sorting the index.
 """
@@ -54,7 +55,7 @@ def _tables() -> tuple[np.ndarray, list[list[int]]]:
 
 
 def masked_checksums(parts: list[bytes]) -> np.ndarray:
-    """The CRC-32C of each part, of 4 bytes or more, rotated and shifted as record files hold it."""
+    """The CRC-32C of each part, rotated and shifted as record files hold it."""
     near, far = _tables()
     stretches = [-(-len(p) // STRETCH) for p in parts]
     # Zeros in front don't change a checksum that starts from 0; its usual start is the same as inverting the first 4 bytes.
@@ -63,17 +64,17 @@ def masked_checksums(parts: list[bytes]) -> np.ndarray:
     for part, n in zip(parts, stretches, strict=True):
         end += n * STRETCH
         flat[end - len(part) : end] = np.frombuffer(part, dtype=np.uint8)
-        flat[end - len(part) : end - len(part) + 4] ^= 255
+        flat[end - len(part) : end][:4] ^= 255
     crc = np.zeros(len(data), dtype=np.uint32)
     for column in np.ascontiguousarray(data.T):
         crc ^= column
         crc = near[3][crc & 255] ^ near[2][crc >> 8 & 255] ^ near[1][crc >> 16 & 255] ^ near[0][crc >> 24]
     found, out, (a, b, c, d) = iter(crc.tolist()), [], far
-    for n in stretches:
-        whole = 0
+    for part, n in zip(parts, stretches, strict=True):
+        whole, left = 0, 0xFFFFFFFF >> 8 * min(len(part), 4)  # a short part leaves some of the usual start
         for _ in range(n):
             whole = a[whole & 255] ^ b[whole >> 8 & 255] ^ c[whole >> 16 & 255] ^ d[whole >> 24] ^ next(found)
-        out.append(whole ^ 0xFFFFFFFF)
+        out.append(whole ^ left ^ 0xFFFFFFFF)
     crc = np.array(out, dtype=np.uint32)
     return ((crc >> np.uint32(15)) | (crc << np.uint32(17))) + np.uint32(0xA282EAD8)
 
@@ -157,7 +158,8 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
     own.  ``folder`` must be new.  A task that runs twice leaves a file that the
     index doesn't name.
     """
-    end = np.uint32(end_id).tobytes()
+    end, highest = np.uint32(end_id).tobytes(), max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values())
+    width = 2 if highest < 1 << 16 else 4
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -168,7 +170,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
         with system.open_output_stream(f"{inner}/{name}") as out:
             for b in batches:
                 parts = [ids + end for ids in known.encode(b["text"].tolist())]
-                framed = frames(parts)
+                framed = frames(parts if width == 4 else [np.frombuffer(p, dtype="<u4").astype("<u2").tobytes() for p in parts])
                 out.write(b"".join(framed))
                 size, n = (np.array(list(map(len, x)), dtype=np.int64) for x in (framed, parts))
                 yield pd.DataFrame({"doc_id": b["doc_id"], "file": name, "record": np.arange(record, record + len(b)), "offset": offset + np.cumsum(size) - size,
@@ -190,7 +192,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``index``, in whatever order they are, with the data of their records.
+    """The rows of ``index``, in whatever order they are, with their records' token numbers as 32-bit integers in data.
 
     Neighbours in a file are read in one go.  A record whose checksums don't fit is refused.
     """
@@ -212,6 +214,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             held = np.frombuffer(b"".join(checks[::2] + checks[1::2]), dtype="<u4")
             if not np.array_equal(held, masked_checksums(lengths + parts)):
                 raise ValueError(f"damaged record in {folder}")
-            yield b.assign(data=parts)
+            # A record of n numbers takes 2n or 4n bytes; none is empty, as each ends with the end's number.
+            yield b.assign(data=[np.frombuffer(p, dtype="<u2").astype("<u4").tobytes() if len(p) == 2 * n else p
+                                 for p, n in zip(parts, b["n_tokens"].tolist(), strict=True)])
 
     return index.mapInPandas(read, ", ".join(f"`{n}` {t}" for n, t in index.dtypes) + ", data binary")

@@ -93,3 +93,19 @@ def test_documents(spark):
         assert tuple(found.pop(doc_id)) == (doc_id, start, len(data) // 4, zlib.crc32(data))
         start += len(data) // 4
     assert not found
+
+
+def test_short_parts_have_checksums():
+    parts = [b"", b"a", b"ab", b"abc", b"abcd", b"abcde"]
+    assert records.masked_checksums(parts).tolist() == [masked(p) for p in parts]
+
+
+def test_numbers_take_two_bytes_where_they_fit(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id bigint, text string")
+    for end_id, width in ((2, 2), (70_000, 4)):
+        index = records.write_token_records(docs, str(tmp_path / f"{width}"), vocabulary("word_bpe_49k.json").decode(), end_id)
+        files = {r.file for r in index.select("file").distinct().collect()}
+        size = sum((tmp_path / f"{width}" / f).stat().st_size for f in files)
+        assert size == 2 * 16 + width * index.agg(F.sum("n_tokens")).first()[0]
+        ends = [np.frombuffer(r.data, dtype="<u4")[-1] for r in records.read_records(index, str(tmp_path / f"{width}")).collect()]
+        assert ends == [end_id] * 2

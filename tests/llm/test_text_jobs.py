@@ -213,4 +213,5 @@ def test_toxicity_is_fitted_in_a_task(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "plain words" if i % 2 else "made up abuse", 1 - i % 2) for i in range(20)], "doc_id bigint, text string, toxic int")
     monkeypatch.setattr(toxicity, "_telling", None)
     assert toxicity.fit_chain(docs, ["toxic"]).categories == ["toxic"]
+    monkeypatch.undo()
     assert toxicity.fit_chain(docs.limit(0), ["toxic"]).categories == ["toxic"]

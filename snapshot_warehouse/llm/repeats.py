@@ -12,6 +12,7 @@ beside it has a longest previous factor of that length, and is a later copy.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from ..session import store
 from .arrays import mix, runs, slice_hashes
 
 GRAM = 36
-#: Contexts of one anchor that are put in suffix order together; beyond it, they are first dealt out by their strings.
+#: Contexts of one anchor that are put in suffix order together; beyond it, they are first halved around longer anchors.
 GROUP = 2048
 
 
@@ -84,7 +85,7 @@ def _pairs(lists, *names: str) -> np.ndarray:
     return np.array([[r[n] for n in names] for r in (lists if lists is not None else ())], dtype=np.int64).reshape(-1, len(names))
 
 
-def _windows(key: np.ndarray, doc: np.ndarray, low: np.ndarray, parts: list[bytes], min_length: int):
+def _windows(doc: np.ndarray, low: np.ndarray, parts: list[bytes], min_length: int):
     """All strings of min_length bytes in the contexts: their starts in the joined bytes, documents and positions."""
     size = np.array([len(p) for p in parts])
     n = np.maximum(size - min_length + 1, 0)
@@ -111,6 +112,47 @@ def _spans(doc: np.ndarray, start: np.ndarray, min_length: int) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": doc[new], "from": start[new], "to": start[last] + min_length})
 
 
+def _halves(contexts: DataFrame, room: int, min_length: int) -> DataFrame:
+    """Contexts whose strings of min_length bytes have up to ``room`` bytes on a side of the anchor, as two with longer anchors.
+
+    A string that reaches far to the left of the anchor holds the bytes just
+    before it too, and any other string those just behind it.  settled marks
+    halves that are copies as a whole; others are the first with their bytes.
+    """
+    left = room // 2
+    longer, width = room - left, min_length - left
+
+    def halve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = []
+            for doc_id, low, lead, data in b[["doc_id", "low", "lead", "bytes"]].itertuples(index=False):
+                for at in (lead - longer, lead):
+                    start, end = max(0, at - left), min(len(data), at + width + left)
+                    if at >= 0 and at + width <= len(data) and end - start >= min_length:
+                        out.append((doc_id, low + start, at - start, data[start:end]))
+            if not out:
+                continue
+            doc, low, lead, parts = zip(*out, strict=True)
+            doc, low, lead, size = np.array(doc), np.array(low), np.array(lead), np.array(list(map(len, parts)))
+            data, start = np.frombuffer(b"".join(parts), dtype=np.uint8), np.cumsum(size) - size
+            key = slice_hashes(data, start + lead, start + lead + width)
+            around = mix(slice_hashes(data, start, start + size) + lead.astype(np.uint64))
+            order = np.lexsort((low, doc, around, key))
+            alike = np.append(False, (np.diff(key[order]) == 0) & (np.diff(around[order]) == 0))
+            moved = np.append(True, (np.diff(doc[order]) != 0) | (np.diff(low[order]) != 0))
+            first, later = order[~alike], order[alike & moved]
+            yield pd.DataFrame({"key": key[first].view(np.int64), "around": around[first].view(np.int64), "doc_id": doc[first], "low": low[first],
+                                "to": low[first] + size[first], "lead": lead[first], "bytes": [parts[i] for i in first]})
+            if len(later):
+                _, _, doc, at = _windows(doc[later], low[later], [parts[i] for i in later], min_length)
+                yield _spans(doc, at, min_length).rename(columns={"from": "low"}).assign(key=None, around=None, lead=None, bytes=None)
+
+    found = contexts.mapInPandas(halve, "key bigint, around bigint, doc_id bigint, low bigint, to bigint, lead int, bytes binary")
+    copy, place = F.isnull("bytes"), F.struct("doc_id", "low")
+    alike = Window.partitionBy("key", "around", F.when(copy, F.col("doc_id")))
+    return found.withColumn("settled", copy | (place > F.min(place).over(alike))).drop("around")
+
+
 def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     """One row per row of ``docs`` (doc_id bigint, text): doc_id, text, kept, removed.
 
@@ -166,47 +208,37 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
             out = []
             for doc_id, text, open_ in b[["doc_id", "text", "open"]].itertuples(index=False):
                 data = utf8(text)
-                out += [(k, doc_id, low := max(0, at - reach), data[low : at + GRAM + reach].tobytes()) for at, k in _pairs(open_, "at", "key").tolist()]
-            yield pd.DataFrame(out, columns=["key", "doc_id", "low", "bytes"])
+                out += [(k, doc_id, low := max(0, at - reach), at - low, data[low : at + GRAM + reach].tobytes()) for at, k in _pairs(open_, "at", "key").tolist()]
+            yield pd.DataFrame(out, columns=["key", "doc_id", "low", "lead", "bytes"])
 
     # The first of equal contexts is no copy of them, but may hold strings that stand in other contexts of its anchor.
     contexts = store(known.join(met.where(F.size("open") > 0).select("doc_id", "open"), "doc_id")
-                     .mapInPandas(surroundings, "key bigint, doc_id bigint, low bigint, bytes binary"), "contexts")
-    sizes = store(contexts.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > GROUP), "large-groups")
+                     .mapInPandas(surroundings, "key bigint, doc_id bigint, low bigint, lead int, bytes binary"), "contexts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             waiting, held = [], 0
             for i, rows in enumerate(b["rows"]):
-                waiting += [(r["key"], r["doc_id"], r["low"], r["bytes"]) for r in rows]
+                waiting += [(r["doc_id"], r["low"], r["bytes"]) for r in rows]
                 held += len(rows)
                 if held > 2 * GROUP or i == len(b) - 1:
-                    key, doc, low, parts = zip(*waiting, strict=True)
-                    data, starts, doc, at = _windows(np.array(key), np.array(doc), np.array(low), parts, min_length)
+                    doc, low, parts = zip(*waiting, strict=True)
+                    data, starts, doc, at = _windows(np.array(doc), np.array(low), parts, min_length)
                     copy = later_copies(data, starts, _ranks(doc, at), min_length)
                     yield _spans(doc[copy], at[copy], min_length)
                     waiting, held = [], 0
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for k in range(0, len(b), GROUP):
-                p = b.iloc[k : k + GROUP]
-                data, starts, doc, at = _windows(*(p[c].to_numpy() for c in ("key", "doc_id", "low")), p["bytes"].tolist(), min_length)
-                # Copies of what stands earlier in this part are settled; the first of each string is compared with other parts.
-                copy = later_copies(data, starts, _ranks(doc, at), min_length)
-                string, first = np.unique(slice_hashes(data, starts[~copy], starts[~copy] + min_length), return_index=True)
-                yield _spans(doc[copy], at[copy], min_length).assign(string=None)
-                yield pd.DataFrame({"doc_id": doc[~copy][first], "from": at[~copy][first], "to": at[~copy][first] + min_length, "string": string.view(np.int64)})
-
-    found_span = "doc_id bigint, from bigint, to bigint"
-    small = (contexts.join(sizes, "key", "left_anti").groupBy("key").agg(F.collect_list(F.struct("key", "doc_id", "low", "bytes")).alias("rows"))
-             .where(F.size("rows") > 1).select("rows").mapInPandas(compare, found_span))
-    dealt = store(contexts.join(sizes, "key", "left_semi").mapInPandas(deal, f"{found_span}, string bigint"), "strings")
-    strings, start = dealt.where("string IS NOT NULL"), F.struct("doc_id", "from")
-    firsts = strings.groupBy("string").agg(F.min(start).alias("first"), F.max(start).alias("last")).where("first != last")
-    large = dealt.where("string IS NULL").drop("string").union(
-        strings.join(firsts, "string").where(start > F.col("first")).select("doc_id", "from", "to"))
-    more = small.union(large).groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("more"))
+    found, room = [], reach
+    while True:
+        large = store(contexts.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > GROUP), "large-groups")
+        found.append(contexts.join(large, "key", "left_anti").groupBy("key").agg(F.collect_list(F.struct("doc_id", "low", "bytes")).alias("rows"))
+                     .where(F.size("rows") > 1).select("rows").mapInPandas(compare, "doc_id bigint, from bigint, to bigint"))
+        if not room or large.isEmpty():  # without room a context is one string, and the first of its kind has nothing left to meet
+            break
+        halves = store(_halves(contexts.join(large, "key", "left_semi"), room, min_length), "halves")
+        found.append(halves.where("settled").select("doc_id", F.col("low").alias("from"), "to"))
+        contexts, room = halves.where("NOT settled"), room // 2
+    more = reduce(DataFrame.union, found).groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("more"))
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

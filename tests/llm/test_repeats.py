@@ -73,3 +73,18 @@ def test_odd_tables(spark):
     rows = spark.createDataFrame([(None, text, 1), (3, text, 2), (3, text, 2), (4, text, 3)], "doc_id bigint, text string, spans int")
     got = {(r.doc_id, r.n_removed) for r in queries.removal_summary(repeats.remove_repeats(rows)).collect()}
     assert got == {(None, 0), (3, 0), (4, len(text))}
+
+
+def test_large_groups_take_few_rows(spark):
+    """Made-up contexts of one anchor: halving them gives two rows each at most, and keeps every string until it stands alone."""
+    rng = random.Random(4)
+    side = lambda: "".join(rng.choice("ab ") * 8 for _ in range(8))
+    rows = [(7, i, 1000, 64, (side() + "x" * 36 + side()).encode()) for i in range(300)]
+    strings = lambda found: {bytes(r.bytes)[i : i + 100] for r in found if r.bytes for i in range(len(r.bytes) - 99)}
+    contexts, room = spark.createDataFrame(rows, "key bigint, doc_id bigint, low bigint, lead int, bytes binary"), 64
+    whole = strings(contexts.collect())
+    while room:
+        halved = repeats._halves(contexts, room, 100).collect()
+        assert len(halved) <= 2 * contexts.count() and strings(r for r in halved if not r.settled) == whole
+        contexts, room = spark.createDataFrame([(r.key, r.doc_id, r.low, r.lead, r.bytes) for r in halved if not r.settled], contexts.schema), room // 2
+    assert {len(r.bytes) for r in contexts.collect()} == {100}

@@ -20,6 +20,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,11 +31,11 @@ from .token_files import open_path
 
 #: The bytes of a record are checked in stretches of this length, many at a time.
 STRETCH = 512
-#: Words whose numbers a task remembers, and characters of a text that are encoded at a time.
-REMEMBERED, PIECE = 600_000, 1 << 20
-#: Latin letters, and a word of them with or without a mark behind it.
+#: Words whose numbers a task remembers, and characters that are encoded at a time.
+REMEMBERED, PIECE = 600_000, 1 << 23
+#: Latin letters, and a word of them with or without marks behind it.
 LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
-PLAIN = re.compile(f"({LETTERS})([.,;:!?]?)")
+PLAIN = f"^(?P<unit>{LETTERS})(?P<mark>[!-/:-@\\[-`{{-~]*)$"
 INDEX = "doc_id bigint, file string, record int, offset bigint, n_tokens bigint, first_in_file bigint"
 
 
@@ -92,16 +94,21 @@ class WordEncoder:
 
     No token of such a tokenizer reaches over a space, so a text's numbers are
     those of its words, and those of a plain word are the same with and without
-    a mark behind it.  They are remembered.
+    marks behind it.  They are remembered.  Words are told apart and put
+    together again in whole columns, as a text has far more words than new ones.
     """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        vocabulary, end = self.tokenizer.get_vocab(), json.loads(tokenizer)["model"]["end_of_word_suffix"]
+        content = json.loads(tokenizer)
+        vocabulary, end = self.tokenizer.get_vocab(), content["model"]["end_of_word_suffix"]
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(end)]] = True
-        self.known: dict[str, bytes] = {}
+        # Plain words in lower case need no more preparation than their letters written as the vocabulary has them.
+        self.plain = Tokenizer.from_str(json.dumps(content | {"normalizer": None, "pre_tokenizer": {"type": "CharDelimiterSplit", "delimiter": " "}}))
+        letters = "".join(re.findall(LETTERS, "".join(map(chr, range(256)))))
+        self.written = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
         self.units: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -117,28 +124,39 @@ class WordEncoder:
                 start = end
         out: list[list[bytes]] = [[] for _ in texts]
         for part in slices(pieces, PIECE):
-            for i, ids in zip(owner[part], self._words([p.split(" ") for p in pieces[part]]), strict=True):
+            for i, ids in zip(owner[part], self._words(pieces[part]), strict=True):
                 out[i].append(ids)
         return list(map(b"".join, out))
 
-    def _words(self, texts: list[list[str]]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+    def _words(self, texts: list[str]) -> list[bytes]:
+        words = pc.split_pattern(pa.array([t.replace("\n", " ") for t in texts], pa.large_string()), " ")
+        distinct = words.flatten().dictionary_encode()
+        plain = pc.extract_regex(distinct.dictionary, PLAIN)
+        unit = pc.coalesce(pc.utf8_lower(pc.struct_field(plain, "unit")), distinct.dictionary)
+        mark = pc.fill_null(pc.struct_field(plain, "mark"), "")
+        ids = pc.binary_join_element_wise(self._ids(unit), self._ids(mark), pa.scalar(b"", pa.large_binary())).take(distinct.indices)
+        _, offsets, data = ids.buffers()
+        bounds = np.frombuffer(offsets, dtype=np.int64)[words.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [data[x:y].tobytes() for x, y in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    def _ids(self, units: pa.Array) -> pa.Array:
+        distinct = units.dictionary_encode()
+        names = distinct.dictionary.to_pylist()
+        if len(self.units) > REMEMBERED:
             self.units.clear()
-        new = {w: (m[1].lower(), m[2]) if (m := PLAIN.fullmatch(w)) else (w,) for w in set().union(*texts) if w not in self.known}
-        self._units({u for found in new.values() for u in found if u not in self.units})
-        for word, found in new.items():
-            self.known[word] = b"".join(map(self.units.__getitem__, found))
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
-
-
-    def _units(self, units: set[str]) -> None:
-        """Learn new units.  Plain ones are encoded in one text: each ends with its only token that ends a word."""
-        plain = [u for u in units if re.fullmatch(LETTERS, u)]
-        rest = list(units.difference(plain))
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, dtype="<u4")
+        self._learn([u for u in names if u not in self.units])
+        return pa.array([self.units[u] for u in names], pa.large_binary()).take(distinct.indices)
+
+    def _learn(self, units: list[str]) -> None:
+        """Plain units are encoded in one text: each ends with its only token that ends a word."""
+        letters = re.compile(LETTERS)
+        plain, rest = [], []
+        for u in units:
+            (plain if letters.fullmatch(u) else rest).append(u)
+        ids = np.array(self.plain.encode_batch_fast([" ".join(plain).translate(self.written)], add_special_tokens=False)[0].ids, dtype="<u4")
         data, bounds = ids.tobytes(), [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
-        self.units |= {u: data[x:y] for u, x, y in zip(plain, bounds[:-1], bounds[1:], strict=True)}
+        self.units.update((u, data[x:y]) for u, x, y in zip(plain, bounds[:-1], bounds[1:], strict=True))
         for unit, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self.units[unit] = np.array(found.ids, dtype="<u4").tobytes()
 

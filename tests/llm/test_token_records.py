@@ -54,6 +54,12 @@ def test_words_encode_as_whole_texts(monkeypatch):
         assert np.frombuffer(ids, dtype="<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_each_word_is_learned_once():
+    encoder = records.WordEncoder(vocabulary("word_bpe_49k.json").decode())
+    encoder.encode(["Word\nword word, WORD?! word***", "word.\n\nword"])
+    assert set(encoder.units) == {"word", "", ",", "?!", "***", "."}
+
+
 def test_round_trip(spark, tmp_path):
     texts = [*odd_texts(60), None, "", "word " * 30_000, "same", "same"]
     rows = [(1000 - 7 * i if i else None, t, "clash") for i, t in enumerate(texts)] + [(3, "same", "clash")] * 2

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: A letter and the letters and marks that follow it, such as vowel signs.
 WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+#: What stays of ASCII in lower case: letters, and a space for anything else.
+ASCII = bytes(c if chr(c).isalpha() and c < 128 else 32 for c in range(256))
 #: Characters of a text that are drawn together for training.
 SAMPLED = 160
 #: Longer texts are encoded in stretches, so that the dictionary stays the nearest source of matches.
@@ -24,7 +26,10 @@ UNKNOWN = "und"
 
 def letters(text: str | None) -> bytes:
     """The words of the text in lower case, with one space between them."""
-    return " ".join(WORDS.findall((text or "").lower())).encode("utf-8", "replace")
+    text = (text or "").lower()
+    if text.isascii():
+        return b" ".join(text.encode().translate(ASCII).split())
+    return " ".join(WORDS.findall(text)).encode("utf-8", "replace")
 
 
 def fit_dictionaries(labelled: DataFrame, dictionary_bytes: int = 1 << 16) -> dict[str, bytes]:
@@ -36,9 +41,10 @@ def fit_dictionaries(labelled: DataFrame, dictionary_bytes: int = 1 << 16) -> di
     a half times dictionary_bytes characters a language.  Rows without lang or
     letters are left out.
     """
-    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("id"))
-    stretches = F.ceil(F.length("text") / SAMPLED)
-    sizes = (known.groupBy("lang", "id").agg(F.first(stretches).alias("n")).groupBy("lang")
+    # The number of stretches is a column, so that a text's length isn't counted anew for each of them.
+    known = (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+             .select("lang", "text", F.xxhash64("text").alias("id"), F.ceil(F.length("text") / SAMPLED).alias("n")))
+    sizes = (known.groupBy("lang", "id").agg(F.first("n").alias("n")).groupBy("lang")
              .agg(F.count("*").alias("texts"), F.sum("n").alias("n")).collect())
     rates = {r["lang"]: min(1.0, 1.5 * dictionary_bytes / SAMPLED / max(1, r["n"])) for r in sizes}
     if not rates:
@@ -46,7 +52,7 @@ def fit_dictionaries(labelled: DataFrame, dictionary_bytes: int = 1 << 16) -> di
     parts = labelled.sparkSession.createDataFrame(list(rates.items()), "lang string, part double")
     place = F.xxhash64("id", F.col("at"))
     sample = (known.join(F.broadcast(parts), "lang")  # one row a language
-              .withColumn("at", F.explode(F.filter(F.sequence(F.lit(0).cast("bigint"), stretches), lambda i: (i < stretches) & (
+              .withColumn("at", F.explode(F.filter(F.sequence(F.lit(0).cast("bigint"), "n"), lambda i: (i < F.col("n")) & (
                   F.pmod(F.xxhash64("id", i), F.lit(1 << 30)) < F.col("part") * (1 << 30)))))
               .select("lang", place.alias("place"), F.substring("text", (F.col("at") * SAMPLED + 1).cast("int"), F.lit(SAMPLED)).alias("text")).distinct())
     texts: dict[str, list[bytes]] = {}

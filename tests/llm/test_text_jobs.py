@@ -83,6 +83,20 @@ def test_training_text_comes_from_everywhere(spark):
     assert 3999 <= len(got["fr"]) <= 4100  # all of its text
 
 
+def test_training_on_a_long_text(spark):
+    """A made-up text of five million characters is counted once, not for each place that may be drawn."""
+    docs = spark.createDataFrame([("en", 5), ("de", 0)], "lang string, n int").withColumn("text", F.repeat(F.lit("some words "), F.col("n") * 90_000 + 1))
+    start = time.monotonic()
+    got = language.fit_dictionaries(docs, dictionary_bytes=2000)
+    assert (len(got["en"]), got["de"]) == (2000, b"some words") and time.monotonic() - start < 30
+
+
+def test_letters_of_ascii_and_other_texts():
+    for text in ("Don't stop_it, 12 o'clock\x0b\x1cNOW\0!", " A\n\nb ", "", "7"):
+        assert language.letters(text) == " ".join(language.WORDS.findall(text.lower())).encode()
+    assert language.letters("\u212aelvin \u00c9t\u00e9") == "kelvin \u00e9t\u00e9".encode()
+
+
 @pytest.mark.parametrize("abuse", [["idiot", "moron", "clown", "scum"], ["zug", "xo"]])
 def test_toxicity_on_unseen_documents(spark, abuse):
     """Made-up sentences; some hold a term of abuse, which may be short or of any language."""
